@@ -1,0 +1,5 @@
+"""SQL statements of the jobs' results over the input tables, registered as
+views under their table names (DuckDB dialect). They state what a job
+returns in plain SQL and serve as independent checks of the Spark plans."""
+
+ORACLE_SQL: dict[str, str] = {}
