@@ -154,8 +154,15 @@ def product_stats(events: DataFrame, sku_info: DataFrame, current_dims: DataFram
                   window_ms: int = 10_000, offset: str = LOCAL_OFFSET) -> DataFrame:
     """The product stats table: window totals enriched after aggregation, so
     the lookups touch one row per SKU and window rather than per event."""
-    totals = _fix_money(window_totals(events, window_ms, offset))
-    return enrich_with_dims(totals, sku_info, current_dims).select(*PRODUCT_STATS_COLUMNS)
+    return product_stats_from_totals(window_totals(events, window_ms, offset), sku_info,
+                                     current_dims)
+
+
+def product_stats_from_totals(totals: DataFrame, sku_info: DataFrame,
+                              current_dims: DataFrame) -> DataFrame:
+    """Enrich window totals (batch or streaming) with the dimensions."""
+    return enrich_with_dims(_fix_money(totals), sku_info, current_dims).select(
+        *PRODUCT_STATS_COLUMNS)
 
 
 def product_stats_as_of(stats: DataFrame, history: DataFrame) -> DataFrame:
