@@ -57,7 +57,12 @@ def parse_logs(app_log: DataFrame) -> DataFrame:
     `page_id`) or other.
     """
     trimmed = F.btrim(F.col("line"), F.lit(" \t\r\n"))
-    parsed = app_log.withColumn("j", F.from_json(F.col("line"), LOG_SCHEMA, JSON_OPTIONS))
+    # The parse result is produced by a generator so that it is computed
+    # once per line: filters on the parsed fields (kind = 'page') then stay
+    # above it instead of being pushed down with a copy of the parse in
+    # every predicate.
+    parsed = app_log.select(
+        "*", F.inline(F.array(F.struct(F.from_json(F.col("line"), LOG_SCHEMA, JSON_OPTIONS).alias("j")))))
     j = F.col("j")
     well_formed = (
         j.isNotNull()
