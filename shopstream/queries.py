@@ -37,7 +37,7 @@ def raw_log_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_split(spark: SparkSession, root: str) -> DataFrame:
-    return logs.log_split(Warehouse(spark, root).t.app_log)
+    return logs.log_split(Warehouse(spark, root).app_log)
 
 
 def page_log_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,7 @@ def page_log_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_log_summary(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.error_log_summary(logs.error_logs(Warehouse(spark, root).t.app_log))
+    return traffic.error_log_summary(logs.error_logs(Warehouse(spark, root).app_log))
 
 
 # Orders and payments ----------------------------------------------------------
@@ -309,7 +309,8 @@ def dashboard_uv_rows(spark: SparkSession, root: str, day: str = dashboard.DEFAU
 
 def dashboard_keyword_cloud(spark: SparkSession, root: str, day: str = dashboard.DEFAULT_DAY,
                             limit: int = 20) -> DataFrame:
-    return dashboard.keyword_cloud(Warehouse(spark, root).keyword_stats, day, limit)
+    w = Warehouse(spark, root, reuse_pages=True)
+    return dashboard.keyword_cloud(w.keyword_stats, day, limit)
 
 
 def dashboard_visitor_compare(spark: SparkSession, root: str,

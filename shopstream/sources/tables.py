@@ -42,3 +42,15 @@ class Tables:
 
     def schema(self, name: str):
         return self.get(name).schema
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the default parallelism when it has fewer input
+    splits than that (one large unsplittable file, say), so heavy per-row
+    work after it runs on every core. Inputs that already arrive in many
+    splits, as on a cluster, pass through without a shuffle."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,22 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.functions.time import LOCAL_OFFSET
 from shopstream.plans import dimensions, logs, orders, products, sensors, traffic
 from shopstream.plans.keywords import product_keyword_stats, search_keyword_stats
-from shopstream.sources.tables import Tables
+from shopstream.session import ensure_checkpoint_dir
+from shopstream.sources.tables import Tables, spread_if_narrow
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, offset: str = LOCAL_OFFSET):
+    def __init__(self, spark: SparkSession, root: str, offset: str = LOCAL_OFFSET,
+                 reuse_pages: bool = False):
         self.spark = spark
         self.t = Tables(spark, root)
         self.offset = offset
+        # Set when a job reads page logs through several layers.
+        self.reuse_pages = reuse_pages
+
+    @cached_property
+    def app_log(self) -> DataFrame:
+        """The raw log table, spread over the cluster when it arrives in too
+        few splits for the JSON parse to run in parallel."""
+        return spread_if_narrow(self.t.app_log)
 
     @cached_property
     def page_rows(self) -> DataFrame:
-        return logs.page_rows(self.t.app_log)
+        return logs.page_rows(self.app_log)
+
+    @cached_property
+    def page_layer(self) -> DataFrame:
+        """Parsed page logs written once to the checkpoint folder, for jobs
+        that read them several times (each read would parse every line
+        again). The written layer also cuts the lineage, so a lost executor
+        recomputes from it rather than from the raw lines."""
+        ensure_checkpoint_dir(self.spark)
+        return self.page_rows.checkpoint(eager=True)
 
     @cached_property
     def pages(self) -> DataFrame:
-        return logs.page_log_parse(self.t.app_log)
+        return logs.page_log_parse(self.app_log)
 
     @cached_property
     def order_wide(self) -> DataFrame:
@@ -56,7 +75,7 @@ class Warehouse:
     def product_events(self) -> DataFrame:
         t = self.t
         return products.product_events(
-            self.page_rows, t.favor_info, t.cart_info, self.order_wide, self.payment_wide,
+            self.page_layer if self.reuse_pages else self.page_rows, t.favor_info, t.cart_info, self.order_wide, self.payment_wide,
             t.refund_info, t.comment_info, offset=self.offset)
 
     @cached_property
@@ -70,11 +89,11 @@ class Warehouse:
 
     @cached_property
     def visitor_stats(self) -> DataFrame:
-        return traffic.visitor_stats(self.page_rows, offset=self.offset)
+        return traffic.visitor_stats(self.page_layer, offset=self.offset)
 
     @cached_property
     def keyword_stats(self) -> DataFrame:
-        search = search_keyword_stats(self.page_rows, offset=self.offset)
+        search = search_keyword_stats(self.page_layer, offset=self.offset)
         return search.unionByName(product_keyword_stats(self.product_stats, self.offset))
 
     @cached_property
