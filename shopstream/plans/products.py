@@ -114,26 +114,18 @@ def window_totals(events: DataFrame, window_ms: int = 10_000,
     """Per SKU and epoch-aligned window: the ten sums, three exact distinct
     order counts and the earliest event time.
 
-    Distinct counts are exact: each event carries at most one order id, so a
-    first aggregation on (window, sku, id) removes repeats, and the second
-    sums measures and counts ids, both with map-side partial aggregation.
+    One aggregation with map-side partial aggregation: the distinct counts
+    are sizes of per-window id sets, which merge across tasks and stay small
+    (the orders of one SKU in one 10-second window). The same aggregate runs
+    on streams, where Spark rejects distinct counts.
     """
     w_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(window_ms))
-    keyed = events.select(
-        w_start.alias("w_ms"), "sku_id", *STAT_SUMS, "event_ms",
-        F.when(F.col("order_id").isNotNull(), F.lit(1))
-         .when(F.col("paid_order_id").isNotNull(), F.lit(2))
-         .when(F.col("refund_order_id").isNotNull(), F.lit(3)).alias("id_kind"),
-        F.coalesce("order_id", "paid_order_id", "refund_order_id").alias("any_id"),
-    )
-    per_id = keyed.groupBy("w_ms", "sku_id", "id_kind", "any_id").agg(
-        *[F.sum(c).alias(c) for c in STAT_SUMS], F.min("event_ms").alias("ts"))
-    totals = per_id.groupBy("w_ms", "sku_id").agg(
+    totals = events.groupBy(w_start.alias("w_ms"), "sku_id").agg(
         *[F.sum(c).alias(c) for c in STAT_SUMS],
-        F.count(F.when(F.col("id_kind") == 1, F.col("any_id"))).alias("order_ct"),
-        F.count(F.when(F.col("id_kind") == 2, F.col("any_id"))).alias("paid_order_ct"),
-        F.count(F.when(F.col("id_kind") == 3, F.col("any_id"))).alias("refund_order_ct"),
-        F.min("ts").alias("ts"),
+        F.size(F.collect_set("order_id")).cast("bigint").alias("order_ct"),
+        F.size(F.collect_set("paid_order_id")).cast("bigint").alias("paid_order_ct"),
+        F.size(F.collect_set("refund_order_id")).cast("bigint").alias("refund_order_ct"),
+        F.min("event_ms").alias("ts"),
     )
     return totals.select(
         F.timestamp_millis("w_ms").alias("stt"),
@@ -143,8 +135,8 @@ def window_totals(events: DataFrame, window_ms: int = 10_000,
 
 
 def _fix_money(df: DataFrame) -> DataFrame:
-    """Window sums of DECIMAL(16,2) are DECIMAL(26,2), as Spark's sum widens
-    by ten digits; the two-level sum would widen twice, so pin the type."""
+    """Window sums of money are DECIMAL(26,2): Spark's sum widens
+    DECIMAL(16,2) by ten digits; the type is pinned for every caller."""
     for c in MONEY:
         df = df.withColumn(c, F.col(c).cast("decimal(26,2)"))
     return df
