@@ -121,3 +121,57 @@ def test_word_count_stream_matches_batch(spark, scratch):
     got = jobs.latest_snapshot(spark, out, ["word"])
     expected = words.word_count(words.comment_words(w.t.comment_info))
     assert spark_rows(got.select("word", "cnt")) == spark_rows(expected)
+
+
+def _sensor_source(spark, scratch, lines, chunks):
+    folder = os.path.join(scratch, "sensor_log")
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "kafka_offset bigint, line string")
+    stage(df, folder, chunks=chunks, order="kafka_offset")
+    return file_stream(spark, folder, df.schema, max_files_per_trigger=1), df
+
+
+def _drain(df, scratch, name, mode="append"):
+    out, ckpt = os.path.join(scratch, name), os.path.join(scratch, name + "_ckpt")
+    q = (df.writeStream.outputMode(mode).format("parquet").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return out
+
+
+def test_keyed_running_state_matches_batch(spark, scratch):
+    from shopstream.plans import sensors
+    from shopstream.streaming import stateful
+    lines = [f"s{i % 3},{1000 + (i * 7) % 23},{(i * 13) % 17 + 0.5}" for i in range(60)]
+    stream, batch = _sensor_source(spark, scratch, lines, chunks=4)
+    readings = sensors.sensor_parse(stream)
+    out = _drain(stateful.changelog_stream(readings), scratch, "changelog")
+    expected = sensors.running_changelog(sensors.sensor_parse(batch))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+    out = _drain(stateful.rolling_max_stream(sensors.sensor_parse(stream)), scratch, "rollmax")
+    expected = sensors.rolling_max(sensors.sensor_parse(batch))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+
+
+def test_word_updates_stream_matches_batch(spark, scratch):
+    from shopstream.plans import words
+    from shopstream.streaming import stateful
+    w = Warehouse(spark, data_dir(SMALL))
+    src = os.path.join(scratch, "comments")
+    stage(w.t.comment_info, src, chunks=3)
+    stream = file_stream(spark, src, w.t.comment_info.schema, 1)
+    out = _drain(stateful.word_updates_stream(words.comment_words(stream)), scratch, "updates")
+    expected = words.word_count_updates(words.word_count(words.comment_words(w.t.comment_info)))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+
+
+def test_moving_avg_stream_waits_for_watermark(spark, scratch):
+    from shopstream.plans import sensors
+    from shopstream.streaming import stateful
+    # In-order readings in four files, then a far-future reading to flush.
+    lines = [f"s{i % 2},{1000 + i},{(i * 11) % 19 + 0.25}" for i in range(40)]
+    lines += ["s0,99999,1.0", "s1,99999,1.0"]
+    stream, batch = _sensor_source(spark, scratch, lines, chunks=4)
+    out = _drain(stateful.moving_avg_stream(sensors.sensor_parse(stream)), scratch, "moving")
+    got = spark.read.parquet(out)
+    expected = sensors.moving_avg(sensors.sensor_parse(batch)).where("ts < 99999")
+    assert spark_rows(got) == spark_rows(expected.select(*got.columns))
