@@ -25,6 +25,21 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB per
+# day): many shuffle partitions that adaptive execution coalesces to the
+# advisory size, splits of scans sized for executor memory, and skewed join
+# partitions split at runtime.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shopstream",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or fetch) a session with the warehouse defaults applied."""

@@ -165,3 +165,20 @@ def test_word_counts_and_updates(spark):
     ups = words.word_count_updates(words.word_count(words.comment_words(df)), chunk=1)
     got = sorted((x.word, x.running_cnt) for x in ups.collect())
     assert got == sorted([("good", 1), ("good", 2), ("", 1), ("", 2), ("Good\tok", 1), ("ok", 1)])
+
+
+def test_csv_table_api_and_sql(spark, scratch):
+    import os
+    from shopstream.sources.files import read_csv_table, write_csv
+    path = os.path.join(scratch, "sensor.csv")
+    with open(path, "w") as f:
+        f.write("\n".join(SAMPLE) + "\nbroken,line\n")
+    df = read_csv_table(spark, path, view="sensor_csv")
+    assert df.count() == len(SAMPLE)
+    api = df.where("id = 'sensor_1'").select("id", "temperature")
+    sql = spark.sql("SELECT id, temperature FROM sensor_csv WHERE id = 'sensor_1'")
+    assert sorted(api.collect()) == sorted(sql.collect())
+    out = os.path.join(scratch, "out_csv")
+    write_csv(api, out, ["id", "temperature"])
+    back = spark.read.schema("id STRING, temperature DOUBLE").csv(out)
+    assert sorted(back.collect()) == sorted(api.collect())
