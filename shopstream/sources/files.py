@@ -22,17 +22,17 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, schema: str = SENSOR_CSV_SCHEMA,
                    view: str | None = None) -> DataFrame:
     """A headerless CSV file read with a declared schema (never inferred);
-    malformed lines are dropped. Optionally registered as a temporary view
-    for SQL."""
-    df = spark.read.schema(schema).option("header", "false").option("mode", "DROPMALFORMED").csv(path)
+    lines with a missing or unparseable field are dropped (a filter on the
+    parsed fields, so the result does not depend on which columns a query
+    reads). Optionally registered as a temporary view for SQL."""
+    df = spark.read.schema(schema).option("header", "false").csv(path).dropna(how="any")
     if view:
         df.createOrReplaceTempView(view)
     return df
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: str = SENSOR_CSV_SCHEMA) -> DataFrame:
-    return (spark.readStream.schema(schema).option("header", "false")
-            .option("mode", "DROPMALFORMED").csv(folder))
+    return spark.readStream.schema(schema).option("header", "false").csv(folder).dropna(how="any")
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str]) -> None:
