@@ -31,18 +31,18 @@ def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def late_row_report(inputs: dict[str, DataFrame], allowed_ms: int = 2000,
                     bucket_ms: int = 1000) -> DataFrame:
     """Per input: rows considered, rows later than the allowed disorder, and
-    the largest lateness. Each input is a frame of (time_ms, recv_time)."""
-    parts = []
-    for name, df in inputs.items():
-        flagged = late_flags(df.where(F.col("time_ms").isNotNull()), "time_ms", "recv_time",
-                             allowed_ms, bucket_ms=bucket_ms)
-        parts.append(flagged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("is_late"), F.lit(1))).alias("late_rows"),
-            F.max("lateness_ms").alias("max_lateness_ms"),
-        ).select(F.lit(name).alias("input_name"), "rows", "late_rows",
-                 F.col("max_lateness_ms").cast("bigint").alias("max_lateness_ms")))
-    return reduce(DataFrame.unionByName, parts)
+    the largest lateness. Each input is a frame of (time_ms, recv_time);
+    all inputs are processed together, keyed by their name, so the report
+    costs one set of shuffles whatever the number of inputs."""
+    tagged = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("input_name"), "time_ms", "recv_time")
+        for name, df in inputs.items()])
+    flagged = late_flags(tagged.where(F.col("time_ms").isNotNull()), "time_ms", "recv_time",
+                         allowed_ms, keys=["input_name"], bucket_ms=bucket_ms)
+    return flagged.groupBy("input_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("is_late"), F.lit(1))).alias("late_rows"),
+        F.max("lateness_ms").cast("bigint").alias("max_lateness_ms"))
 
 
 def fact_times(df: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
