@@ -8,6 +8,7 @@ report is computed or written.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,3 +100,17 @@ class Warehouse:
     @cached_property
     def readings(self) -> DataFrame:
         return sensors.sensor_parse(self.t.sensor_log)
+
+    STATS_TABLES = ("product_stats", "province_stats", "visitor_stats", "keyword_stats")
+
+    def write_stats(self, out: str, tables: tuple[str, ...] = STATS_TABLES) -> None:
+        """Write the statistics tables under `out`, partitioned by `dt`, for
+        the dashboard queries to read one day's partition at a time."""
+        for name in tables:
+            getattr(self, name).write.mode("overwrite").partitionBy("dt").parquet(
+                os.path.join(out, name))
+
+
+def read_stats(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A stored statistics table; filters on `dt` prune its partitions."""
+    return spark.read.parquet(os.path.join(out, name))
