@@ -90,21 +90,28 @@ def payment_wide_json(pw: DataFrame) -> DataFrame:
     return pw.select(F.to_json(F.struct(*PAYMENT_WIDE_COLUMNS)).alias("value"))
 
 
-def order_state_upsert(order_info: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+ORDER_STATE_COLUMNS = ("id", "user_id", "province_id", "order_status", "total_amount",
+                       "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount",
+                       "create_time", "operate_time")
+
+
+def order_state_upsert(order_info: DataFrame, offset: str = LOCAL_OFFSET,
+                       keep_arrival: bool = False) -> DataFrame:
     """One current row per order id.
 
     The version time is operate_time, else create_time; the latest version
     wins, then the later arrival, then the greater status text. An
-    unparseable version time ranks below all others. The result is the same
-    for any order or batching of the change rows.
+    unparseable version time ranks below all others. Picking the greatest
+    key is associative and idempotent, so the result is the same for any
+    order or batching of the change rows, replays included. With
+    `keep_arrival` the winning row keeps its recv_time, which is what a
+    stored state table needs to merge later batches (`merge_order_state`).
     """
     version_text = F.coalesce(F.col("operate_time"), F.col("create_time"))
     version_ms = epoch_ms(parse_local_time(version_text, offset))
-    cols = ("id", "user_id", "province_id", "order_status", "total_amount",
-            "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount",
-            "create_time", "operate_time")
+    value_cols = [c for c in ORDER_STATE_COLUMNS if c != "id"] + ["recv_time"]
     ranked = order_info.select(
-        *cols,
+        "id", *value_cols,
         F.struct(
             version_ms.isNotNull().alias("has_version"),
             F.coalesce(version_ms, F.lit(0)).alias("version_ms"),
@@ -113,10 +120,19 @@ def order_state_upsert(order_info: DataFrame, offset: str = LOCAL_OFFSET) -> Dat
         ).alias("rank_key"),
     )
     latest = ranked.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "id"]), F.col("rank_key")).alias("cur"))
+        F.max_by(F.struct(*value_cols), F.col("rank_key")).alias("cur"))
+    cols = list(ORDER_STATE_COLUMNS) + (["recv_time"] if keep_arrival else [])
     return latest.select("id", *[F.col(f"cur.{c}").alias(c) for c in cols if c != "id"])
 
 
+def merge_order_state(state: DataFrame, changes: DataFrame,
+                      offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Merge new order change rows into a stored state table (as written
+    with `keep_arrival`); replaying rows already merged changes nothing."""
+    rows = state.unionByName(changes.select(*ORDER_STATE_COLUMNS, "recv_time"))
+    return order_state_upsert(rows, offset, keep_arrival=True)
+
+
 def latest_by_id(df: DataFrame, order_cols: list, key: str = "id") -> DataFrame:
     """One row per `key`: the row with the greatest `order_cols` tuple."""
     cols = [c for c in df.columns if c != key]
