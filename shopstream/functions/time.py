@@ -37,6 +37,13 @@ def parse_local_time(text: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     )
 
 
+def local_ms_sql(column: str, offset: str = LOCAL_OFFSET) -> str:
+    """SQL text of `epoch_ms(parse_local_time(column))`, for plans built
+    from many expressions at once with `selectExpr`."""
+    return (f"CASE WHEN {column} RLIKE '{_LOCAL_TEXT_SHAPE}' THEN unix_millis(try_to_timestamp("
+            f"concat({column}, '{offset}'), '{LOCAL_TEXT_FORMAT}XXX')) END")
+
+
 def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 

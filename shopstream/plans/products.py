@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import integer_or_null
-from shopstream.functions.time import (
-    LOCAL_OFFSET, epoch_ms, local_date, parse_local_time,
-)
+from shopstream.functions.time import LOCAL_OFFSET, epoch_ms, local_date, local_ms_sql
 from shopstream.plans.dimensions import enrich_with_dims
 
 GOOD_APPRAISE = "1201"
@@ -25,24 +23,23 @@ EVENT_COLUMNS = ("source", "sku_id", "event_ms", "display_ct", "click_ct", "favo
                  "comment_ct", "good_comment_ct", "order_id", "paid_order_id", "refund_order_id")
 
 
-def _event(df: DataFrame, source: str, sku, ms, keep: tuple = (), **values) -> DataFrame:
+def _event(df: DataFrame, source: str, sku: str, ms: str, keep: tuple = (),
+           **values: str) -> DataFrame:
     """One sparse event row per input row: unset measures 0, unset ids null.
-    Columns named in `keep` are carried along."""
-    cols = []
+    All arguments are SQL expressions over `df`; the row is built by one
+    `selectExpr`. Columns named in `keep` are carried along. Rows without a
+    time or SKU are removed once, after the union (`product_events`)."""
+    exprs = [f"{source} AS source", f"CAST({sku} AS BIGINT) AS sku_id", f"{ms} AS event_ms"]
     for name in EVENT_COLUMNS[3:]:
+        typ = "DECIMAL(16,2)" if name in MONEY else "BIGINT"
         if name in values:
             v = values[name]
-        elif name in MONEY:
-            v = F.lit(0).cast("decimal(16,2)")
         elif name in ORDER_IDS:
-            v = F.lit(None).cast("bigint")
+            v = "NULL"
         else:
-            v = F.lit(0).cast("bigint")
-        typ = "decimal(16,2)" if name in MONEY else "bigint"
-        cols.append(v.cast(typ).alias(name))
-    out = df.select(F.lit(source).alias("source"), sku.cast("bigint").alias("sku_id"),
-                    ms.alias("event_ms"), *cols, *keep)
-    return out.where(F.col("event_ms").isNotNull() & F.col("sku_id").isNotNull())
+            v = "0"
+        exprs.append(f"CAST({v} AS {typ}) AS {name}")
+    return df.selectExpr(*exprs, *keep)
 
 
 def page_events(pages: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -61,12 +58,8 @@ def page_events(pages: DataFrame, keep: tuple = ()) -> DataFrame:
                            d["item"].try_cast("bigint").alias("sku_id")))
     rows = pages.select(epoch_ms("event_time").alias("event_ms"), *keep,
                         F.inline(F.concat(clicks, shown.cast(hit_type))))
-    one, zero = F.lit(1), F.lit(0)
-    events = _event(rows, "page", F.col("sku_id"), F.col("event_ms"), keep,
-                    display_ct=F.when(F.col("is_click"), zero).otherwise(one),
-                    click_ct=F.when(F.col("is_click"), one).otherwise(zero))
-    return events.withColumn(
-        "source", F.when(F.col("click_ct") == 1, F.lit("click")).otherwise(F.lit("display")))
+    return _event(rows, "IF(is_click, 'click', 'display')", "sku_id", "event_ms", keep,
+                  display_ct="IF(is_click, 0, 1)", click_ct="IF(is_click, 1, 0)")
 
 
 def product_events(pages: DataFrame, favor_info: DataFrame, cart_info: DataFrame,
@@ -77,26 +70,23 @@ def product_events(pages: DataFrame, favor_info: DataFrame, cart_info: DataFrame
     repeats are kept and no multi-way join is needed). Columns in `keep`
     (such as the arrival time) must exist in every input and are carried."""
     def ms(c):
-        return epoch_ms(parse_local_time(c, offset))
+        return local_ms_sql(c, offset)
 
-    one = F.lit(1)
-    sku = F.col("sku_id")
     parts = [
         page_events(pages, keep),
-        _event(favor_info, "favor", sku, ms("create_time"), keep, favor_ct=one),
-        _event(cart_info, "cart", sku, ms("create_time"), keep, cart_ct=one),
-        _event(wide, "order", sku, ms("create_time"), keep,
-               order_sku_num=F.col("sku_num"), order_amount=F.col("split_total_amount"),
-               order_id=F.col("order_id")),
-        _event(pay_wide, "payment", sku, ms("payment_create_time"), keep,
-               payment_amount=F.col("split_total_amount"), paid_order_id=F.col("order_id")),
-        _event(refund_info, "refund", sku, ms("create_time"), keep,
-               refund_amount=F.coalesce(F.col("refund_amount"), F.lit(0).cast("decimal(16,2)")),
-               refund_order_id=F.col("order_id")),
-        _event(comment_info, "comment", sku, ms("create_time"), keep, comment_ct=one,
-               good_comment_ct=F.when(F.col("appraise") == good_appraise, one).otherwise(F.lit(0))),
+        _event(favor_info, "'favor'", "sku_id", ms("create_time"), keep, favor_ct="1"),
+        _event(cart_info, "'cart'", "sku_id", ms("create_time"), keep, cart_ct="1"),
+        _event(wide, "'order'", "sku_id", ms("create_time"), keep,
+               order_sku_num="sku_num", order_amount="split_total_amount", order_id="order_id"),
+        _event(pay_wide, "'payment'", "sku_id", ms("payment_create_time"), keep,
+               payment_amount="split_total_amount", paid_order_id="order_id"),
+        _event(refund_info, "'refund'", "sku_id", ms("create_time"), keep,
+               refund_amount="COALESCE(refund_amount, 0)", refund_order_id="order_id"),
+        _event(comment_info, "'comment'", "sku_id", ms("create_time"), keep, comment_ct="1",
+               good_comment_ct=f"IF(appraise = '{good_appraise}', 1, 0)"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    events = reduce(DataFrame.union, parts)
+    return events.where(F.col("event_ms").isNotNull() & F.col("sku_id").isNotNull())
 
 
 STAT_SUMS = ("display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num", "order_amount",
@@ -131,15 +121,15 @@ def window_totals(events: DataFrame, window_ms: int = 10_000,
         F.timestamp_millis("w_ms").alias("stt"),
         F.timestamp_millis(F.col("w_ms") + F.lit(window_ms)).alias("edt"),
         "sku_id", *STAT_SUMS, "order_ct", "paid_order_ct", "refund_order_ct", "ts",
-    ).withColumn("dt", local_date("stt", offset))
+        local_date(F.timestamp_millis("w_ms"), offset).alias("dt"),
+    )
 
 
 def _fix_money(df: DataFrame) -> DataFrame:
     """Window sums of money are DECIMAL(26,2): Spark's sum widens
     DECIMAL(16,2) by ten digits; the type is pinned for every caller."""
-    for c in MONEY:
-        df = df.withColumn(c, F.col(c).cast("decimal(26,2)"))
-    return df
+    return df.select(*[F.col(c).cast("decimal(26,2)").alias(c) if c in MONEY else F.col(c)
+                       for c in df.columns])
 
 
 def product_stats(events: DataFrame, sku_info: DataFrame, current_dims: DataFrame,
