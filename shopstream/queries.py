@@ -389,3 +389,10 @@ def comment_appraise_classifier(spark: SparkSession, root: str) -> DataFrame:
 def sku_demand_forecast(spark: SparkSession, root: str, horizon_hours: int = 6) -> DataFrame:
     w = Warehouse(spark, root)
     return models.sku_demand_forecast(w.order_wide, w.t.sku_info, horizon_hours)
+
+
+def sku_demand_backtest(spark: SparkSession, root: str, holdout_hours: int = 6) -> DataFrame:
+    """Forecast quality: per SKU, the forecast made without the last
+    `holdout_hours` hours against the quantity actually ordered in them."""
+    w = Warehouse(spark, root)
+    return models.forecast_backtest(w.order_wide, w.t.sku_info, holdout_hours)
