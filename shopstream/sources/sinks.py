@@ -4,20 +4,26 @@ and the Kafka encoding of rows."""
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    """Where a micro-batch writes: one folder per batch id, overwritten when
-    a batch is replayed after a failure, so replays never duplicate rows."""
-    return os.path.join(root, f"batch={batch_id}")
+    """Where one attempt of a micro-batch writes: a new folder per attempt,
+    under its batch id, named so that later attempts sort later. Nothing is
+    overwritten or deleted; a batch replayed after a failure writes a second
+    attempt, and readers keep only the latest attempt of each batch
+    (`read_batches`), so replays never duplicate rows."""
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return os.path.join(root, f"batch={batch_id}", f"attempt={attempt}")
 
 
 def write_batch_parquet(df: DataFrame, root: str, batch_id: int,
                         partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(batch_folder(root, batch_id))
@@ -26,12 +32,20 @@ def write_batch_parquet(df: DataFrame, root: str, batch_id: int,
 def write_batch_text(df: DataFrame, column: str, root: str, batch_id: int,
                      partition_by: list[str] | None = None) -> None:
     cols = [column] + (partition_by or [])
-    w = df.select(*cols).write.mode("overwrite")
+    w = df.select(*cols).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.text(batch_folder(root, batch_id))
 
 
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Rows written by `write_batch_*`, keeping the latest attempt of every
+    batch; the `batch` column stays, `attempt` is dropped."""
+    rows = spark.read.format(fmt).load(root)
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def as_csv_value(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows as CSV text in a `value` column, for a topic or a text sink."""
     return df.select(F.to_csv(F.struct(*columns)).alias("value"))

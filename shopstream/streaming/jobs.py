@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.time import LOCAL_OFFSET, local_date
 from shopstream.plans import dimensions, logs, orders, products, sensors, words
-from shopstream.sources.sinks import write_batch_parquet, write_batch_text
+from shopstream.sources.sinks import read_batches, write_batch_parquet, write_batch_text
 
 
 @dataclass
@@ -214,7 +214,7 @@ def sensor_export_stream(sensor_log: DataFrame, out: str, checkpoint: str,
 def latest_snapshot(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Current value per key from update-mode batch folders: the row of the
     highest batch id wins."""
-    rows = spark.read.parquet(out)
+    rows = read_batches(spark, out)
     cols = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])

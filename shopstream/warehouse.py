@@ -107,23 +107,22 @@ class Warehouse:
         """Write the detail layers the statistics jobs read: order-wide
         lines, payment-wide JSON values, unique visits and one current
         snapshot per dimension table. Each is a deterministic function of
-        the inputs, so a rerun on the same inputs rewrites the same rows."""
-        self.order_wide.write.mode("overwrite").parquet(os.path.join(out, "order_wide"))
-        orders.payment_wide_json(self.payment_wide).write.mode("overwrite").text(
-            os.path.join(out, "payment_wide"))
-        traffic.unique_visits(self.pages, self.offset).write.mode("overwrite").partitionBy(
-            "day").parquet(os.path.join(out, "unique_visits"))
-        self.dims.write.mode("overwrite").partitionBy("table_name").parquet(
-            os.path.join(out, "dims"))
-        orders.order_state_upsert(self.t.order_info, self.offset, keep_arrival=True).write.mode(
-            "overwrite").parquet(os.path.join(out, "order_state"))
+        the inputs, so a rerun on the same inputs writes the same rows.
+        `out` is a new folder per run; nothing existing is replaced."""
+        self.order_wide.write.parquet(os.path.join(out, "order_wide"))
+        orders.payment_wide_json(self.payment_wide).write.text(os.path.join(out, "payment_wide"))
+        traffic.unique_visits(self.pages, self.offset).write.partitionBy("day").parquet(
+            os.path.join(out, "unique_visits"))
+        self.dims.write.partitionBy("table_name").parquet(os.path.join(out, "dims"))
+        orders.order_state_upsert(self.t.order_info, self.offset, keep_arrival=True).write.parquet(
+            os.path.join(out, "order_state"))
 
     def write_stats(self, out: str, tables: tuple[str, ...] = STATS_TABLES) -> None:
-        """Write the statistics tables under `out`, partitioned by `dt`, for
-        the dashboard queries to read one day's partition at a time."""
+        """Write the statistics tables under `out` (a new folder per run),
+        partitioned by `dt`, for the dashboard queries to read one day's
+        partition at a time."""
         for name in tables:
-            getattr(self, name).write.mode("overwrite").partitionBy("dt").parquet(
-                os.path.join(out, name))
+            getattr(self, name).write.partitionBy("dt").parquet(os.path.join(out, name))
 
 
 def read_stats(spark: SparkSession, out: str, name: str) -> DataFrame:

@@ -63,3 +63,15 @@ def test_province_stream_restart_adds_nothing(spark, scratch):
     first = spark.read.parquet(out).count()
     jobs.province_stats_stream(file_stream(spark, src, w.order_wide.schema), out, ckpt).awaitTermination()
     assert spark.read.parquet(out).count() == first == w.province_stats.count()
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from shopstream.sources.sinks import read_batches, write_batch_parquet
+    df = spark.range(5).withColumnRenamed("id", "x")
+    root = os.path.join(scratch, "batches")
+    write_batch_parquet(df, root, 0)
+    write_batch_parquet(df, root, 1)
+    write_batch_parquet(df, root, 1)  # the same batch written again after a failure
+    got = read_batches(spark, root)
+    assert got.count() == 10
+    assert sorted(r.batch for r in got.select("batch").distinct().collect()) == [0, 1]

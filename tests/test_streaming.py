@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from shopstream.plans import orders
+from shopstream.sources.sinks import read_batches
 from shopstream.sources.streams import file_stream
 from shopstream.streaming import jobs
 from shopstream.warehouse import Warehouse
@@ -42,12 +43,12 @@ def test_raw_landing_resumes_without_loss_or_repeats(spark, scratch):
     stage(halves[1], src)
     run(jobs.land_raw_logs(file_stream(spark, src, app_log.schema), archive, store, ckpt))
     run(jobs.land_raw_logs(file_stream(spark, src, app_log.schema), archive, store, ckpt))
-    landed = spark.read.parquet(store)
+    landed = read_batches(spark, store)
     assert landed.count() == app_log.count()
     assert landed.select("kafka_offset").distinct().count() == app_log.count()
     same = landed.select("line").exceptAll(app_log.select("line")).count()
     assert same == 0
-    assert spark.read.text(archive).count() == app_log.count()
+    assert read_batches(spark, archive, "text").count() == app_log.count()
 
 
 def _with_flush(df, time_col="create_time"):
@@ -78,7 +79,7 @@ def test_product_stats_stream_matches_batch(spark, scratch):
         spark, s["app_log"], s["favor_info"], s["cart_info"], s["order_wide"], s["payment_wide"],
         s["refund_info"], s["comment_info"], t.path("sku_info"), t.path("dim_changes"), out, ckpt))
     assert jobs.late_rows(q) == 0
-    got = spark.read.parquet(out).drop("batch")
+    got = read_batches(spark, out).drop("batch")
     expected = w.product_stats
     cols = expected.columns
     assert spark_rows(got.select(*cols)) == spark_rows(expected.select(*cols))
@@ -87,7 +88,7 @@ def test_product_stats_stream_matches_batch(spark, scratch):
     run(jobs.product_stats_stream(
         spark, s["app_log"], s["favor_info"], s["cart_info"], s["order_wide"], s["payment_wide"],
         s["refund_info"], s["comment_info"], t.path("sku_info"), t.path("dim_changes"), out, ckpt))
-    assert spark.read.parquet(out).count() == before
+    assert read_batches(spark, out).count() == before
 
 
 def test_province_and_payment_streams_match_batch(spark, scratch):
