@@ -90,8 +90,10 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     splits than that (one large unsplittable file, say), so heavy per-row
     work after it runs on every core. Inputs that already arrive in many
     splits, as on a cluster, pass through without a shuffle."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) keep the input as is.
+        return df
+    return df.repartition(target) if splits < target else df

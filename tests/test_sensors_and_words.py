@@ -17,7 +17,8 @@ SAMPLE = [
     "sensor_1,1547718209,32.8",
     "sensor_1,1547718212,37.1",
 ]
-# Lines that must not parse: blank, two fields, NaN, text, null.
+# Broken lines made up for the test, none of which may parse: blank, two
+# fields, NaN, text, null; the last one is valid once its spaces are trimmed.
 ODD = ["", "   ", "sensor_2,1547718200", "sensor_3,1547718200,NaN", "sensor_4,abc,1.0",
        "sensor_5,1547718200,warm", None, " sensor_1 , 1547718213 , 30.0 "]
 
