@@ -110,6 +110,57 @@ def product_stats_stream(spark: SparkSession, app_log: DataFrame, favor_info: Da
     return trigger.apply(w).start()
 
 
+def product_partials_stream(app_log: DataFrame, favor_info: DataFrame, cart_info: DataFrame,
+                            wide: DataFrame, pay_wide: DataFrame, refund_info: DataFrame,
+                            comment_info: DataFrame, out: str, checkpoint: str,
+                            window_ms: int = 10_000, trigger: Trigger = Trigger(),
+                            offset: str = LOCAL_OFFSET) -> StreamingQuery:
+    """Product activity from seven streams that loses no late row: every
+    micro-batch writes its own partial window totals (sums and order-id
+    sets), keyed by batch id, and `merged_product_stats` combines all
+    partials into the table. No state is kept between batches, so late rows
+    simply land in a later partial and correct their window."""
+    events = _stream_events(logs.page_rows(app_log), favor_info, cart_info, wide, pay_wide,
+                            refund_info, comment_info, offset)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        w_ms = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(window_ms))
+        partial = batch.groupBy(w_ms.alias("w_ms"), "sku_id").agg(
+            *[F.sum(c).alias(c) for c in products.STAT_SUMS],
+            F.collect_set("order_id").alias("order_ids"),
+            F.collect_set("paid_order_id").alias("paid_order_ids"),
+            F.collect_set("refund_order_id").alias("refund_order_ids"),
+            F.min("event_ms").alias("ts"))
+        partial = partial.withColumn("dt", local_date(F.timestamp_millis("w_ms"), offset))
+        write_batch_parquet(partial, out, batch_id, ["dt"])
+
+    w = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return trigger.apply(w).start()
+
+
+def merged_product_stats(spark: SparkSession, partials: str, sku_info: DataFrame,
+                         current_dims: DataFrame, window_ms: int = 10_000) -> DataFrame:
+    """The product stats table from all partials written so far: sums add
+    up and id sets are united, so distinct order counts stay exact. Filters
+    on `dt` prune the partials' day partitions."""
+    p = read_batches(spark, partials)
+
+    def distinct_ids(c):
+        return F.size(F.array_distinct(F.flatten(F.collect_list(c)))).cast("bigint")
+
+    totals = p.groupBy("w_ms", "sku_id", "dt").agg(
+        *[F.sum(c).alias(c) for c in products.STAT_SUMS],
+        distinct_ids("order_ids").alias("order_ct"),
+        distinct_ids("paid_order_ids").alias("paid_order_ct"),
+        distinct_ids("refund_order_ids").alias("refund_order_ct"),
+        F.min("ts").alias("ts"))
+    totals = totals.select(
+        F.timestamp_millis("w_ms").alias("stt"),
+        F.timestamp_millis(F.col("w_ms") + F.lit(window_ms)).alias("edt"),
+        "sku_id", *products.STAT_SUMS, "order_ct", "paid_order_ct", "refund_order_ct", "ts", "dt")
+    return products.product_stats_from_totals(totals, sku_info, current_dims)
+
+
 def late_rows(query: StreamingQuery) -> int:
     """Rows dropped behind the watermark over the query's recent progress."""
     total = 0

@@ -176,3 +176,30 @@ def test_moving_avg_stream_waits_for_watermark(spark, scratch):
     got = spark.read.parquet(out)
     expected = sensors.moving_avg(sensors.sensor_parse(batch)).where("ts < 99999")
     assert spark_rows(got) == spark_rows(expected.select(*got.columns))
+
+
+def test_partials_stream_counts_late_rows(spark, scratch):
+    root = data_dir(SMALL)
+    w = Warehouse(spark, root)
+    t = w.t
+    inputs = {
+        "app_log": t.app_log, "favor_info": t.favor_info, "cart_info": t.cart_info,
+        "order_wide": w.order_wide, "payment_wide": w.payment_wide, "refund_info": t.refund_info,
+        "comment_info": t.comment_info,
+    }
+    folders = {}
+    for name, df in inputs.items():
+        folders[name] = os.path.join(scratch, name)
+        # Several files in arrival order where the table has arrival times,
+        # so rows that arrive late reach the job in a later micro-batch.
+        order = "recv_time" if "recv_time" in df.columns else df.columns[0]
+        stage(df, folders[name], chunks=3 if df.count() > 30 else 1, order=order)
+    s = {n: file_stream(spark, folders[n], inputs[n].schema, 1) for n in inputs}
+    out, ckpt = os.path.join(scratch, "partials"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        run(jobs.product_partials_stream(
+            s["app_log"], s["favor_info"], s["cart_info"], s["order_wide"], s["payment_wide"],
+            s["refund_info"], s["comment_info"], out, ckpt))
+    merged = jobs.merged_product_stats(spark, out, t.sku_info, w.dims)
+    expected = w.product_stats
+    assert spark_rows(merged.select(*expected.columns)) == spark_rows(expected)
