@@ -14,8 +14,7 @@ from shopstream.functions.time import epoch_ms
 from shopstream.operators.frequent import frequent_items
 from shopstream.operators.lateness import late_flags
 from shopstream.plans import (
-    audits, dashboard, dimensions, logs, models, orders, products, reports, sensors, traffic,
-    words,
+    audits, dashboard, logs, models, orders, products, reports, sensors, traffic, words,
 )
 from shopstream.plans.identity import device_user_links as _device_user_links
 from shopstream.plans.keywords import (
