@@ -73,6 +73,29 @@ GROUP BY id
 """
 
 
+# The same jobs written in Spark SQL over a view of parsed readings, for users
+# who register the readings as a table and query them by name.
+FILTER_SQL = """
+SELECT kafka_offset, id, temperature, concat_ws(',', id, CAST(temperature AS STRING)) AS csv_line
+FROM {view}
+WHERE id = '{sensor_id}'
+"""
+
+WINDOW_STATS_SQL = """
+SELECT id, window.end AS window_end, COUNT(*) AS cnt, AVG(temperature) AS avg_temp
+FROM {view}
+GROUP BY id, window(event_time, '10 seconds')
+"""
+
+MOVING_AVG_SQL = """
+SELECT kafka_offset, id, event_time,
+       COUNT(*) OVER w AS cnt, AVG(temperature) OVER w AS avg_temp
+FROM {view}
+WINDOW w AS (PARTITION BY id ORDER BY event_time, kafka_offset
+             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+
 def running_changelog(readings: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Retraction and insertion pairs of the per-sensor count and mean, one
     pair per reading in offset order (no retraction before the first)."""

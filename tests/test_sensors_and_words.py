@@ -183,3 +183,18 @@ def test_csv_table_api_and_sql(spark, scratch):
     write_csv(api, out, ["id", "temperature"])
     back = spark.read.schema("id STRING, temperature DOUBLE").csv(out)
     assert sorted(back.collect()) == sorted(api.collect())
+
+
+def test_api_and_sql_forms_agree(spark):
+    from tests.compare import spark_rows
+    lines = SAMPLE + [f"s{i % 3},{1547718000 + (i * 7) % 40},{(i * 13) % 17 + 0.5}" for i in range(40)]
+    r = readings(spark, lines)
+    r.createOrReplaceTempView("sensor_readings")
+    pairs = [
+        (sensors.filter_export(r, "sensor_1"),
+         sensors.FILTER_SQL.format(view="sensor_readings", sensor_id="sensor_1")),
+        (sensors.window_stats(r), sensors.WINDOW_STATS_SQL.format(view="sensor_readings")),
+        (sensors.moving_avg(r, block_seconds=5), sensors.MOVING_AVG_SQL.format(view="sensor_readings")),
+    ]
+    for api, sql in pairs:
+        assert spark_rows(api) == spark_rows(spark.sql(sql))
