@@ -1,88 +1,89 @@
 """Raw app log handling: landing, classification and page-log parsing.
 
-A log line is one JSON object. Lines are classified once with a single JSON
-parse (Jackson inside the JVM), and every traffic and product job reads the
-typed page-log rows built here.
+A log line is one JSON object. Each line is parsed once, inside the JVM,
+into Spark's variant form, which keeps every value's JSON type; lines are
+classified from it, and every traffic and product job reads the typed
+page-log rows built here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstream.functions.text import integer_or_null
 from shopstream.functions.time import LOCAL_OFFSET, local_date
 
-_S = T.StringType()
-COMMON_SCHEMA = T.StructType([
-    T.StructField(name, _S) for name in ("ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc")
-])
-PAGE_SCHEMA = T.StructType([
-    T.StructField(name, _S)
-    for name in ("duration_ms", "item", "item_type", "last_page_id", "page_id")
-])
-DISPLAY_SCHEMA = T.StructType([
-    T.StructField(name, _S) for name in ("item", "item_type", "order", "pos_id")
-])
-ERR_SCHEMA = T.StructType([T.StructField("error_code", _S), T.StructField("msg", _S)])
-
-# Leaves are read as text so that a JSON number keeps its digits; `start` is
-# kept as raw JSON text because only its presence as an object matters.
-LOG_SCHEMA = T.StructType([
-    T.StructField("common", COMMON_SCHEMA),
-    T.StructField("page", PAGE_SCHEMA),
-    T.StructField("displays", T.ArrayType(DISPLAY_SCHEMA)),
-    T.StructField("start", _S),
-    T.StructField("err", ERR_SCHEMA),
-    T.StructField("ts", _S),
-    T.StructField("_corrupt", _S),
-])
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt",
-                "mode": "PERMISSIVE"}
-
 KINDS = ("page", "start", "other", "malformed")
+_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def _at(path: str) -> Column:
+    """The JSON value at `path` of the parsed line, as a variant."""
+    return F.try_variant_get(F.col("v"), path, "variant")
+
+
+def _type(path: str) -> Column:
+    """JSON type of the value at `path`: OBJECT<...>, ARRAY<...>, STRING,
+    BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID (null); null when absent."""
+    return F.schema_of_variant(_at(path))
+
+
+def _is_object(path: str) -> Column:
+    return F.coalesce(_type(path).startswith("OBJECT"), F.lit(False))
 
 
-def _is_object_text(c: Column) -> Column:
-    return c.startswith("{")
+def _is_string(path: str) -> Column:
+    return F.coalesce(_type(path) == "STRING", F.lit(False))
+
+
+def _is_integer(path: str) -> Column:
+    return F.coalesce(_type(path).isin(*_INT_TYPES), F.lit(False))
+
+
+def _text(path: str) -> Column:
+    """The value at `path` as text: strings as written, numbers as digits."""
+    return F.try_variant_get(F.col("v"), path, "string")
 
 
 def parse_logs(app_log: DataFrame) -> DataFrame:
-    """Every app_log row with its parsed JSON (`j`) and its `kind`.
+    """Every app_log row with its parsed JSON (`v`, a variant) and its `kind`.
 
+    The line is parsed once into Spark's binary variant form, which keeps
+    each value's JSON type, so the rules below test types exactly.
     malformed: not a JSON object, no object `common` with a non-empty string
-    `mid`, or no `ts` that is an integer or a string of ASCII digits.
+    `mid`, or no `ts` that is a JSON integer or a string of ASCII digits.
     Otherwise start (object `start`), page (object `page` with a non-empty
-    `page_id`) or other.
+    string `page_id`) or other. Field names are case-sensitive.
     """
     trimmed = F.btrim(F.col("line"), F.lit(" \t\r\n"))
-    # The parse result is produced by a generator so that it is computed
-    # once per line: filters on the parsed fields (kind = 'page') then stay
-    # above it instead of being pushed down with a copy of the parse in
-    # every predicate.
+    # The parse is produced by a generator so that it runs once per line:
+    # filters on the parsed values (kind = 'page') then stay above it
+    # instead of being pushed down with a copy of the parse in every
+    # predicate.
     parsed = app_log.select(
-        "*", F.inline(F.array(F.struct(F.from_json(F.col("line"), LOG_SCHEMA, JSON_OPTIONS).alias("j")))))
-    j = F.col("j")
+        "*", F.inline(F.array(F.struct(F.try_parse_json(F.col("line")).alias("v")))))
+    ts_ok = _is_integer("$.ts") | (_is_string("$.ts") & F.coalesce(
+        _text("$.ts").rlike(r"^[0-9]+$"), F.lit(False)))
     well_formed = (
-        j.isNotNull()
-        & j["_corrupt"].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & j["common"].isNotNull()
-        & (F.length(j["common"]["mid"]) > 0)
-        & j["ts"].rlike(r"^[0-9]+$")
-        & j["ts"].try_cast("bigint").isNotNull()
+        F.col("v").isNotNull()
+        & F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
+        & F.coalesce(trimmed.endswith("}"), F.lit(False))
+        & _is_object("$.common")
+        & _is_string("$.common.mid")
+        & F.coalesce(F.length(_text("$.common.mid")) > 0, F.lit(False))
+        & ts_ok
+        & _text("$.ts").try_cast("bigint").isNotNull()
     )
     kind = (
-        F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed"))
-        .when(F.coalesce(_is_object_text(j["start"]), F.lit(False)), F.lit("start"))
-        .when(j["page"].isNotNull() & (F.length(j["page"]["page_id"]) > 0), F.lit("page"))
+        F.when(~well_formed, F.lit("malformed"))
+        .when(_is_object("$.start"), F.lit("start"))
+        .when(_is_object("$.page") & _is_string("$.page.page_id")
+              & F.coalesce(F.length(_text("$.page.page_id")) > 0, F.lit(False)), F.lit("page"))
         .otherwise(F.lit("other"))
     )
     return parsed.withColumn("kind", kind).withColumn(
-        "event_ms", F.when(F.col("kind") != "malformed", j["ts"].try_cast("bigint"))
-    )
+        "event_ms", F.when(F.col("kind") != "malformed", _text("$.ts").try_cast("bigint")))
 
 
 def log_split(app_log: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def log_split(app_log: DataFrame) -> DataFrame:
     return p.select(
         "kafka_offset",
         "kind",
-        F.when(F.col("kind") != "malformed", F.col("j.common.mid")).alias("mid"),
+        F.when(F.col("kind") != "malformed", _text("$.common.mid")).alias("mid"),
         "event_ms",
     )
 
@@ -102,28 +103,32 @@ def quarantine(app_log: DataFrame) -> DataFrame:
         "kafka_offset", "recv_time", "line")
 
 
+def _displays() -> Column:
+    """Display elements as (item, item_type) text pairs; an absent, null or
+    non-array `displays` gives null."""
+    arr = F.try_variant_get(F.col("v"), "$.displays", "array<variant>")
+    return F.transform(arr, lambda e: F.struct(
+        F.try_variant_get(e, "$.item", "string").alias("item"),
+        F.try_variant_get(e, "$.item_type", "string").alias("item_type")))
+
+
 def page_rows(app_log: DataFrame) -> DataFrame:
     """Page logs with every parsed field, including the displays array and
     arrival time, for the jobs built on page logs."""
     p = parse_logs(app_log).where(F.col("kind") == "page")
-    j = F.col("j")
     return p.select(
         "kafka_offset",
         "recv_time",
-        j["common"]["mid"].alias("mid"),
-        j["common"]["uid"].alias("uid"),
-        j["common"]["vc"].alias("vc"),
-        j["common"]["ch"].alias("ch"),
-        j["common"]["ar"].alias("ar"),
-        j["common"]["is_new"].alias("is_new"),
-        j["page"]["page_id"].alias("page_id"),
-        j["page"]["last_page_id"].alias("last_page_id"),
-        j["page"]["item_type"].alias("item_type"),
-        j["page"]["item"].alias("item"),
-        integer_or_null(j["page"]["duration_ms"]).alias("duration_ms"),
+        *[_text(f"$.common.{c}").alias(c) for c in ("mid", "uid", "vc", "ch", "ar", "is_new")],
+        _text("$.page.page_id").alias("page_id"),
+        _text("$.page.last_page_id").alias("last_page_id"),
+        _text("$.page.item_type").alias("item_type"),
+        _text("$.page.item").alias("item"),
+        F.when(_is_integer("$.page.duration_ms"),
+               F.try_variant_get(F.col("v"), "$.page.duration_ms", "bigint")).alias("duration_ms"),
         F.timestamp_millis(F.col("event_ms")).alias("event_time"),
-        j["displays"].alias("displays"),
-        j["err"].isNotNull().alias("has_err"),
+        _displays().alias("displays"),
+        _is_object("$.err").alias("has_err"),
     )
 
 
@@ -152,12 +157,16 @@ def raw_log_landing(app_log: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame
 
 
 def error_logs(app_log: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Well-formed logs of any kind that carry an object `err`."""
-    p = parse_logs(app_log).where((F.col("kind") != "malformed") & F.col("j.err").isNotNull())
+    """Well-formed logs of any kind that carry an object `err`; the error
+    code is its integer value (a JSON integer or a string of digits)."""
+    p = parse_logs(app_log).where((F.col("kind") != "malformed") & _is_object("$.err"))
+    code = F.when(_is_integer("$.err.error_code"),
+                  F.try_variant_get(F.col("v"), "$.err.error_code", "bigint")).when(
+        _is_string("$.err.error_code"), integer_or_null(_text("$.err.error_code")))
     return p.select(
         "kafka_offset",
         local_date(F.timestamp_millis(F.col("event_ms")), offset).alias("day"),
-        integer_or_null(F.col("j.err.error_code")).alias("error_code"),
-        F.col("j.common.vc").alias("vc"),
-        F.col("j.common.mid").alias("mid"),
+        code.alias("error_code"),
+        _text("$.common.vc").alias("vc"),
+        _text("$.common.mid").alias("mid"),
     )

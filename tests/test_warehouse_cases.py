@@ -122,13 +122,37 @@ def test_log_classification_cases(spark):
         None,
         '{"page":{"page_id":"home"},"ts":5}',
         '  {"common":{"mid":"m2"},"page":{"page_id":""},"ts":6}  ',
+        '{"common":{"mid":7},"page":{"page_id":"home"},"ts":7}',
+        '{"common":{"mid":"m3"},"page":{"page_id":5},"ts":8}',
+        '{"common":{"mid":"m3"},"page":"home","ts":9}',
+        '{"common":{"mid":"m3"},"page":{"page_id":"home"},"ts":"1.5"}',
+        '{"common":{"mid":"m1"},"page":{"page_id":"home"},"ts":1} trailing',
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "kafka_offset bigint, line string")
     got = [(r.kind, r.mid, r.event_ms) for r in log_split(df).orderBy("kafka_offset").collect()]
     assert got == [("page", "m1", 1), ("start", "m1", 2), ("other", "m1", 3), ("malformed", None, None),
                    ("malformed", None, None), ("malformed", None, None), ("malformed", None, None),
                    ("malformed", None, None), ("malformed", None, None), ("malformed", None, None),
-                   ("other", "m2", 6)]
+                   ("other", "m2", 6), ("malformed", None, None), ("other", "m3", 8),
+                   ("other", "m3", 9), ("malformed", None, None), ("malformed", None, None)]
+
+
+def test_page_fields_keep_json_types(spark):
+    from shopstream.plans.logs import error_logs, page_log_parse
+    # Log lines made up for the test.
+    lines = [
+        '{"common":{"mid":"m1","uid":12},"page":{"page_id":"good_detail","item":49,"duration_ms":"5"},'
+        '"displays":[{"item":7,"item_type":"sku_id"},3],"err":{"error_code":"1201"},"ts":1}',
+        '{"common":{"mid":"m1"},"page":{"page_id":"home","duration_ms":1.5},"displays":null,"ts":2}',
+        '{"common":{"mid":"m1"},"page":{"page_id":"home","duration_ms":300},"err":{"error_code":1.5},"ts":3}',
+    ]
+    df = spark.createDataFrame([(i, dt.datetime(2024, 3, 9), l) for i, l in enumerate(lines)],
+                               "kafka_offset bigint, recv_time timestamp, line string")
+    rows = page_log_parse(df).orderBy("kafka_offset").collect()
+    assert [(r.uid, r.item, r.duration_ms, r.display_ct, r.has_err) for r in rows] == [
+        ("12", "49", None, 2, True), (None, None, None, 0, False), (None, None, 300, 0, True)]
+    codes = {r.kafka_offset: r.error_code for r in error_logs(df).collect()}
+    assert codes == {0: 1201, 2: None}
 
 
 def test_payment_json_round_trip(spark):
