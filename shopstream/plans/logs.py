@@ -66,9 +66,10 @@ def parse_logs(app_log: DataFrame) -> DataFrame:
     ts_ok = _is_integer("$.ts") | (_is_string("$.ts") & F.coalesce(
         _text("$.ts").rlike(r"^[0-9]+$"), F.lit(False)))
     well_formed = (
+        # A valid JSON text that starts with '{' is an object; the ending
+        # '}' rejects text trailing after it.
         F.col("v").isNotNull()
-        & F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
-        & F.coalesce(trimmed.endswith("}"), F.lit(False))
+        & F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
         & _is_object("$.common")
         & _is_string("$.common.mid")
         & F.coalesce(F.length(_text("$.common.mid")) > 0, F.lit(False))
@@ -103,31 +104,49 @@ def quarantine(app_log: DataFrame) -> DataFrame:
         "kafka_offset", "recv_time", "line")
 
 
+COMMON_FIELDS = ("mid", "uid", "vc", "ch", "ar", "is_new")
+PAGE_FIELDS = ("page_id", "last_page_id", "item_type", "item")
+
+
+def _text_struct(fields) -> str:
+    return "struct<" + ",".join(f"{f}:string" for f in fields) + ">"
+
+
 def _displays() -> Column:
     """Display elements as (item, item_type) text pairs; an absent, null or
-    non-array `displays` gives null."""
+    non-array `displays` gives null. The whole array is cast in one step;
+    only when that fails (an element that is not an object) are the
+    elements read one by one."""
+    whole = F.try_variant_get(F.col("v"), "$.displays", "array<struct<item:string,item_type:string>>")
     arr = F.try_variant_get(F.col("v"), "$.displays", "array<variant>")
-    return F.transform(arr, lambda e: F.struct(
+    each = F.transform(arr, lambda e: F.struct(
         F.try_variant_get(e, "$.item", "string").alias("item"),
         F.try_variant_get(e, "$.item_type", "string").alias("item_type")))
+    return F.coalesce(whole, each)
+
+
+def _display_count() -> Column:
+    arr = F.try_variant_get(F.col("v"), "$.displays", "array<variant>")
+    return F.coalesce(F.size(arr), F.lit(0)).cast("int")
 
 
-def page_rows(app_log: DataFrame) -> DataFrame:
-    """Page logs with every parsed field, including the displays array and
-    arrival time, for the jobs built on page logs."""
+def page_rows(app_log: DataFrame, displays: bool = True) -> DataFrame:
+    """Page logs with every parsed field, including the displays array (or
+    only their count) and arrival time, for the jobs built on page logs."""
     p = parse_logs(app_log).where(F.col("kind") == "page")
+    # Text fields of an object are read with one lookup per object.
+    common = F.try_variant_get(F.col("v"), "$.common", _text_struct(COMMON_FIELDS))
+    page = F.try_variant_get(F.col("v"), "$.page", _text_struct(PAGE_FIELDS))
     return p.select(
         "kafka_offset",
         "recv_time",
-        *[_text(f"$.common.{c}").alias(c) for c in ("mid", "uid", "vc", "ch", "ar", "is_new")],
-        _text("$.page.page_id").alias("page_id"),
-        _text("$.page.last_page_id").alias("last_page_id"),
-        _text("$.page.item_type").alias("item_type"),
-        _text("$.page.item").alias("item"),
+        *[common[c].alias(c) for c in COMMON_FIELDS],
+        *[page[c].alias(c) for c in PAGE_FIELDS],
         F.when(_is_integer("$.page.duration_ms"),
                F.try_variant_get(F.col("v"), "$.page.duration_ms", "bigint")).alias("duration_ms"),
         F.timestamp_millis(F.col("event_ms")).alias("event_time"),
-        _displays().alias("displays"),
+        (_displays() if displays else _display_count()).alias(
+            "displays" if displays else "display_ct"),
         _is_object("$.err").alias("has_err"),
     )
 
@@ -140,11 +159,7 @@ PAGE_LOG_COLUMNS = (
 
 def page_log_parse(app_log: DataFrame) -> DataFrame:
     """Typed page-log rows: device, page and display fields."""
-    rows = page_rows(app_log).withColumn(
-        "display_ct", F.coalesce(F.size(F.col("displays")), F.lit(0)).cast("int"))
-    rows = rows.withColumn(
-        "display_ct", F.when(F.col("displays").isNull(), F.lit(0)).otherwise(F.col("display_ct")))
-    return rows.select(*PAGE_LOG_COLUMNS)
+    return page_rows(app_log, displays=False).select(*PAGE_LOG_COLUMNS)
 
 
 def raw_log_landing(app_log: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
