@@ -14,9 +14,7 @@ from shopstream.plans.dimensions import enrich_with_dims
 
 GOOD_APPRAISE = "1201"
 
-MEASURES = ("display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num")
 MONEY = ("order_amount", "payment_amount", "refund_amount")
-COUNTS = ("comment_ct", "good_comment_ct")
 ORDER_IDS = ("order_id", "paid_order_id", "refund_order_id")
 EVENT_COLUMNS = ("source", "sku_id", "event_ms", "display_ct", "click_ct", "favor_ct", "cart_ct",
                  "order_sku_num", "order_amount", "payment_amount", "refund_amount",
