@@ -48,6 +48,15 @@ class Warehouse:
         ensure_checkpoint_dir(self.spark)
         return self.page_rows.checkpoint(eager=True)
 
+    @cached_property
+    def visit_layer(self) -> DataFrame:
+        """The page-log columns the visitor statistics read, written once:
+        the three visitor measures each read them."""
+        ensure_checkpoint_dir(self.spark)
+        cols = ("kafka_offset", "mid", "vc", "ch", "ar", "is_new", "last_page_id", "duration_ms",
+                "event_time")
+        return self.page_rows.select(*cols).checkpoint(eager=True)
+
     @cached_property
     def pages(self) -> DataFrame:
         return logs.page_log_parse(self.app_log)
@@ -90,7 +99,7 @@ class Warehouse:
 
     @cached_property
     def visitor_stats(self) -> DataFrame:
-        return traffic.visitor_stats(self.page_layer, offset=self.offset)
+        return traffic.visitor_stats(self.visit_layer, offset=self.offset)
 
     @cached_property
     def keyword_stats(self) -> DataFrame:
