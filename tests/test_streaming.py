@@ -225,3 +225,28 @@ def test_sensor_streams_match_batch(spark, scratch):
     latest = jobs.latest_snapshot(spark, stats, ["id"])
     assert spark_rows(latest.select("id", "cnt", "avg_temp")) == spark_rows(
         sensors.running_stats(sensors.sensor_parse(batch)))
+
+
+def test_watermark_stream_reports_dropped_rows(spark, scratch):
+    w = Warehouse(spark, data_dir("sf0.01"))
+    t = w.t
+    inputs = {
+        "app_log": t.app_log, "favor_info": _with_flush(t.favor_info), "cart_info": t.cart_info,
+        "order_wide": w.order_wide, "payment_wide": w.payment_wide, "refund_info": t.refund_info,
+        "comment_info": t.comment_info,
+    }
+    folders = {}
+    for name, df in inputs.items():
+        folders[name] = os.path.join(scratch, name)
+        order = "recv_time" if "recv_time" in df.columns else df.columns[0]
+        stage(df, folders[name], chunks=4 if name == "app_log" else 1, order=order)
+    s = {n: file_stream(spark, folders[n], inputs[n].schema, 1) for n in inputs}
+    out, ckpt = os.path.join(scratch, "stats"), os.path.join(scratch, "ckpt")
+    q = run(jobs.product_stats_stream(
+        spark, s["app_log"], s["favor_info"], s["cart_info"], s["order_wide"], s["payment_wide"],
+        s["refund_info"], s["comment_info"], t.path("sku_info"), t.path("dim_changes"), out, ckpt))
+    dropped = jobs.late_rows(q)
+    streamed = read_batches(spark, out).agg(F.sum("display_ct")).first()[0]
+    complete = w.product_stats.agg(F.sum("display_ct")).first()[0]
+    assert dropped > 0
+    assert streamed < complete
