@@ -191,6 +191,42 @@ def province_stats_stream(wide: DataFrame, out: str, checkpoint: str, delay: str
     return trigger.apply(w).start()
 
 
+def province_partials_stream(wide: DataFrame, out: str, checkpoint: str,
+                             window_ms: int = 10_000, trigger: Trigger = Trigger(),
+                             offset: str = LOCAL_OFFSET) -> StreamingQuery:
+    """Province stats from a stream of order-wide lines that loses no late
+    line: each micro-batch writes partial window amounts and order-id sets,
+    which `merged_province_stats` combines."""
+    from shopstream.functions.time import epoch_ms, parse_local_time
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ms = epoch_ms(parse_local_time("create_time", offset))
+        rows = batch.withColumn("ms", ms).where(F.col("ms").isNotNull())
+        w_ms = F.col("ms") - F.pmod(F.col("ms"), F.lit(window_ms))
+        partial = rows.groupBy(w_ms.alias("w_ms"), "province_id", *orders.PROVINCE_COLUMNS).agg(
+            F.collect_set("order_id").alias("order_ids"),
+            F.sum(F.round("split_total_amount", 0).cast("decimal(10,0)")).alias("order_amount"))
+        partial = partial.withColumn("dt", local_date(F.timestamp_millis("w_ms"), offset))
+        write_batch_parquet(partial, out, batch_id, ["dt"])
+
+    w = wide.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return trigger.apply(w).start()
+
+
+def merged_province_stats(spark: SparkSession, partials: str,
+                          window_ms: int = 10_000) -> DataFrame:
+    """The province stats table from all partials written so far."""
+    p = read_batches(spark, partials)
+    g = p.groupBy("w_ms", "province_id", *orders.PROVINCE_COLUMNS, "dt").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("order_ids")))).cast("bigint")
+        .alias("order_count"),
+        F.sum("order_amount").cast("decimal(20,0)").alias("order_amount"))
+    return g.select(
+        F.timestamp_millis("w_ms").alias("stt"),
+        F.timestamp_millis(F.col("w_ms") + F.lit(window_ms)).alias("edt"),
+        "province_id", *orders.PROVINCE_COLUMNS, "order_count", "order_amount", "dt")
+
+
 def payment_wide_stream(payments: DataFrame, wide: DataFrame, out: str, checkpoint: str,
                         trigger: Trigger = Trigger(), offset: str = LOCAL_OFFSET) -> StreamingQuery:
     """Stream-stream interval join of payments with order-wide lines; each

@@ -250,3 +250,17 @@ def test_watermark_stream_reports_dropped_rows(spark, scratch):
     complete = w.product_stats.agg(F.sum("display_ct")).first()[0]
     assert dropped > 0
     assert streamed < complete
+
+
+def test_province_partials_count_late_lines(spark, scratch):
+    w = Warehouse(spark, data_dir("sf0.01"))
+    src = os.path.join(scratch, "wide")
+    wide = w.order_wide
+    # Lines in four files in detail-id order, so windows receive lines
+    # across several micro-batches.
+    stage(wide, src, chunks=4, order="detail_id")
+    out, ckpt = os.path.join(scratch, "prov"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        run(jobs.province_partials_stream(file_stream(spark, src, wide.schema, 1), out, ckpt))
+    merged = jobs.merged_province_stats(spark, out)
+    assert spark_rows(merged) == spark_rows(w.province_stats)
