@@ -20,11 +20,13 @@ from shopstream.session import build_session
 
 
 def jobs() -> dict:
+    """Job name to job function, from `shopstream.queries`."""
     return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
             if fn.__module__ == queries.__name__ and not name.startswith("_")}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m shopstream")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")

@@ -45,6 +45,7 @@ def local_ms_sql(column: str, offset: str = LOCAL_OFFSET) -> str:
 
 
 def epoch_ms(ts: Column | str) -> Column:
+    """Milliseconds since the epoch of an instant."""
     return F.unix_millis(_col(ts))
 
 
@@ -55,6 +56,7 @@ def local_date(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
 
 
 def local_hour(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+    """Hour of day (0 to 23) of an instant at the local offset."""
     secs = F.unix_seconds(_col(ts)) + F.lit(offset_seconds(offset))
     return F.floor(F.pmod(secs, F.lit(86400)) / F.lit(3600)).cast("int")
 
@@ -78,6 +80,7 @@ def tumble_start(ts: Column | str, size_ms: int) -> Column:
 
 
 def tumble_end(ts: Column | str, size_ms: int) -> Column:
+    """End of the epoch-aligned tumbling window of `size_ms` holding `ts`."""
     ms = F.unix_millis(_col(ts))
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)) + F.lit(size_ms))
 

@@ -56,6 +56,7 @@ AVG_SQL = ("CREATE OR REPLACE TEMPORARY FUNCTION avg_temp_of(total DOUBLE, n BIG
 
 
 def register_all(spark: SparkSession, factor: int = 23, sep: str = "_") -> None:
+    """Register `hash_code`, `split_id` and `avg_temp_of` in the session."""
     spark.sql(_hash_sql(factor))
     spark.udtf.register("split_id", make_split_udtf(sep))
     spark.sql(AVG_SQL)

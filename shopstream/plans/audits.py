@@ -46,6 +46,7 @@ def late_row_report(inputs: dict[str, DataFrame], allowed_ms: int = 2000,
 
 
 def fact_times(df: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """(local create time in ms, arrival time) of a business table, for the lateness report."""
     return df.select(epoch_ms(parse_local_time("create_time", offset)).alias("time_ms"),
                      "recv_time")
 

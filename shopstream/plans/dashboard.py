@@ -61,14 +61,17 @@ def top_groups(stats: DataFrame, day: str, keys: tuple[str, str], limit: int,
 
 
 def top_spu(stats: DataFrame, day: str = DEFAULT_DAY, limit: int = 10) -> DataFrame:
+    """Top product families of the day, with their summed per-window order counts."""
     return top_groups(stats, day, ("spu_id", "spu_name"), limit, with_order_ct=True)
 
 
 def top_category3(stats: DataFrame, day: str = DEFAULT_DAY, limit: int = 4) -> DataFrame:
+    """Top leaf categories of the day by ordered amount."""
     return top_groups(stats, day, ("category3_id", "category3_name"), limit)
 
 
 def top_trademark(stats: DataFrame, day: str = DEFAULT_DAY, limit: int = 20) -> DataFrame:
+    """Top brands of the day by ordered amount."""
     return top_groups(stats, day, ("tm_id", "tm_name"), limit)
 
 
@@ -91,6 +94,7 @@ def province_amount(pstats: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
 
 
 def visitor_by_new_flag(vstats: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
+    """The day's visitor measures summed per new-visitor flag."""
     return _day(vstats, day).groupBy("is_new").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")])
 

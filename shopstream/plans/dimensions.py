@@ -56,6 +56,7 @@ def current_names(current: DataFrame, table: str, id_col: str, name_col: str) ->
 
 
 def sku_attributes(sku_info: DataFrame) -> DataFrame:
+    """SKU dimension columns under product-stats names."""
     return sku_info.select(
         F.col("id").alias("sku_id"), "sku_name", F.col("price").alias("sku_price"),
         "spu_id", "tm_id", "category3_id")

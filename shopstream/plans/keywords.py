@@ -20,6 +20,7 @@ def search_words(pages: DataFrame) -> DataFrame:
 
 def search_keyword_stats(pages: DataFrame, window_ms: int = 10_000,
                          offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Searched words counted per 10-second window, source SEARCH."""
     words = search_words(pages)
     stats = words.groupBy(
         tumble_start("event_time", window_ms).alias("stt"),

@@ -17,6 +17,7 @@ from shopstream.plans.orders import distinct_payments, latest_by_id
 
 
 def hourly_gmv_by_province(wide: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Exact ordered amount, distinct orders and lines per province and local hour."""
     t = parse_local_time("create_time", offset)
     rows = wide.where(t.isNotNull())
     return rows.groupBy("province_id", local_hour_start(t, offset).alias("hour_start")).agg(
@@ -31,6 +32,7 @@ def _brand_of(df: DataFrame, sku_info: DataFrame) -> DataFrame:
 
 def refund_rate_by_trademark(wide: DataFrame, refund_info: DataFrame, sku_info: DataFrame,
                              current: DataFrame) -> DataFrame:
+    """Refunded against ordered amount per brand; rows of unknown SKUs form the null brand."""
     dec0 = F.lit(0).cast("decimal(16,2)")
     ordered = wide.select("sku_id", F.col("split_total_amount").alias("o"), dec0.alias("r"))
     refunded = refund_info.select("sku_id", dec0.alias("o"),
@@ -46,6 +48,7 @@ def refund_rate_by_trademark(wide: DataFrame, refund_info: DataFrame, sku_info:
 
 def good_comment_rate_by_spu(comment_info: DataFrame, current: DataFrame,
                              good_appraise: str = "1201") -> DataFrame:
+    """Share of reviews rated good per product family, with its current name."""
     g = comment_info.groupBy("spu_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count(F.when(F.col("appraise") == good_appraise, F.lit(1))).alias("good"))
@@ -55,6 +58,7 @@ def good_comment_rate_by_spu(comment_info: DataFrame, current: DataFrame,
 
 
 def cart_abandonment(cart_info: DataFrame) -> DataFrame:
+    """Cart additions never ordered per SKU, over the latest row of each cart id."""
     carts = latest_by_id(cart_info, ["recv_time"])
     abandoned = ~F.col("is_ordered")
     g = carts.groupBy("sku_id").agg(
@@ -66,6 +70,7 @@ def cart_abandonment(cart_info: DataFrame) -> DataFrame:
 
 
 def payment_type_mix(payment_info: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Payments, paid amount and orders per day and payment type, one row per payment id."""
     pays = distinct_payments(payment_info)
     return pays.groupBy(local_date(parse_local_time("create_time", offset), offset).alias("day"),
                         "payment_type").agg(
@@ -79,6 +84,7 @@ def _order_day(offset: str):
 
 
 def order_discount_summary(orders: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Per order day, orders and the split of original value into discounts and final amount."""
     def total(c):
         return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(26,2)")
     return orders.groupBy(_order_day(offset).alias("day")).agg(
@@ -90,6 +96,7 @@ def order_discount_summary(orders: DataFrame, offset: str = LOCAL_OFFSET) -> Dat
 
 
 def order_status_summary(orders: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Per order day and current status, orders and their amount."""
     return orders.groupBy(_order_day(offset).alias("day"), "order_status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").cast("decimal(26,2)").alias("amount"))
@@ -136,6 +143,7 @@ def sku_copurchase_pairs(order_detail: DataFrame, min_orders: int = 2) -> DataFr
 
 
 def sku_daily_funnel(events: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Per SKU and day, displays, clicks, cart adds, ordered and paid orders and amount."""
     day = local_date(F.timestamp_millis("event_ms"), offset)
     g = events.groupBy("sku_id", day.alias("day")).agg(
         F.sum("display_ct").cast("bigint").alias("displays"),
@@ -188,6 +196,7 @@ def payment_join_misses(payment_info: DataFrame, wide: DataFrame,
 
 def flash_sale_peak_windows(wide: DataFrame, limit: int = 10, window_ms: int = 10_000,
                             offset: str = LOCAL_OFFSET) -> DataFrame:
+    """The busiest 10-second windows by ordered amount; a top-k per task, then a merge."""
     t = parse_local_time("create_time", offset)
     g = wide.where(t.isNotNull()).groupBy(
         tumble_start(t, window_ms).alias("stt"), tumble_end(t, window_ms).alias("edt")).agg(
@@ -238,6 +247,7 @@ def sku_running_order_amount(stats: DataFrame, block_ms: int = 86_400_000) -> Da
 
 def province_moving_avg_amount(pstats: DataFrame, rows_back: int = 2,
                                block_ms: int = 86_400_000) -> DataFrame:
+    """Mean window amount over each province window and up to two before it."""
     rows = pstats.select("province_id", "stt", F.col("order_amount"),
                          F.col("order_amount").cast("double").alias("_amt"))
     blk = F.floor(F.unix_millis("stt") / F.lit(block_ms))

@@ -62,6 +62,7 @@ def filter_export(readings: DataFrame, sensor_id: str = "sensor_1") -> DataFrame
 
 
 def running_stats(readings: DataFrame) -> DataFrame:
+    """Count and mean temperature per sensor over all readings."""
     return readings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"),
                                       F.avg("temperature").alias("avg_temp"))
 
@@ -117,6 +118,7 @@ def running_changelog(readings: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
 
 
 def window_stats(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Count and mean temperature per sensor and epoch-aligned window."""
     g = readings.groupBy("id", F.window("event_time", size).alias("w")).agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
     return g.select("id", F.col("w.end").alias("window_end"), "cnt", "avg_temp")
@@ -146,6 +148,7 @@ def rolling_max(readings: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 
 def id_hash(readings: DataFrame, factor: int = 23) -> DataFrame:
+    """Each reading with the scaled 32-bit hash of its sensor id."""
     return readings.select("kafka_offset", "id", "ts", scaled_hash("id", factor).alias("hash_code"))
 
 

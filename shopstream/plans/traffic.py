@@ -57,6 +57,7 @@ def bounce_rows(pages: DataFrame, timeout_ms: int = 10_000) -> DataFrame:
 
 
 def bounce_visits(pages: DataFrame, timeout_ms: int = 10_000) -> DataFrame:
+    """Bouncing entry page logs: offset, device and time."""
     return bounce_rows(pages, timeout_ms).select("kafka_offset", "mid", "event_time")
 
 
@@ -115,6 +116,7 @@ def visitor_sessions(pages: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
 
 
 def page_transition_counts(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Moves from previous to current page per day, with distinct devices."""
     rows = pages.where(F.col("last_page_id").isNotNull() & F.col("event_time").isNotNull())
     return rows.groupBy(
         local_date("event_time", offset).alias("day"),
@@ -123,6 +125,7 @@ def page_transition_counts(pages: DataFrame, offset: str = LOCAL_OFFSET) -> Data
 
 
 def page_dwell_stats(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Views and dwell-time statistics per page type and local day."""
     return pages.groupBy("page_id", local_date("event_time", offset).alias("day")).agg(
         F.count(F.lit(1)).alias("views"),
         F.count("duration_ms").alias("timed"),
@@ -133,6 +136,7 @@ def page_dwell_stats(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
 
 
 def error_log_summary(errors: DataFrame) -> DataFrame:
+    """Errors and affected devices per day, error code and app version."""
     return errors.groupBy("day", "error_code", "vc").agg(
         F.count(F.lit(1)).alias("errors"), F.count_distinct("mid").alias("devices"))
 

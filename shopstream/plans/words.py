@@ -20,6 +20,7 @@ def comment_words(comment_info: DataFrame) -> DataFrame:
 
 
 def word_count(words: DataFrame) -> DataFrame:
+    """Total count per distinct word."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

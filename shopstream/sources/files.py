@@ -32,6 +32,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str = SENSOR_CSV_SCHE
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: str = SENSOR_CSV_SCHEMA) -> DataFrame:
+    """Headerless CSV files arriving in `folder`, incomplete lines dropped."""
     return spark.readStream.schema(schema).option("header", "false").csv(folder).dropna(how="any")
 
 

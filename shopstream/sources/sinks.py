@@ -23,6 +23,7 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def write_batch_parquet(df: DataFrame, root: str, batch_id: int,
                         partition_by: list[str] | None = None) -> None:
+    """Write one attempt of a micro-batch as Parquet."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -31,6 +32,7 @@ def write_batch_parquet(df: DataFrame, root: str, batch_id: int,
 
 def write_batch_text(df: DataFrame, column: str, root: str, batch_id: int,
                      partition_by: list[str] | None = None) -> None:
+    """Write one attempt of a micro-batch as text lines of `column`."""
     cols = [column] + (partition_by or [])
     w = df.select(*cols).write.mode("errorifexists")
     if partition_by:
@@ -52,6 +54,7 @@ def as_csv_value(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def as_json_value(df: DataFrame) -> DataFrame:
+    """Rows as JSON objects in a `value` column, null fields left out."""
     return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
 
 

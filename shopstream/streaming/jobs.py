@@ -281,6 +281,7 @@ def sensor_stats_stream(sensor_log: DataFrame, out: str, checkpoint: str,
 
 def sensor_window_stream(sensor_log: DataFrame, out: str, checkpoint: str,
                          delay: str = "2 seconds", trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Per-sensor window counts and means on a stream with `delay` allowed disorder."""
     readings = sensors.sensor_parse(sensor_log).withWatermark("event_time", delay)
     stats = sensors.window_stats(readings)
     w = (stats.writeStream.outputMode("append").format("parquet").option("path", out)
