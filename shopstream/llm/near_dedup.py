@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Two texts are linked when their bags of five-word shingles have a similarity
     of 0.8 or more; a class is all texts joined by links, named by its smallest
-    doc_id, whose row is kept. Words are lower-cased (A to Z) and separated by ASCII
+    doc_id, whose row is kept. Words are lower-cased and separated by ASCII
     white space. A text of one to four words has one shingle; texts without
     words, null included, are one class. Rows that repeat a doc_id count as
     further texts, one of which is kept; a null doc_id comes after all others.

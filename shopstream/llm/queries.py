@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.llm import exact_dedup as exact
 from shopstream.llm import token_files
+from shopstream.llm.decontaminate import contaminations
 from shopstream.llm.mixing import mix_sources
 from shopstream.llm.near_dedup import near_duplicates
+from shopstream.llm.quality import quality_scores
 from shopstream.session import work_dir
 
 END_OF_TEXT = 2
@@ -25,12 +28,17 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return exact.exact_duplicates(_table(spark, folder, "documents"))
 
 
-def token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as packed token ids and check each document in the files."""
-    path = work_dir(spark, "token-ids")
+def stored_token_ids(docs: DataFrame) -> DataFrame:
+    """Write `docs` as packed token ids and read each document back from the files."""
+    path = work_dir(docs.sparkSession, "token-ids")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer, END_OF_TEXT)
-    return token_files.read_token_files(spark, path)
+    token_files.write_token_files(docs, path, tokenizer, END_OF_TEXT)
+    return token_files.read_token_files(docs.sparkSession, path)
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed token ids of all documents, checked in their files."""
+    return stored_token_ids(_table(spark, folder, "documents"))
 
 
 def mixing(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +49,17 @@ def mixing(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a third of the labels is held out to judge them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scores = quality_scores(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

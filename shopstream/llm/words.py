@@ -1,7 +1,6 @@
 """Vectorised word handling shared by the text operators.
 
-A word is a run of characters other than ASCII white space; letters A to Z are
-lower-cased. Texts are handled in slices of a few megabytes, so a task's
+A word is a run of characters other than ASCII white space. Texts are handled in slices of a few megabytes, so a task's
 memory does not depend on how long its texts are or how many it has.
 """
 
@@ -78,15 +77,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """(offsets, hashes): the hashes of each text's runs of `size` words, in text order.
+    """(offsets, hashes): the hashes of each text's runs of `size` lower-cased words, in text order.
 
     A text of fewer words has one shingle, of all of them; a text without
     words has none.
     """
-    offsets, codes, vocabulary = split_words(texts)
+    offsets, codes, vocabulary = split_words(texts, lower=False)
     if not len(codes):
         return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
-    names = vocabulary.to_numpy(zero_copy_only=False).astype(object)
+    names = pc.utf8_lower(vocabulary).to_numpy(zero_copy_only=False).astype(object)
     word = pd.util.hash_array(names, categorize=False)[codes]
     counts = np.diff(offsets)
     length = np.minimum(size, np.repeat(counts, counts))
