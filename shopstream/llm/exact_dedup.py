@@ -52,8 +52,7 @@ def heavy_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     summary = digests.select("digest").mapInArrow(
         lambda it: summarise(it, counters), "digest binary, n long, missed long")
     merged = summary.groupBy("digest").agg(F.sum("n").alias("n"))
-    floor = digests.agg(F.ceil(F.count(F.lit(1)) / F.lit(counters)).alias("floor"))
-    return (merged.join(F.broadcast(floor), F.col("n") >= F.greatest("floor", F.lit(2)))
+    return (merged.where(F.col("n") >= max(2, digests.count() / counters))
             .orderBy(F.desc("n"), "digest").limit(counters).select("digest"))
 
 

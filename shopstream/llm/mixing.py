@@ -28,7 +28,7 @@ def share_targets(sizes: list[int], weights: list[float], most: float) -> list[f
         total = sum(weights[i] for i in open_ones)
         over = {i for i in open_ones if left * weights[i] / total > most * sizes[i]}
         for i in over or open_ones:
-            targets[i] = most * sizes[i] if over else left * weights[i] / total
+            targets[i] = float(most * sizes[i]) if over else left * weights[i] / total
         if not over:
             break
         left -= sum(targets[i] for i in over)
