@@ -16,6 +16,7 @@ a single array operation.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -56,9 +57,10 @@ def pack(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         fits = (wide[count:] == wide[:len(wide) - count]) & (left[:len(ids) - count + 1] >= count)
         best[:len(fits)][fits] = s
     steps = np.append(COUNTS, 1)[best].tolist()
-    starts, i = [], 0
-    while i < len(steps):
-        starts.append(i)
+    starts, i, n = [], 0, len(steps)
+    add = starts.append
+    while i < n:
+        add(i)
         i += steps[i]
     starts = np.array(starts, np.int64)
     chosen = best[starts]
@@ -109,7 +111,7 @@ class WordEncoder:
     """
 
     #: Distinct words kept between batches; the memory is emptied when full.
-    REMEMBERED = 1_000_000
+    REMEMBERED = 1_500_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -158,6 +160,12 @@ class WordEncoder:
         return np.concatenate([[0], ends])[offsets], ids
 
 
+@functools.cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def _binary(words: np.ndarray, cuts: np.ndarray) -> pa.Array:
     data = pa.py_buffer(words.astype("<u8"))
     return pa.LargeBinaryArray.from_buffers(
@@ -168,7 +176,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, edges: list[float]) ->
     """Packed ids of each document, with the shard that its doc_id falls into."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in slices(batches):
             offsets, ids = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
