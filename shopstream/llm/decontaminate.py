@@ -117,6 +117,8 @@ def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
                 places.append(np.repeat(starts, HASHES)[hit.ravel()])
                 keys.append(found[hit])
             place, key = np.concatenate(places), np.concatenate(keys)
+            if not len(place):
+                continue
             order = np.argsort(place, kind="stable")
             place, key = place[order], key[order]
             owner = np.searchsorted(offsets, place, side="right") - 1
@@ -130,7 +132,7 @@ def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
             high = np.minimum(place[last - 1] + 2 * longest + WINDOWS[-1], offsets[texts + 1])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(texts)),
-                pa.array([np.unique(k).view(np.int64) for k in np.split(key, first[1:])] if len(first) else [], pa.list_(pa.int64())),
+                pa.array([np.unique(k).view(np.int64) for k in np.split(key, first[1:])], pa.list_(pa.int64())),
                 pa.array([hashes[a:b].view(np.int64) for a, b in zip(low, high, strict=True)], pa.list_(pa.int64()))],
                 ["doc_id", "keys", "near"])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import exact_dedup as exact
 from shopstream.llm import token_files
+from shopstream.llm.context_tree import corpus_scores
 from shopstream.llm.decontaminate import contaminations
 from shopstream.llm.mixing import mix_sources
 from shopstream.llm.near_dedup import near_duplicates
@@ -63,3 +64,11 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document by a model of nine tenths of them; the rest is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = corpus_scores(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
