@@ -11,6 +11,8 @@ from shopstream.llm import exact_dedup as exact
 from shopstream.llm import token_files
 from shopstream.llm.context_tree import corpus_scores
 from shopstream.llm.decontaminate import contaminations
+from shopstream.llm.html_text import page_texts
+from shopstream.llm.licenses import license_notices
 from shopstream.llm.mixing import mix_sources
 from shopstream.llm.near_dedup import near_duplicates
 from shopstream.llm.quality import quality_scores
@@ -72,3 +74,13 @@ def language_model(spark: SparkSession, folder: str) -> DataFrame:
     scores = corpus_scores(_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages."""
+    return page_texts(_table(spark, folder, "pages"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses whose notices stand in each document."""
+    return license_notices(_table(spark, folder, "documents"))
