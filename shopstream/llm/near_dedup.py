@@ -26,6 +26,8 @@ from shopstream.operators.components import connected_components
 
 BANDS, ROWS = 32, 4
 SIMILARITY = 0.8
+#: Share of equal signature components below which a pair's bags are not compared: four deviations under SIMILARITY.
+ESTIMATE = 0.65
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,7 +91,9 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices([whole]):
             n = batch.num_rows
             owner, hashes, weights = bags(batch["text"])
-            keys = band_keys(signatures(owner, hashes, weights, n)).view(np.int64)
+            signature = signatures(owner, hashes, weights, n)
+            keys = band_keys(signature).view(np.int64)
+            short = mix(signature.view(np.uint64)).astype(np.uint8)
             # The k-th occurrence of a shingle is an element of its own, so that plain sets compare bags.
             element = np.repeat(np.arange(len(owner)), weights)
             turn = np.arange(len(element)) - np.repeat(np.cumsum(weights) - weights, weights)
@@ -101,9 +105,17 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"], "row": batch["row"],
                 "digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in full], pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel())),
+                "signature": pa.array([x.tobytes() for x in short], pa.binary()),
                 "bag": pa.array(sets, pa.binary())})
 
 
+def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.array([np.frombuffer(x.as_buffer(), np.uint8) for x in batch[c]]) for c in ("signature", "other"))
+        if len(a):
+            yield batch.select(["u", "v"]).filter(pa.array((a == b).mean(axis=1) >= ESTIMATE))
+
+
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
@@ -119,6 +131,13 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array(alike, pa.bool_()))
 
 
+def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
+    """(u, v, column, other): the pairs with a column of both their texts."""
+    return (pairs.join(payload.select(F.col("node").alias("u"), column), "u")
+            .join(payload.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
+            .select("u", "v", column, "other"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs(doc_id, text)`: doc_id, class_id, class_size, kept.
 
@@ -129,12 +148,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words, null included, are one class. Rows that repeat a doc_id count as
     further texts, one of which is kept; a null doc_id comes after all others.
 
-    Texts with equal bags are handled as one. In each band, every text is
-    compared with one hub, never all with all. Rounds with other hubs follow, over
-    the bands that still hold several classes, until a round links nothing new.
+    Texts with equal bags are handled as one. In each band, texts are compared with
+    one hub, never all with all. Rounds with other hubs follow, over the bands that
+    still hold several classes, until a round links nothing new.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
-    sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, digest binary, keys array<long>, bag binary"), "bags")
+    sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
     texts = stored(sketches.groupBy("digest").agg(first.alias("f"), F.count(F.lit(1)).alias("n"))
                    .select("digest", F.col("f.row").alias("node"), F.col("f.doc_id").alias("doc_id"), "n"), "texts")
@@ -143,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(keys.join(shared, "key"), "band-members")
     payload = stored(singles.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
-                     .select(F.col("row").alias("node"), "bag"), "candidate-bags")
+                     .select(F.col("row").alias("node"), "signature", "bag"), "candidate-bags")
     links, labels, turn = None, members.select("node", F.col("node").alias("label")).distinct(), 0
     while True:
         placed = members.join(labels, "node")
@@ -151,14 +170,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")).alias("hub"),
                      F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
                 .select("key", F.col("hub.node").alias("v"), F.col("hub.label").alias("to")))
-        pairs = (placed.join(stored(hubs, "hubs"), "key").where("label != to")
-                 .select(F.col("node").alias("u"), "v").distinct())
-        pairs = stored(pairs, "pairs")
-        found = stored(pairs.join(payload.withColumnRenamed("node", "u"), "u")
-                       .join(payload.select(F.col("node").alias("v"), F.col("bag").alias("other")), "v")
-                       .select("u", "v", "bag", "other").mapInArrow(_confirmed, "u long, v long"), "links")
+        pairs = placed.join(stored(hubs, "hubs"), "key").where("label != to").select(F.col("node").alias("u"), "v")
+        if turn == 0:  # most copies already match one hub
+            pairs = pairs.groupBy("u").agg(F.min(F.struct(F.xxhash64("v"), "v"))["v"].alias("v"))
+        likely = stored(_beside(pairs.distinct(), payload, "signature").mapInArrow(_likely, "u long, v long"), "pairs")
+        found = stored(_beside(likely, payload, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
         if found.isEmpty():
-            break
+            if turn:
+                break
+            turn += 1
+            continue
         links = found if links is None else links.unionByName(found)
         grouped = connected_components(links).select("node", F.col("component").alias("label"))
         labels = stored(members.select("node").distinct().join(grouped, "node", "left")
