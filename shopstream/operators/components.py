@@ -34,7 +34,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges(u, v)`; the component is
     the smallest node in it. Nodes must be of an orderable type."""
     spark = edges.sparkSession
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = e.checkpoint()
     signature = None
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         # Converged when the edge set stops changing.
         sig = e.agg(F.count(F.lit(1)).alias("n"),
