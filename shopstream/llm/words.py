@@ -95,7 +95,7 @@ def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np
     total = np.zeros(len(word), np.uint64)
     for k in range(size):
         following = np.zeros(len(word), np.uint64)
-        following[: len(word) - k] = word[k:]
+        following[: max(0, len(word) - k)] = word[k:]
         following[length <= k] = 0
         total = (total ^ following) * _MULTIPLIER
         total ^= total >> np.uint64(29)
