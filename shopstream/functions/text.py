@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Runs of white space, Unicode-aware, as used to cut search text into words.
 WHITESPACE_RUN = r"(?U)\s+"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def split_dropping_trailing(text: Column | str, sep: str) -> Column:
     """
     t = _col(text)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(t, f"({quoted})+$", "")
+    stripped = F.regexp_replace(t, rf"({quoted})+\z", "")
     parts = F.split(stripped, quoted, -1)
     return F.when(t.isNull(), F.lit(None)).when(
         (F.length(stripped) == 0) & (F.length(t) > 0), F.array().cast("array<string>")

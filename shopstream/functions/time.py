@@ -88,3 +88,12 @@ def tumble_end(ts: Column | str, size_ms: int) -> Column:
 def with_fallback(primary: Column, fallback: Column) -> Column:
     """Event time from text, or the arrival time when the text does not parse."""
     return F.coalesce(primary, fallback)
+
+
+#: The last millisecond of the year 9999.
+LAST_MS = 253_402_300_799_999
+
+
+def instant(ms: str) -> Column:
+    """The time so many milliseconds after the epoch; null before 1970 or after 9999, as broken clocks send."""
+    return F.when(F.col(ms).between(0, LAST_MS), F.timestamp_millis(F.col(ms)))

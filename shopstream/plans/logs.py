@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import integer_or_null
-from shopstream.functions.time import LOCAL_OFFSET, local_date
+from shopstream.functions.time import LOCAL_OFFSET, instant, local_date
 
 KINDS = ("page", "start", "other", "malformed")
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -64,7 +64,7 @@ def parse_logs(app_log: DataFrame) -> DataFrame:
     parsed = app_log.select(
         "*", F.inline(F.array(F.struct(F.try_parse_json(F.col("line")).alias("v")))))
     ts_ok = _is_integer("$.ts") | (_is_string("$.ts") & F.coalesce(
-        _text("$.ts").rlike(r"^[0-9]+$"), F.lit(False)))
+        _text("$.ts").rlike(r"^[0-9]+\z"), F.lit(False)))
     well_formed = (
         # A valid JSON text that starts with '{' is an object; the ending
         # '}' rejects text trailing after it.
@@ -144,7 +144,7 @@ def page_rows(app_log: DataFrame, displays: bool = True) -> DataFrame:
         *[page[c].alias(c) for c in PAGE_FIELDS],
         F.when(_is_integer("$.page.duration_ms"),
                F.try_variant_get(F.col("v"), "$.page.duration_ms", "bigint")).alias("duration_ms"),
-        F.timestamp_millis(F.col("event_ms")).alias("event_time"),
+        instant("event_ms").alias("event_time"),
         (_displays() if displays else _display_count()).alias(
             "displays" if displays else "display_ct"),
         _is_object("$.err").alias("has_err"),
@@ -180,7 +180,7 @@ def error_logs(app_log: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
         _is_string("$.err.error_code"), integer_or_null(_text("$.err.error_code")))
     return p.select(
         "kafka_offset",
-        local_date(F.timestamp_millis(F.col("event_ms")), offset).alias("day"),
+        local_date(instant("event_ms"), offset).alias("day"),
         code.alias("error_code"),
         _text("$.common.vc").alias("vc"),
         _text("$.common.mid").alias("mid"),

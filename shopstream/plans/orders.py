@@ -153,7 +153,7 @@ def province_stats(wide: DataFrame, window_ms: int = 10_000, amount_scale: int =
     window of order time.
 
     Each line amount is first rounded to `amount_scale` places, half away from
-    zero, in a DECIMAL(10, scale) column, so the window sums can differ from
+    zero, so the window sums can differ from
     the exact gross merchandise value.
     """
     t = parse_local_time("create_time", offset)
@@ -162,11 +162,11 @@ def province_stats(wide: DataFrame, window_ms: int = 10_000, amount_scale: int =
         tumble_end(t, window_ms).alias("edt"),
         "province_id", *PROVINCE_COLUMNS, "order_id",
         F.round("split_total_amount", amount_scale)
-        .cast(f"decimal(10,{amount_scale})").alias("amount"),
+        .cast(f"decimal(17,{amount_scale})").alias("amount"),
     )
     stats = lines.groupBy("stt", "edt", "province_id", *PROVINCE_COLUMNS).agg(
         F.count_distinct("order_id").alias("order_count"),
-        F.sum("amount").alias("order_amount"),
+        F.sum("amount").cast(f"decimal(20,{amount_scale})").alias("order_amount"),
     )
     return stats.withColumn("dt", local_date("stt", offset))
 

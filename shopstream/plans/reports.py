@@ -189,7 +189,9 @@ def payment_join_misses(payment_info: DataFrame, wide: DataFrame,
         F.min_by(diff, F.struct(F.abs(diff), -diff)).alias("gap_ms"))
     misses = per_key.where(~F.col("matched"))
     rows = payment_info.select(F.col("id").alias("payment_id"), "order_id", "create_time")
-    out = rows.join(misses, ["order_id", "create_time"], "inner")
+    # A payment without an order or a time matches nothing either, and is a miss too.
+    keys = misses.select(F.col("order_id").alias("o"), F.col("create_time").alias("c"), "gap_ms")
+    out = rows.join(keys, F.col("order_id").eqNullSafe(F.col("o")) & F.col("create_time").eqNullSafe(F.col("c")))
     gap_s = F.when(F.col("gap_ms").isNotNull(), F.floor(F.col("gap_ms") / F.lit(1000)))
     return out.select("payment_id", "order_id", "create_time", gap_s.cast("bigint").alias("gap_s"))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import LAST_MS
 from shopstream.functions.text import scaled_hash, split_dropping_trailing, utf16_length
 from shopstream.operators.running import moving_window, running_aggregates
 
@@ -42,7 +43,7 @@ def sensor_parse(sensor_log: DataFrame) -> DataFrame:
     ok = f.where(F.coalesce(_valid(f), F.lit(False)))
     ts = F.col("_ts").cast("bigint")
     return ok.select("kafka_offset", F.col("_id").alias("id"), ts.alias("ts"),
-                     F.timestamp_seconds(ts).alias("event_time"),
+                     F.when(ts.between(0, LAST_MS // 1000), F.timestamp_seconds(ts)).alias("event_time"),
                      F.col("_temp").cast("double").alias("temperature"))
 
 

@@ -45,7 +45,7 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     batch; the `batch` column stays, `attempt` is dropped."""
     rows = spark.read.format(fmt).load(root)
     latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def as_csv_value(df: DataFrame, columns: list[str]) -> DataFrame:

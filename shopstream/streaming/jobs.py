@@ -182,7 +182,7 @@ def province_stats_stream(wide: DataFrame, out: str, checkpoint: str, delay: str
     stats = (lines.withWatermark("t", delay)
              .groupBy(F.window("t", window).alias("w"), "province_id", *orders.PROVINCE_COLUMNS)
              .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
-                  F.sum(F.round("split_total_amount", 0).cast("decimal(10,0)")).alias("order_amount")))
+                  F.sum(F.round("split_total_amount", 0)).cast("decimal(20,0)").alias("order_amount")))
     stats = stats.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "province_id",
                          *orders.PROVINCE_COLUMNS, "order_count", "order_amount",
                          local_date(F.col("w.start"), offset).alias("dt"))
@@ -205,7 +205,7 @@ def province_partials_stream(wide: DataFrame, out: str, checkpoint: str,
         w_ms = F.col("ms") - F.pmod(F.col("ms"), F.lit(window_ms))
         partial = rows.groupBy(w_ms.alias("w_ms"), "province_id", *orders.PROVINCE_COLUMNS).agg(
             F.collect_set("order_id").alias("order_ids"),
-            F.sum(F.round("split_total_amount", 0).cast("decimal(10,0)")).alias("order_amount"))
+            F.sum(F.round("split_total_amount", 0)).cast("decimal(20,0)").alias("order_amount"))
         partial = partial.withColumn("dt", local_date(F.timestamp_millis("w_ms"), offset))
         write_batch_parquet(partial, out, batch_id, ["dt"])
 

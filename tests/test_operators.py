@@ -80,3 +80,15 @@ def test_interval_join_bounds(spark):
     right = spark.createDataFrame([(1, t) for t in (99, 100, 1005, 1006)] + [(2, 500)], "k2 long, t2 long")
     got = sorted(r.t2 for r in interval_join(left, right, ("k", "k2"), "t", "t2", -900, 5).collect())
     assert got == [100, 1005]
+
+
+def test_times_out_of_range_are_null(spark):
+    from shopstream.functions.text import integer_or_null
+    from shopstream.functions.time import instant
+    from shopstream.plans.sensors import sensor_parse
+
+    rows = spark.createDataFrame([(99999999999999999, "12\n"), (1000, "12")], "ms long, t string")
+    got = rows.select(instant("ms").isNull().alias("a"), integer_or_null("t").alias("b")).collect()
+    assert [tuple(r) for r in got] == [(True, None), (False, 12)]
+    lines = spark.createDataFrame([(1, "sensor_1,1547718199000000000,35.8")], "kafka_offset long, line string")
+    assert [r.event_time for r in sensor_parse(lines).collect()] == [None]
