@@ -83,18 +83,3 @@ class Tables:
 
     def schema(self, name: str):
         return self.get(name).schema
-
-
-def spread_if_narrow(df: DataFrame, max_splits: int = 4) -> DataFrame:
-    """Round-robin `df` over the default parallelism when it arrives in a
-    handful of unsplittable pieces (at most `max_splits`, fewer than the
-    cores), so heavy per-row work after it runs on every core. Inputs in
-    many splits, as any large input on a cluster, pass through without a
-    shuffle."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (remote clients) keep the input as is.
-        return df
-    return df.repartition(target) if splits < min(target, max_splits + 1) else df

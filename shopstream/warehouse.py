@@ -17,7 +17,7 @@ from shopstream.functions.time import LOCAL_OFFSET
 from shopstream.plans import dimensions, logs, orders, products, sensors, traffic
 from shopstream.plans.keywords import product_keyword_stats, search_keyword_stats
 from shopstream.session import ensure_checkpoint_dir
-from shopstream.sources.tables import Tables, spread_if_narrow
+from shopstream.sources.tables import Tables
 
 
 class Warehouse:
@@ -31,9 +31,8 @@ class Warehouse:
 
     @cached_property
     def app_log(self) -> DataFrame:
-        """The raw log table, spread over the cluster when it arrives in too
-        few splits for the JSON parse to run in parallel."""
-        return spread_if_narrow(self.t.app_log)
+        """The raw log table."""
+        return self.t.app_log
 
     @cached_property
     def page_rows(self) -> DataFrame:
