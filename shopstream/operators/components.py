@@ -4,7 +4,8 @@ Alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014): each round is a few joins and
 aggregations over the edge list, every node ends up pointing at the smallest
 node of its component, and the number of rounds grows with the logarithm
-of the component size. Lineage is cut every round with `checkpoint()`.
+of the component size. Every round's edges are written to the shared work folder
+and read back, which computes them once and cuts their lineage.
 """
 
 from __future__ import annotations
@@ -12,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.session import ensure_checkpoint_dir
+from shopstream.session import work_dir
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    path = work_dir(edges.sparkSession, "edges")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -37,16 +44,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges(u, v)`; the component is
     the smallest node in it. Nodes must be of an orderable type."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("u").alias("node")).unionByName(
         edges.select(F.col("v").alias("node"))).distinct()
     e = edges.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = e.checkpoint()
+    e = _written(e)
     signature = None
     while True:
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _written(_small_star(_large_star(e)))
         # Converged when the edge set stops changing.
         sig = e.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("h")).first()
