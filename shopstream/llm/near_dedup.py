@@ -13,11 +13,11 @@ Bands of the signature propose links, and the bags themselves confirm them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.store import stored
@@ -28,6 +28,8 @@ BANDS, ROWS = 32, 4
 SIMILARITY = 0.8
 #: Share of equal signature components below which a pair's bags are not compared: four deviations under SIMILARITY.
 ESTIMATE = 0.65
+#: Classes picked at random in each band and round, one text of each being compared with the band's others.
+HUBS = 6
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -133,11 +135,31 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
     """(u, v, column, other): the pairs with a column of both their texts."""
+    hubs = payload.join(pairs.select(F.col("v").alias("node")), "node", "left_semi")
     return (pairs.join(payload.select(F.col("node").alias("u"), column), "u")
-            .join(payload.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
+            .join(hubs.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
             .select("u", "v", column, "other"))
 
 
+def _hubs(placed: DataFrame, turn: int) -> DataFrame:
+    """(key, v, to): texts of the bands with several classes, against which the band's others are compared.
+
+    The first turn has one hub per band, since most copies match it. Later turns have one of the lowest and one of
+    the highest class, and HUBS of classes picked at random anew in each turn.
+    """
+    def pick(order: Column, best: Callable[[Column], Column] = F.min) -> Column:
+        return best(F.struct(order.alias("order"), F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "label"))
+
+    picks = [pick(F.xxhash64("label", F.lit(turn * HUBS + k))) for k in range(HUBS if turn else 1)]
+    ends = [pick(F.col("label")), pick(F.col("label"), F.max)]
+    found = placed.groupBy("key").agg(F.array(*picks).alias("picks"), F.array(*ends).alias("ends"))
+    chosen = F.concat("picks", "ends") if turn else F.col("picks")
+    return (found.where(F.col("ends")[0]["label"] < F.col("ends")[1]["label"])
+            .select("key", F.explode(F.array_distinct(F.transform(
+                chosen, lambda x: F.struct(x["node"].alias("v"), x["label"].alias("to"))))).alias("hub"))
+            .select("key", "hub.v", "hub.to"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs(doc_id, text)`: doc_id, class_id, class_size, kept.
 
@@ -149,8 +171,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     further texts, one of which is kept; a null doc_id comes after all others.
 
     Texts with equal bags are handled as one. In each band, texts are compared with
-    one hub, never all with all. Rounds with other hubs follow, over the bands that
-    still hold several classes, until a round links nothing new.
+    a few hubs of other classes, never all with all. Rounds with other hubs follow,
+    over the bands that still hold several classes, until a round links nothing new.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
     sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
@@ -161,19 +183,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = singles.select(F.col("row").alias("node"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(keys.join(shared, "key"), "band-members")
-    payload = stored(singles.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
-                     .select(F.col("row").alias("node"), "signature", "bag"), "candidate-bags")
-    links, labels, turn = None, members.select("node", F.col("node").alias("label")).distinct(), 0
+    nodes = stored(members.select("node").distinct(), "candidates")
+    payload = stored(singles.select(F.col("row").alias("node"), "signature", "bag").join(nodes, "node", "left_semi"),
+                     "candidate-bags")
+    links, labels, turn = None, nodes.withColumn("label", F.col("node")), 0
     while True:
         placed = members.join(labels, "node")
-        hubs = (placed.groupBy("key")
-                .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")).alias("hub"),
-                     F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-                .select("key", F.col("hub.node").alias("v"), F.col("hub.label").alias("to")))
-        pairs = placed.join(stored(hubs, "hubs"), "key").where("label != to").select(F.col("node").alias("u"), "v")
-        if turn == 0:  # most copies already match one hub
+        pairs = (placed.join(stored(_hubs(placed, turn), "hubs"), "key").where("label != to")
+                 .select(F.col("node").alias("u"), "v"))
+        if turn == 0:
             pairs = pairs.groupBy("u").agg(F.min(F.struct(F.xxhash64("v"), "v"))["v"].alias("v"))
-        likely = stored(_beside(pairs.distinct(), payload, "signature").mapInArrow(_likely, "u long, v long"), "pairs")
+        else:
+            pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        likely = stored(_beside(stored(pairs, "pairs"), payload, "signature").mapInArrow(_likely, "u long, v long"),
+                        "likely-pairs")
         found = stored(_beside(likely, payload, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
         if found.isEmpty():
             if turn:
@@ -182,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             continue
         links = found if links is None else links.unionByName(found)
         grouped = connected_components(links).select("node", F.col("component").alias("label"))
-        labels = stored(members.select("node").distinct().join(grouped, "node", "left")
+        labels = stored(nodes.join(grouped, "node", "left")
                         .select("node", F.coalesce("label", "node").alias("label")), "labels")
         turn += 1
     placed = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
