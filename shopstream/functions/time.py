@@ -68,8 +68,16 @@ def local_hour_start(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     return F.timestamp_seconds(F.floor(secs / F.lit(3600)) * F.lit(3600) - F.lit(off))
 
 
-def day_number(day: str) -> Column:
-    """A `yyyyMMdd` day parameter as a date literal."""
+def local_time_text(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+    """An instant as local `yyyy-MM-dd HH:mm:ss` text."""
+    secs = F.unix_seconds(_col(ts)) + F.lit(offset_seconds(offset))
+    return (F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=secs)).cast("string")
+
+
+def day_number(day: str | int, offset: str = LOCAL_OFFSET) -> Column:
+    """A `yyyyMMdd` day parameter as a date; 0 is the current local day."""
+    if str(day) == "0":
+        return local_date(F.current_timestamp(), offset)
     return F.to_date(F.lit(str(day)), "yyyyMMdd")
 
 

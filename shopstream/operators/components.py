@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.session import work_dir
-
-
-def _written(edges: DataFrame) -> DataFrame:
-    path = work_dir(edges.sparkSession, "edges")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from shopstream.session import written
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -41,26 +35,24 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _settled(e: DataFrame) -> bool:
+    # Every edge leads from a node to its root: one edge per node, and none that leaves a root.
+    ends = e.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("root")).unionByName(
+        e.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("root")))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("root").alias("root")).where(
+        F.col("out") + F.col("root") > 1).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges(u, v)`; the component is
     the smallest node in it. Nodes must be of an orderable type."""
     nodes = edges.select(F.col("u").alias("node")).unionByName(
         edges.select(F.col("v").alias("node"))).distinct()
     e = edges.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = _written(e)
-    signature = None
-    while True:
-        e = _written(_small_star(_large_star(e)))
-        # Converged when the edge set stops changing.
-        sig = e.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("h")).first()
-        current = (sig["n"], sig["h"])
-        if current == signature:
-            break
-        signature = current
-    # After convergence every edge is (node, root) with root the minimum.
-    roots = e.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
-    roots = roots.groupBy("node").agg(F.min("component").alias("component"))
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    e = written(e, "edges")
+    while not _settled(e):
+        e = written(_small_star(_large_star(e)), "edges")
+    roots = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(roots, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))

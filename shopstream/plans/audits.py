@@ -39,10 +39,13 @@ def late_row_report(inputs: dict[str, DataFrame], allowed_ms: int = 2000,
         for name, df in inputs.items()])
     flagged = late_flags(tagged.where(F.col("time_ms").isNotNull()), "time_ms", "recv_time",
                          allowed_ms, keys=["input_name"], bucket_ms=bucket_ms)
-    return flagged.groupBy("input_name").agg(
+    counts = flagged.groupBy("input_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("is_late"), F.lit(1))).alias("late_rows"),
         F.max("lateness_ms").cast("bigint").alias("max_lateness_ms"))
+    # An input without usable rows still has its line in the report.
+    names = tagged.sparkSession.createDataFrame([(n,) for n in inputs], "input_name string")
+    return names.join(counts, "input_name", "left").fillna(0, ["rows", "late_rows"])
 
 
 def fact_times(df: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.components import connected_components
+from shopstream.session import written
 
 
 def device_user_links(pages: DataFrame) -> DataFrame:
     """Each device's group: devices and users connected through page logs
     that carry both. group_id is the smallest device id of the group."""
-    links = pages.where(F.col("mid").isNotNull()).select(
-        "mid", F.when(F.length("uid") > 0, F.col("uid")).alias("uid"))
-    pairs = links.where(F.col("uid").isNotNull()).distinct()
+    # Written once, since edges and single devices both come from these pairs.
+    links = written(pages.where(F.col("mid").isNotNull()).select(
+        "mid", F.when(F.length("uid") > 0, F.col("uid")).alias("uid")).distinct(), "device-users")
+    pairs = links.where(F.col("uid").isNotNull())
     # Node ids carry their kind so device and user ids never collide.
     edges = pairs.select(F.concat(F.lit("d:"), "mid").alias("u"),
                          F.concat(F.lit("u:"), "uid").alias("v"))

@@ -16,6 +16,7 @@ GOOD_APPRAISE = "1201"
 
 MONEY = ("order_amount", "payment_amount", "refund_amount")
 ORDER_IDS = ("order_id", "paid_order_id", "refund_order_id")
+ORDER_COUNTS = ("order_ct", "paid_order_ct", "refund_order_ct")
 EVENT_COLUMNS = ("source", "sku_id", "event_ms", "display_ct", "click_ct", "favor_ct", "cart_ct",
                  "order_sku_num", "order_amount", "payment_amount", "refund_amount",
                  "comment_ct", "good_comment_ct", "order_id", "paid_order_id", "refund_order_id")
@@ -133,9 +134,23 @@ def _fix_money(df: DataFrame) -> DataFrame:
 def product_stats(events: DataFrame, sku_info: DataFrame, current_dims: DataFrame,
                   window_ms: int = 10_000, offset: str = LOCAL_OFFSET) -> DataFrame:
     """The product stats table: window totals enriched after aggregation, so
-    the lookups touch one row per SKU and window rather than per event."""
-    return product_stats_from_totals(window_totals(events, window_ms, offset), sku_info,
-                                     current_dims)
+    the lookups touch one row per SKU and window rather than per event.
+
+    Clicks and displays, most of the events, only pass a hash aggregate; the sets
+    of order ids are built from the order, payment and refund events alone.
+    """
+    w_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(window_ms))
+    sums = events.groupBy(w_start.alias("w_ms"), "sku_id").agg(
+        *[F.sum(c).alias(c) for c in STAT_SUMS], F.min("event_ms").alias("ts"))
+    with_order = events.where(F.coalesce(*ORDER_IDS).isNotNull())
+    counts = with_order.groupBy(w_start.alias("w_ms"), "sku_id").agg(*[
+        F.size(F.collect_set(c)).cast("bigint").alias(n)
+        for c, n in zip(ORDER_IDS, ORDER_COUNTS, strict=True)])
+    totals = sums.join(counts, ["w_ms", "sku_id"], "left").fillna(0, list(ORDER_COUNTS))
+    totals = totals.withColumns({
+        "stt": F.timestamp_millis("w_ms"), "edt": F.timestamp_millis(F.col("w_ms") + F.lit(window_ms)),
+        "dt": local_date(F.timestamp_millis("w_ms"), offset)}).drop("w_ms")
+    return product_stats_from_totals(totals, sku_info, current_dims)
 
 
 def product_stats_from_totals(totals: DataFrame, sku_info: DataFrame,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopstream.functions.time import (
-    LOCAL_OFFSET, epoch_ms, local_date, local_hour_start, parse_local_time, tumble_end,
-    tumble_start,
+    LOCAL_OFFSET, day_number, epoch_ms, local_date, local_hour_start, local_time_text,
+    parse_local_time, tumble_end, tumble_start,
 )
 from shopstream.operators.running import moving_window, running_aggregates
 from shopstream.plans.dimensions import current_names
@@ -275,3 +275,29 @@ def payment_delay_quantiles(payment_info: DataFrame, orders: DataFrame,
     return q.select("payment_type", "n", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"),
                     F.col("q")[2].cast("bigint").alias("p99"))
+
+
+def daily_business_report(product_stats: DataFrame, visitor_stats: DataFrame, wide: DataFrame,
+                          last_day: str | int = "20240310", offset: str = LOCAL_OFFSET) -> DataFrame:
+    """One row per day up to `last_day` (0: today) with its sales, payments, refunds and traffic.
+
+    An order counts once a day, however many windows and SKUs it has. Ratios
+    without a divisor are null.
+    """
+    money = {"gmv": "order_amount", "paid": "payment_amount", "refunded": "refund_amount"}
+    traffic = {"visitors": "uv_ct", "page_views": "pv_ct", "visits": "sv_ct", "bounces": "uj_ct"}
+    sales = product_stats.groupBy(F.col("dt").alias("day")).agg(*[F.sum(c).alias(n) for n, c in money.items()])
+    visits = visitor_stats.groupBy(F.col("dt").alias("day")).agg(*[F.sum(c).alias(n) for n, c in traffic.items()])
+    orders = wide.select(local_date(parse_local_time("create_time", offset), offset).alias("day"), "order_id").groupBy(
+        "day").agg(F.count_distinct("order_id").alias("orders"))
+    days = sales.join(visits, "day", "full").join(orders, "day", "left").where(
+        F.col("day") <= day_number(last_day, offset)).select(
+        "day", *[F.coalesce(n, F.lit(0)).cast("decimal(36,2)").alias(n) for n in money],
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("orders", *traffic)])
+    # One row per day, so a single task orders them.
+    before = F.sum(F.col("gmv").cast("double")).over(Window.orderBy(F.unix_date("day")).rangeBetween(-1, -1))
+    return days.select(
+        "day", "gmv", "orders", "paid", "refunded", *traffic,
+        (F.col("orders") / F.nullif("visitors", F.lit(0))).alias("orders_per_visitor"),
+        (F.col("gmv").cast("double") / F.nullif(before, F.lit(0.0)) - 1).alias("gmv_change"),
+        local_time_text(F.current_timestamp(), offset).alias("emitted_at"))

@@ -17,8 +17,8 @@ _WS = " \t\r\n\f\u000b"
 # Offsets per block when running aggregates are split: a sensor's readings
 # are cut into ranges of this many log offsets.
 OFFSET_BLOCK = 1 << 20
-# Event-time block for moving windows (one hour).
-TIME_BLOCK_SECONDS = 3600
+# Event-time block for moving windows (one minute).
+TIME_BLOCK_SECONDS = 60
 
 
 def _fields(sensor_log: DataFrame) -> DataFrame:

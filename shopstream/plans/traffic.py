@@ -17,8 +17,8 @@ ATTRS = ("vc", "ch", "ar", "is_new")
 
 def unique_visits(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """First page log of each device per local day (ties: smallest offset).
-    A hash aggregate with map-side combine, so a hot device is reduced in
-    every task before the shuffle."""
+    Each task keeps one row per device and day before the shuffle, so a hot
+    device stays small."""
     rows = pages.where(F.col("event_time").isNotNull()).withColumn(
         "day", local_date("event_time", offset))
     first = rows.groupBy("mid", "day").agg(F.min_by(
@@ -49,10 +49,12 @@ def bounce_rows(pages: DataFrame, timeout_ms: int = 10_000) -> DataFrame:
         "mid", "_us", F.lit(False).alias("_entry"),
         F.explode(F.array(F.col("_bkt"), F.col("_bkt") - 1)).alias("_bkt"))
     both = entries.unionByName(follow, allowMissingColumns=True)
-    ahead = Window.partitionBy("mid", "_bkt").orderBy("_us").rangeBetween(1, us)
-    flagged = both.withColumn(
-        "_next", F.count(F.when(~F.col("_entry"), F.lit(1))).over(ahead))
-    return flagged.where(F.col("_entry") & (F.col("_next") == 0)).select(
+    # Latest first, the frame of all later rows only ever grows, so one pass finds each next follow-on.
+    later = Window.partitionBy("mid", "_bkt").orderBy(F.col("_us").desc()).rangeBetween(
+        Window.unboundedPreceding, -1)
+    flagged = both.withColumn("_next", F.min(F.when(~F.col("_entry"), F.col("_us"))).over(later))
+    ends = F.col("_next").isNull() | (F.col("_next") > F.col("_us") + us)
+    return flagged.where(F.col("_entry") & ends).select(
         "kafka_offset", "mid", "event_time", *ATTRS)
 
 
@@ -90,7 +92,7 @@ def visitor_stats(pages: DataFrame, window_ms: int = 10_000, timeout_ms: int = 1
     return stats.withColumn("dt", local_date("stt", offset))
 
 
-def visitor_sessions(pages: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+def visitor_sessions(pages: DataFrame, block_ms: int = 60_000) -> DataFrame:
     """One row per visit: an entry page log and the device's following page
     logs up to its next entry. Visits are numbered by a running count of
     entries per device, computed block by block so a busy device does not
@@ -135,6 +137,25 @@ def page_dwell_stats(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     )
 
 
+def visitor_retention(pages: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Devices that come back, per day of their first visit, channel and new-visitor flag.
+
+    A device belongs to the day, channel and flag of its first visit; `day_no`
+    counts the days since then. Only days with a returning device have a row.
+    """
+    cohort = ("cohort_day", "ch", "is_new")
+    devices = unique_visits(pages, offset).groupBy("mid").agg(
+        F.min(F.struct(F.col("day").alias("cohort_day"), "ch", "is_new")).alias("first"),
+        F.collect_list("day").alias("days"))
+    seen = devices.select("first.*", F.explode("days").alias("day"))
+    active = seen.groupBy(*cohort, F.date_diff("day", "cohort_day").alias("day_no")).agg(
+        F.count(F.lit(1)).alias("active"))
+    # All devices of a cohort are active on its first day.
+    total = F.max("active").over(Window.partitionBy(*cohort))
+    return active.select(*cohort, "day_no", total.alias("devices"), "active",
+                         (F.col("active") / total).alias("retention"))
+
+
 def error_log_summary(errors: DataFrame) -> DataFrame:
     """Errors and affected devices per day, error code and app version."""
     return errors.groupBy("day", "error_code", "vc").agg(

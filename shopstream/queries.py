@@ -14,7 +14,7 @@ from shopstream.functions.time import epoch_ms
 from shopstream.operators.frequent import frequent_items
 from shopstream.operators.lateness import late_flags
 from shopstream.plans import (
-    audits, dashboard, logs, models, orders, products, reports, sensors, traffic, words,
+    audits, dashboard, logs, models, orders, products, reports, routing, sensors, traffic, words,
 )
 from shopstream.plans.identity import device_user_links as _device_user_links
 from shopstream.plans.keywords import (
@@ -51,6 +51,18 @@ def error_log_summary(spark: SparkSession, root: str) -> DataFrame:
     return traffic.error_log_summary(logs.error_logs(Warehouse(spark, root).app_log))
 
 
+def change_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Every captured change with the topic or dimension table that its rule names."""
+    t = Warehouse(spark, root).t
+    return routing.route_changes(t.dim_changes, {n: t.get(n) for n in routing.FACTS}, routing.default_rules(spark))
+
+
+def daily_business_report(spark: SparkSession, root: str, last_day: str | int = "20240310") -> DataFrame:
+    """One row per day of sales, payments, refunds and traffic, with the change against the day before."""
+    w = Warehouse(spark, root, reuse_pages=True)
+    return reports.daily_business_report(w.product_stats, w.visitor_stats, w.order_wide, last_day, w.offset)
+
+
 # Orders and payments ----------------------------------------------------------
 
 def event_time_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -259,6 +271,11 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return traffic.visitor_sessions(Warehouse(spark, root).pages)
 
 
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the devices first seen on a day that come back on later days."""
+    return traffic.visitor_retention(Warehouse(spark, root).pages)
+
+
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Page-to-page moves per day, with the devices making them."""
     return traffic.page_transition_counts(Warehouse(spark, root).pages)

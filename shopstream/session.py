@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (all local-time logic is
 # explicit), adaptive execution for runtime re-planning and skew splitting,
@@ -72,6 +72,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to the shared work folder and return it read back.
+
+    It is computed once, and a lost executor repeats none of the steps before it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` usable, reading the folder from the session."""
     if spark.sparkContext.getCheckpointDir() is None:
