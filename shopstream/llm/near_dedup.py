@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(members.select("node").distinct(), "candidates")
     payload = stored(singles.select(F.col("row").alias("node"), "signature", "bag").join(nodes, "node", "left_semi"),
                      "candidate-bags")
-    links, labels, turn = None, nodes.withColumn("label", F.col("node")), 0
+    links, compared, labels, turn = None, None, nodes.withColumn("label", F.col("node")), 0
     while True:
         placed = members.join(labels, "node")
         pairs = (placed.join(stored(_hubs(placed, turn), "hubs"), "key").where("label != to")
@@ -197,6 +197,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
         likely = stored(_beside(stored(pairs, "pairs"), payload, "signature").mapInArrow(_likely, "u long, v long"),
                         "likely-pairs")
+        if compared is not None:  # pairs that an earlier turn refused
+            likely = stored(likely.join(compared, ["u", "v"], "left_anti"), "new-pairs")
+        if turn:
+            compared = likely if compared is None else compared.unionByName(likely)
         found = stored(_beside(likely, payload, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
         if found.isEmpty():
             if turn:
