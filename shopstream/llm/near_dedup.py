@@ -13,11 +13,11 @@ Bands of the signature propose links, and the bags themselves confirm them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.store import stored
@@ -28,8 +28,10 @@ BANDS, ROWS = 32, 4
 SIMILARITY = 0.8
 #: Share of equal signature components below which a pair's bags are not compared: four deviations under SIMILARITY.
 ESTIMATE = 0.65
-#: Classes picked at random in each band and round, one text of each being compared with the band's others.
-HUBS = 6
+#: Different texts in a band up to which all its pairs are compared.
+WHOLE = 32
+#: Texts picked at random in each larger band that its others are compared with, besides the most central one.
+RANDOM_HUBS = 1
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,7 +106,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [np.sort(x).tobytes() for x in np.split(members, ends[:-1])]
             full = np.split(hashes[element], ends[:-1])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "row": batch["row"],
+                "doc_id": batch["doc_id"], "row": batch["row"], "size": pa.array(np.diff(ends, prepend=0), pa.int64()),
                 "digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in full], pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel())),
                 "signature": pa.array([x.tobytes() for x in short], pa.binary()),
@@ -135,29 +137,36 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
     """(u, v, column, other): the pairs with a column of both their texts."""
-    hubs = payload.join(pairs.select(F.col("v").alias("node")), "node", "left_semi")
     return (pairs.join(payload.select(F.col("node").alias("u"), column), "u")
-            .join(hubs.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
+            .join(payload.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
             .select("u", "v", column, "other"))
 
 
-def _hubs(placed: DataFrame, turn: int) -> DataFrame:
-    """(key, v, to): texts of the bands with several classes, against which the band's others are compared.
+def _band_members(keys: DataFrame) -> DataFrame:
+    """(text, met, key, n): the bands that a text of `keys(text, key)` shares, their sizes n, and the sum of these."""
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (keys.join(shared, "key").groupBy("text")
+            .agg(F.sum("n").alias("met"), F.collect_list(F.struct("key", "n")).alias("bands"))
+            .select("text", "met", F.inline("bands")))
 
-    The first turn has one hub per band, since most copies match it. Later turns have one of the lowest and one of
-    the highest class, and HUBS of classes picked at random anew in each turn.
-    """
-    def pick(order: Column, best: Callable[[Column], Column] = F.min) -> Column:
-        return best(F.struct(order.alias("order"), F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "label"))
 
-    picks = [pick(F.xxhash64("label", F.lit(turn * HUBS + k))) for k in range(HUBS if turn else 1)]
-    ends = [pick(F.col("label")), pick(F.col("label"), F.max)]
-    found = placed.groupBy("key").agg(F.array(*picks).alias("picks"), F.array(*ends).alias("ends"))
-    chosen = F.concat("picks", "ends") if turn else F.col("picks")
-    return (found.where(F.col("ends")[0]["label"] < F.col("ends")[1]["label"])
-            .select("key", F.explode(F.array_distinct(F.transform(
-                chosen, lambda x: F.struct(x["node"].alias("v"), x["label"].alias("to"))))).alias("hub"))
-            .select("key", "hub.v", "hub.to"))
+def _candidates(members: DataFrame) -> DataFrame:
+    """(u, v), u < v: the pairs of texts to compare, without those whose sizes rule out a link.
+
+    In a band of up to WHOLE texts these are all its pairs. In a larger one, each text meets a few hubs: the text
+    that meets most others over all bands, which is the likely origin of a group of copies, and some picked at random.
+    """
+    small = (members.where(F.col("n") <= WHOLE).groupBy("key").agg(F.array_sort(F.collect_list("text")).alias("texts"))
+             .select("texts", F.posexplode("texts").alias("at", "a"))
+             .select("a", F.explode(F.expr("slice(texts, at + 2, size(texts))")).alias("b")))
+    large = members.where(F.col("n") > WHOLE)
+    picks = [F.min(F.struct(F.xxhash64("text", "key", F.lit(k)), "text"))["text"] for k in range(RANDOM_HUBS)]
+    central = F.max(F.struct("met", F.xxhash64("text"), "text"))["text"]
+    hubs = large.groupBy("key").agg(F.array_distinct(F.array(central, *picks)).alias("hubs"))
+    met = large.join(hubs, "key").select(F.col("text").alias("a"), F.explode("hubs").alias("b")).where("a != b")
+    return (small.unionByName(met)
+            .where(F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size"))
+            .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -170,48 +179,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words, null included, are one class. Rows that repeat a doc_id count as
     further texts, one of which is kept; a null doc_id comes after all others.
 
-    Texts with equal bags are handled as one. In each band, texts are compared with
-    a few hubs of other classes, never all with all. Rounds with other hubs follow,
-    over the bands that still hold several classes, until a round links nothing new.
+    Texts with equal bags are handled as one. Bands of up to WHOLE different texts
+    are compared in full. In larger bands every text is compared with hubs, so the
+    work stays in proportion to the texts; a text whose only links lead to texts that
+    are a hub in none of their many common bands stays apart.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
-    sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
+    sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, size long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
     texts = stored(sketches.groupBy("digest").agg(first.alias("f"), F.count(F.lit(1)).alias("n"))
                    .select("digest", F.col("f.row").alias("node"), F.col("f.doc_id").alias("doc_id"), "n"), "texts")
-    singles = sketches.join(texts.select(F.col("node").alias("row")), "row", "left_semi").where(F.length("bag") > 0)
-    keys = singles.select(F.col("row").alias("node"), F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = stored(keys.join(shared, "key"), "band-members")
-    nodes = stored(members.select("node").distinct(), "candidates")
-    payload = stored(singles.select(F.col("row").alias("node"), "signature", "bag").join(nodes, "node", "left_semi"),
-                     "candidate-bags")
-    links, compared, labels, turn = None, None, nodes.withColumn("label", F.col("node")), 0
-    while True:
-        placed = members.join(labels, "node")
-        pairs = (placed.join(stored(_hubs(placed, turn), "hubs"), "key").where("label != to")
-                 .select(F.col("node").alias("u"), "v"))
-        if turn == 0:
-            pairs = pairs.groupBy("u").agg(F.min(F.struct(F.xxhash64("v"), "v"))["v"].alias("v"))
-        else:
-            pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        likely = stored(_beside(stored(pairs, "pairs"), payload, "signature").mapInArrow(_likely, "u long, v long"),
-                        "likely-pairs")
-        if compared is not None:  # pairs that an earlier turn refused
-            likely = stored(likely.join(compared, ["u", "v"], "left_anti"), "new-pairs")
-        if turn:
-            compared = likely if compared is None else compared.unionByName(likely)
-        found = stored(_beside(likely, payload, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
-        if found.isEmpty():
-            if turn:
-                break
-            turn += 1
-            continue
-        links = found if links is None else links.unionByName(found)
-        grouped = connected_components(links).select("node", F.col("component").alias("label"))
-        labels = stored(nodes.join(grouped, "node", "left")
-                        .select("node", F.coalesce("label", "node").alias("label")), "labels")
-        turn += 1
+    nodes = sketches.where("size > 0").withColumnRenamed("row", "node")
+    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
+            .select(F.struct("node", "size").alias("text"), F.explode("keys").alias("key")))
+    pairs = stored(_candidates(stored(_band_members(keys), "band-members")), "pairs")
+    likely = stored(_beside(pairs, nodes, "signature").mapInArrow(_likely, "u long, v long"), "likely-pairs")
+    paired = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    compared = stored(nodes.select("node", "bag").join(paired, "node", "left_semi"), "compared-bags")
+    links = stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
+    labels = connected_components(links).select("node", F.col("component").alias("label"))
     placed = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = stored(placed.groupBy("label").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node")).alias("f"), F.sum("n").alias("class_size"))

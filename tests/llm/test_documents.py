@@ -129,3 +129,19 @@ def test_license_notices(spark):
             (5, "LICENSED UNDER THE APACHE LICENSE\n version 2.0")]
     got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (5, "Apache-2.0")}
+
+
+def test_large_group_of_near_copies_is_one_class(spark):
+    # Each copy changes other words of one original, so that copies resemble the original more than each other.
+    words = [f"w{k}" for k in range(400)]
+    copies = []
+    for n in range(120):
+        changed = list(words)
+        for k in range(8):
+            changed[(n * 37 + k * 53) % 400] = f"x{n}-{k}"
+        copies.append((n + 1, " ".join(changed)))
+    others = [(1000 + n, " ".join(f"o{n}-{k}" for k in range(60))) for n in range(5)]
+    docs = spark.createDataFrame([(0, " ".join(words)), *copies, *others], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()}
+    assert {got[n] for n in range(121)} == {(0, 121)}
+    assert all(got[n] == (n, 1) for n, _ in others)
