@@ -2,19 +2,19 @@
 
 Each job reads unbounded inputs, keeps its progress in a checkpoint folder
 and writes through sinks that tolerate replays: Spark's file sink commits
-each micro-batch exactly once, and `foreachBatch` writers overwrite a
-folder named after the batch id, so a batch replayed after a failure
-replaces its own output instead of adding to it. Restarting a job with
+each micro-batch exactly once, and `foreachBatch` writers use a new folder
+for each attempt of a batch, of which readers take the latest. Restarting a job with
 the same checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from shopstream.functions.time import LOCAL_OFFSET, local_date
 from shopstream.plans import dimensions, logs, orders, products, sensors, words
@@ -82,7 +82,7 @@ def product_stats_stream(spark: SparkSession, app_log: DataFrame, favor_info: Da
     current at that batch and written partitioned by dt.
 
     Rows arriving behind the watermark are dropped by Spark and counted in
-    the query progress (`numRowsDroppedByWatermark`); `late_rows` reads it.
+    the query progress (`numRowsDroppedByWatermark`); `LateRowCounter` adds it up.
     """
     events = _stream_events(logs.page_rows(app_log), favor_info, cart_info, wide, pay_wide,
                             refund_info, comment_info, offset)
@@ -162,13 +162,33 @@ def merged_product_stats(spark: SparkSession, partials: str, sku_info: DataFrame
 
 
 def late_rows(query: StreamingQuery) -> int:
-    """Rows dropped behind the watermark over the query's recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
+    """Rows dropped behind the watermark over the query's recent progress,
+    of which Spark keeps the last reports only; see `LateRowCounter`."""
+    return sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+
+
+class LateRowCounter(StreamingQueryListener):
+    """Adds up the rows that queries drop behind their watermarks, from every
+    progress report as it arrives. Register it with `spark.streams.addListener`
+    before the query starts; `dropped` has the totals by query id, and
+    `ended` the ids of the runs whose reports are all counted."""
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(
+            op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
 
 
 def province_stats_stream(wide: DataFrame, out: str, checkpoint: str, delay: str = "1 second",

@@ -2,6 +2,7 @@
 repeat rows."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -264,3 +265,27 @@ def test_province_partials_count_late_lines(spark, scratch):
         run(jobs.province_partials_stream(file_stream(spark, src, wide.schema, 1), out, ckpt))
     merged = jobs.merged_province_stats(spark, out)
     assert spark_rows(merged) == spark_rows(w.province_stats)
+
+
+def test_late_rows_are_counted_beyond_recent_progress(spark, scratch):
+    # Each file after the first repeats an hour-old row, in more files than progress reports are kept.
+    src = os.path.join(scratch, "src")
+    rows = [(k, f"2024-03-08 {hour}:00:{k:02d}") for k in range(8) for hour in ((12,) if k == 0 else (11, 12))]
+    df = spark.createDataFrame(rows, "k int, at string").select("k", F.to_timestamp("at").alias("t"))
+    stage(df, src, chunks=8, order="k")
+    counter, key = jobs.LateRowCounter(), "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(key, 2)
+    spark.streams.addListener(counter)
+    try:
+        counts = (file_stream(spark, src, df.schema, 1).withWatermark("t", "1 second")
+                  .groupBy(F.window("t", "1 second")).count())
+        q = run(counts.writeStream.outputMode("append").format("noop").trigger(availableNow=True)
+                .option("checkpointLocation", os.path.join(scratch, "ckpt")).start())
+        end = time.time() + 30
+        while str(q.runId) not in counter.ended and time.time() < end:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(counter)
+        spark.conf.unset(key)
+    assert counter.dropped[str(q.id)] > jobs.late_rows(q)
+    assert counter.dropped[str(q.id)] >= 5
