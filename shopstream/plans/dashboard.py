@@ -141,7 +141,7 @@ def _round_ratio(num: Column, den: Column, places: int) -> Column:
     """num / den rounded half up to `places`, as scaled integer arithmetic so
     no intermediate rounding happens (both are non-negative counts)."""
     scale = 10 ** places
-    return F.floor((num * F.lit(2 * scale) + den) / (den * F.lit(2)))
+    return F.call_function("div", num * F.lit(2 * scale) + den, den * F.lit(2))
 
 
 def _decimal(scaled: Column, places: int) -> Column:
