@@ -28,9 +28,11 @@ BANDS, ROWS = 32, 4
 SIMILARITY = 0.8
 #: Share of equal signature components below which a pair's bags are not compared: four deviations under SIMILARITY.
 ESTIMATE = 0.65
-#: Different texts in a band up to which all its pairs are compared.
+#: Different texts in a group up to which all its pairs are compared.
 WHOLE = 32
-#: Texts picked at random in each larger band that its others are compared with, besides the most central one.
+#: Further bands by each of which a larger group is split.
+SPLITS = 8
+#: Texts picked at random in each larger group that its others are compared with, besides the most central one.
 RANDOM_HUBS = 1
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,33 +144,72 @@ def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
             .select("u", "v", column, "other"))
 
 
-def _band_members(keys: DataFrame) -> DataFrame:
-    """(text, met, key, n): the bands that a text of `keys(text, key)` shares, their sizes n, and the sum of these."""
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+def _group_members(keys: DataFrame) -> DataFrame:
+    """(text, met, key, band, n): the texts of `keys(text, key, band)` in groups with several labels.
+
+    n is the size of the group, and met the sum of these over a text's groups.
+    """
+    label = F.col("text.label")
+    shared = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
+              .where("low < high").select("key", "n"))
     return (keys.join(shared, "key").groupBy("text")
-            .agg(F.sum("n").alias("met"), F.collect_list(F.struct("key", "n")).alias("bands"))
-            .select("text", "met", F.inline("bands")))
+            .agg(F.sum("n").alias("met"), F.collect_list(F.struct("key", "band", "n")).alias("groups"))
+            .select("text", "met", F.inline("groups")))
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """(u, v), u < v: the pairs of texts to compare, without those whose sizes rule out a link.
+def _candidates(members: DataFrame, whole: int | None) -> DataFrame:
+    """(u, v), u < v: the pairs of texts to compare, without those whose labels or sizes make that needless.
 
-    In a band of up to WHOLE texts these are all its pairs. In a larger one, each text meets a few hubs: the text
-    that meets most others over all bands, which is the likely origin of a group of copies, and some picked at random.
+    In a group of up to `whole` texts (None: in any) these are all its pairs. In a larger one, each text meets a few hubs:
+    the text that meets most others over all groups, which is the likely origin of many copies, and some picked at random.
     """
-    small = (members.where(F.col("n") <= WHOLE).groupBy("key").agg(F.array_sort(F.collect_list("text")).alias("texts"))
+    fits = F.lit(True) if whole is None else F.col("n") <= whole
+    small = (members.where(fits).groupBy("key").agg(F.array_sort(F.collect_list("text")).alias("texts"))
              .select("texts", F.posexplode("texts").alias("at", "a"))
              .select("a", F.explode(F.expr("slice(texts, at + 2, size(texts))")).alias("b")))
-    large = members.where(F.col("n") > WHOLE)
+    large = members.where(~fits)
     picks = [F.min(F.struct(F.xxhash64("text", "key", F.lit(k)), "text"))["text"] for k in range(RANDOM_HUBS)]
     central = F.max(F.struct("met", F.xxhash64("text"), "text"))["text"]
     hubs = large.groupBy("key").agg(F.array_distinct(F.array(central, *picks)).alias("hubs"))
-    met = large.join(hubs, "key").select(F.col("text").alias("a"), F.explode("hubs").alias("b")).where("a != b")
-    return (small.unionByName(met)
+    met = large.join(hubs, "key").select(F.col("text").alias("a"), F.explode("hubs").alias("b"))
+    return (small.unionByName(met).where("a.label != b.label")
             .where(F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size"))
             .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct())
 
 
+def _split(large: DataFrame, labels: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
+    """(text, key, band): the groups that still have several labels, each split by its next SPLITS bands in turn."""
+    placed = (large.select("text.node", "text.size", "key", "band").join(labels, "node", "left")
+              .withColumn("label", F.coalesce("label", "node")))
+    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    ahead = F.array(*[(F.col("band") + depth * SPLITS + k + 1) % BANDS for k in range(SPLITS)])
+    return (placed.join(mixed.select("key"), "key", "left_semi").join(nodes.select("node", "keys"), "node")
+            .select(F.struct("node", "size", "label").alias("text"), "key", "band", "keys", F.explode(ahead).alias("next"))
+            .select("text", F.xxhash64("key", F.col("keys")[F.col("next")]).alias("key"), "band"))
+
+
+def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(u, v): links between the texts `texts(node)` that join all of each class, from their signatures and bags in `nodes`."""
+    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
+            .select(F.struct("node", "size", F.col("node").alias("label")).alias("text"), F.posexplode("keys").alias("band", "key")))
+    links, depth = None, 0
+    while True:
+        members = stored(_group_members(keys), "group-members")
+        # Groups that no band is left to split are compared in full, whatever their size.
+        last = (depth + 1) * SPLITS >= BANDS
+        pairs = stored(_candidates(members, None if last else WHOLE), "pairs")
+        likely = stored(_beside(pairs, nodes, "signature").mapInArrow(_likely, "u long, v long"), "likely-pairs")
+        paired = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        compared = stored(nodes.select("node", "bag").join(paired, "node", "left_semi"), "compared-bags")
+        found = stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
+        links = found if links is None else links.unionByName(found)
+        large = members.where(F.col("n") > WHOLE)
+        if last or large.isEmpty():
+            return links
+        labels = connected_components(links).select("node", F.col("component").alias("label"))
+        keys, depth = _split(large, labels, nodes, depth), depth + 1
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs(doc_id, text)`: doc_id, class_id, class_size, kept.
 
@@ -179,10 +220,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words, null included, are one class. Rows that repeat a doc_id count as
     further texts, one of which is kept; a null doc_id comes after all others.
 
-    Texts with equal bags are handled as one. Bands of up to WHOLE different texts
-    are compared in full. In larger bands every text is compared with hubs, so the
-    work stays in proportion to the texts; a text whose only links lead to texts that
-    are a hub in none of their many common bands stays apart.
+    Texts with equal bags are handled as one. Groups of up to WHOLE different texts
+    with a band in common are compared in full. In larger groups every text is first
+    compared with hubs, which joins most copies of one origin. Groups that still hold
+    several classes are then split by further bands, each in several ways, until they
+    are small enough to compare in full.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
     sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, size long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
@@ -190,14 +232,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(sketches.groupBy("digest").agg(first.alias("f"), F.count(F.lit(1)).alias("n"))
                    .select("digest", F.col("f.row").alias("node"), F.col("f.doc_id").alias("doc_id"), "n"), "texts")
     nodes = sketches.where("size > 0").withColumnRenamed("row", "node")
-    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
-            .select(F.struct("node", "size").alias("text"), F.explode("keys").alias("key")))
-    pairs = stored(_candidates(stored(_band_members(keys), "band-members")), "pairs")
-    likely = stored(_beside(pairs, nodes, "signature").mapInArrow(_likely, "u long, v long"), "likely-pairs")
-    paired = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    compared = stored(nodes.select("node", "bag").join(paired, "node", "left_semi"), "compared-bags")
-    links = stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
-    labels = connected_components(links).select("node", F.col("component").alias("label"))
+    labels = connected_components(_links(texts, nodes)).select("node", F.col("component").alias("label"))
     placed = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = stored(placed.groupBy("label").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node")).alias("f"), F.sum("n").alias("class_size"))

@@ -145,3 +145,16 @@ def test_large_group_of_near_copies_is_one_class(spark):
     got = {r.doc_id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()}
     assert {got[n] for n in range(121)} == {(0, 121)}
     assert all(got[n] == (n, 1) for n, _ in others)
+
+
+def test_near_copies_are_found_among_many_texts_of_one_form(spark):
+    # All texts share three quarters of their words, which alone makes no two of them near copies.
+    form, rows = [f"w{k}" for k in range(150)], []
+    for n in range(1000):
+        own = [f"o{n}-{k}" for k in range(45)]
+        rows.append((n, " ".join(form + own)))
+        if n % 20 == 0:
+            rows.append((1000 + n, " ".join([*form, *own[:-1], "changed"])))
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (i % 1000, 2 if i % 20 == 0 else 1) for i, _ in rows}
