@@ -4,7 +4,7 @@ A page is cut into blocks at its block-level tags. The first pass decides blocks
 their share of common words, length and share of linked text; the second gives
 short or unclear blocks the label of the nearest decided ones. Menus, adverts and the
 like that the markup itself names are left out from the start, and if the page
-marks its article, only blocks inside it are considered.
+marks its article, only blocks inside it are considered, by the same rules.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 MAIN = re.compile(r"""\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articleBody\b""", re.I)
 COMMON = frozenset(COMMON_WORDS)
 LETTERS = re.compile(r"[^\W\d_]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters from which a block is long enough to be judged by its words.
+LONG = 70
 
 
 @dataclass
@@ -47,16 +50,29 @@ class Block:
     text: str
     linked: float
     inside: bool
+    heading: bool
 
-    def verdict(self) -> bool | None:
+    def common(self) -> float | None:
+        """Share of common words; None if the text is short or mostly linked."""
+        if len(self.text) < LONG or self.linked > 0.5:
+            return None
+        words = LETTERS.findall(self.text.lower())
+        return sum(w in COMMON for w in words) / max(len(words), 1)
+
+    def verdict(self, common: float | None) -> bool | None:
         """True: main text; False: other; None: too short or unclear to tell."""
         if self.linked > 0.5:
-            return None if self.inside else False
-        words = LETTERS.findall(self.text.lower())
-        density = sum(w in COMMON for w in words) / max(len(words), 1)
-        if len(self.text) >= 70 and density >= 0.2:
+            return None if self.heading else False
+        if len(self.text) < LONG:
+            return None
+        if common >= 0.2:
             return True
-        return False if len(self.text) >= 140 and density < 0.05 and not self.inside else None
+        return False if len(self.text) >= 2 * LONG and common < 0.05 else None
+
+
+def verdicts_of(found: list[Block]) -> list[bool | None]:
+    """The first pass over a page's blocks."""
+    return [b.verdict(b.common()) for b in found]
 
 
 def blocks(page: str) -> list[Block]:
@@ -71,7 +87,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked / len(text), stack[-1][2]))
+            found.append(Block(text, linked / len(text), stack[-1][2], any(x[0] in HEADINGS for x in stack)))
         parts.clear()
         linked = 0
 
@@ -116,7 +132,7 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if any(b.inside for b in found):
         found = [b for b in found if b.inside]
-    verdicts = [b.verdict() for b in found]
+    verdicts = verdicts_of(found)
     decided = [i for i, v in enumerate(verdicts) if v is not None]
     kept, k = [], 0
     for i, (block, verdict) in enumerate(zip(found, verdicts, strict=True)):
@@ -124,9 +140,14 @@ def main_text(page: str | None) -> str:
             while k < len(decided) and decided[k] < i:
                 k += 1
             near = [decided[j] for j in (k - 1, k) if 0 <= j < len(decided)]
-            least = min((abs(j - i) for j in near), default=0)
-            # Without any decided block, the markup's word for the article counts.
-            verdict = any(verdicts[j] for j in near if abs(j - i) == least) if near else block.inside
+            if block.inside and any(verdicts):
+                # In a marked article, what stands beside main text on either side belongs to it.
+                verdict = any(verdicts[j] for j in near)
+            elif block.inside or not near:
+                verdict = block.inside
+            else:
+                least = min(abs(j - i) for j in near)
+                verdict = any(verdicts[j] for j in near if abs(j - i) == least)
         if verdict:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -20,6 +20,14 @@ def test_unmarked_page_follows_its_neighbours():
     assert main_text(f"{links}<div>Title</div><div>{STORY}</div><div>The end.</div>") == f"Title\n\n{STORY}\n\nThe end."
 
 
+def test_article_without_unnamed_links_and_adverts():
+    links = "<ul>" + "<li><a href=x>Some other page</a></li>" * 3 + "</ul>"
+    advert = ("<div>Turbo Vacuum 3000: double suction, triple filters, free shipping! Order today, save 50 %, limited stock! "
+              "Spare brushes, extra hoses, washable bags: everything half price until Sunday.</div>")
+    page = f"<article><h1><a href=x>The sea</a></h1><p>{STORY}</p><p>{STORY}</p>{links}{advert}<p>{STORY}</p></article>"
+    assert main_text(page) == "\n\n".join(["The sea", STORY, STORY, STORY])
+
+
 def test_calls_follow_what_they_refer_to(spark):
     calls = spark.createDataFrame([
         (1, "b", 1, "add", '{"y": {"$result": "a"}, "x": 1}'), (1, "a", 2, "add", '{"x": 2}'), (1, "c", 3, "add", '{"x": "2"}'),
