@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks by
 their share of common words, length and share of linked text; the second gives
-short or unclear blocks the label of the nearest decided ones. Menus, adverts and the
+short or unclear blocks the label of the nearest decided ones. Where the common words
+don't fit a text's language, length and linked text decide alone. Menus, adverts and the
 like that the markup itself names are left out from the start, and if the page
 marks its article, only blocks inside it are considered, by the same rules.
 """
@@ -40,6 +41,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 MAIN = re.compile(r"""\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articleBody\b""", re.I)
 COMMON = frozenset(COMMON_WORDS)
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of the script that the common words are written in.
+LATIN = re.compile(r"[A-Za-z\u00c0-\u024f]+")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Characters from which a block is long enough to be judged by its words.
 LONG = 70
@@ -53,26 +56,32 @@ class Block:
     heading: bool
 
     def common(self) -> float | None:
-        """Share of common words; None if the text is short or mostly linked."""
+        """Share of common words; None if the text is short, mostly linked or mostly in another script."""
         if len(self.text) < LONG or self.linked > 0.5:
             return None
         words = LETTERS.findall(self.text.lower())
+        if 2 * sum(map(len, LATIN.findall(self.text))) < sum(map(len, words)):
+            return None
         return sum(w in COMMON for w in words) / max(len(words), 1)
 
     def verdict(self, common: float | None) -> bool | None:
-        """True: main text; False: other; None: too short or unclear to tell."""
+        """True: main text; False: other; None: too short or unclear to tell. `common` is None where no common words fit."""
         if self.linked > 0.5:
             return None if self.heading else False
         if len(self.text) < LONG:
             return None
-        if common >= 0.2:
+        if common is None or common >= 0.2:
             return True
         return False if len(self.text) >= 2 * LONG and common < 0.05 else None
 
 
 def verdicts_of(found: list[Block]) -> list[bool | None]:
     """The first pass over a page's blocks."""
-    return [b.verdict(b.common()) for b in found]
+    shares = [b.common() for b in found]
+    sizes = [(len(b.text), share) for b, share in zip(found, shares, strict=True) if share is not None]
+    # Of a page in a language of the common words, a good part of the long blocks has many of them.
+    fits = 4 * sum(n for n, share in sizes if share >= 0.2) >= sum(n for n, _ in sizes)
+    return [b.verdict(share if fits else None) for b, share in zip(found, shares, strict=True)]
 
 
 def blocks(page: str) -> list[Block]:

@@ -28,6 +28,14 @@ def test_article_without_unnamed_links_and_adverts():
     assert main_text(page) == "\n\n".join(["The sea", STORY, STORY, STORY])
 
 
+def test_pages_in_languages_without_common_words():
+    links = "<ul>" + "<li><a href=x>Menu</a></li>" * 3 + "</ul>"
+    for story in ("Утром человек и собака пошли к морю, и дорога была для них очень долгой, но погода стояла хорошая. " * 2,
+                  "Rano mężczyzna i pies poszli nad morze, a droga była bardzo długa, ale pogoda dopisywała przez cały dzień. " * 2,
+                  "早上那个人和他的狗去了海边，路很长，但是天气很好。" * 6):
+        assert main_text(f"{links}<div>{story}</div><div>{story}</div>{links}") == f"{story.strip()}\n\n{story.strip()}"
+
+
 def test_calls_follow_what_they_refer_to(spark):
     calls = spark.createDataFrame([
         (1, "b", 1, "add", '{"y": {"$result": "a"}, "x": 1}'), (1, "a", 2, "add", '{"x": 2}'), (1, "c", 3, "add", '{"x": "2"}'),
