@@ -2,12 +2,12 @@
 
 A text is coded word by word, each word's bytes followed by a space. A byte is
 eight binary decisions, from its highest bit down. Each decision is predicted in
-contexts of 0 to DEPTH preceding bytes of the word (spaces stand before its first
-one) by a Krichevsky-Trofimov estimate of the bits seen there. Context-tree weighting
+contexts of 0 to DEPTH preceding bytes of the text, earlier words included (spaces
+stand before its first one), by a Krichevsky-Trofimov estimate of the bits seen there. Context-tree weighting
 mixes the estimates of all depths by how well each has coded the training texts.
 
-Everything is counted over distinct words: a word's probability does not depend on
-its neighbours. The deep contexts are handled in groups that share their last two
+A gram, a byte with its longest context, is counted in each task before the shuffle, and
+a text's score is the sum over its distinct grams. The deep contexts are handled in groups that share their last two
 bytes, in parallel; the contexts above them are few enough for the driver.
 """
 
@@ -27,8 +27,9 @@ from shopstream.llm.words import slices, split_words
 
 DEPTH = 7
 TOP = 2  # contexts shorter than this are weighted on the driver
-#: Words whose counts travel with the tasks; rarer ones are joined.
+#: Words, and grams, whose counts or scores travel with the tasks; rarer ones are joined.
 FREQUENT = 1 << 16
+FREQUENT_GRAMS = 1 << 19
 BASE_SMOOTHING = 0.1
 _LN2 = np.log(2)
 
@@ -100,41 +101,44 @@ def weigh(grams: np.ndarray, counts: np.ndarray, top: int = TOP) -> tuple[np.nda
     return probabilities, tops
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(word number, gram) for each byte of each word and the space after it."""
-    before, after, glue = (pa.scalar(x, pa.large_string()) for x in (" " * DEPTH, " ", ""))
-    padded = pc.binary_join_element_wise(before, words.cast(pa.large_string()), after, glue)
-    offsets = np.frombuffer(padded.buffers()[1], np.int64)[padded.offset:padded.offset + len(padded) + 1]
+def text_grams(offsets: np.ndarray, codes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, gram) for each byte of each text: its words, a space after each, and one more for the end of text."""
+    before, space, glue = (pa.scalar(x, pa.large_string()) for x in (" " * DEPTH, " ", ""))
+    spaced = pc.binary_join_element_wise(words.cast(pa.large_string()), space, glue)
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets), spaced.take(pa.array(codes))), glue)
+    padded = pc.binary_join_element_wise(before, joined, space, glue)
+    ends = np.frombuffer(padded.buffers()[1], np.int64)[padded.offset:padded.offset + len(padded) + 1]
     raw = np.frombuffer(padded.buffers()[2], np.uint8).astype(np.uint64)
-    sizes = np.diff(offsets) - DEPTH
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(owner)) + np.repeat(offsets[:-1] + DEPTH - (np.cumsum(sizes) - sizes), sizes)
+    sizes = np.diff(ends) - DEPTH
+    owner = np.repeat(np.arange(len(padded)), sizes)
+    at = np.arange(len(owner)) + np.repeat(ends[:-1] + DEPTH - (np.cumsum(sizes) - sizes), sizes)
     gram = raw[at]
     for k in range(1, DEPTH + 1):
-        gram = gram | raw[at - k] << np.uint64(8 * k)
+        gram |= raw[at - k] << np.uint64(8 * k)
     return owner, gram
 
 
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owner, gram = word_grams(batch["word"])
+    for batch in slices(batches):
+        owner, gram = text_grams(*split_words(batch["text"]))
         keys, where = np.unique(gram, return_inverse=True)
-        n = np.bincount(where, batch["c"].to_numpy()[owner], minlength=len(keys))
-        yield pa.RecordBatch.from_pydict({"gram": keys.astype(np.int64), "n": n.astype(np.int64)})
+        learned = batch["learned"].to_numpy(zero_copy_only=False)
+        n = np.bincount(where, learned[owner], minlength=len(keys))
+        yield pa.RecordBatch.from_pydict({"gram": keys.view(np.int64), "n": n.astype(np.int64)})
 
 
-def gram_probabilities(vocabulary: DataFrame) -> DataFrame:
-    """(gram, log10p) of each gram in the words of `vocabulary(word, c)`, c being a word's training count."""
-    grams = (vocabulary.select("word", "c").mapInArrow(_gram_counts, "gram long, n long")
+def gram_probabilities(rows: DataFrame) -> DataFrame:
+    """(gram, n, log10p) of each gram in `rows(text, learned)`; n is how often the learned texts have it."""
+    grams = (rows.select("text", "learned").mapInArrow(_gram_counts, "gram long, n long")
              .groupBy("gram").agg(F.sum("n").alias("n")))
-    parts = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A task holds all grams of its last bytes of context, 16 bytes each.
     together = F.shiftright("gram", 8).bitwiseAND(256**TOP - 1)
     grams = stored(grams, "grams").repartition(parts, together)
 
     def whole(batches: Iterable[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-        rows = pd.concat([pd.DataFrame({"gram": [], "n": []}, dtype=np.int64), *batches])
-        return rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float)
+        held = pd.concat([pd.DataFrame({"gram": [], "n": []}, dtype=np.int64), *batches])
+        return held["gram"].to_numpy(np.int64).view(np.uint64), held["n"].to_numpy(float)
 
     def roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for k, level in enumerate(weigh(*whole(batches))[1]):
@@ -145,11 +149,11 @@ def gram_probabilities(vocabulary: DataFrame) -> DataFrame:
     found = grams.mapInPandas(roots, "k int, node long, zeros double, ones double, total double").toPandas()
     upper: list[list[Level]] = []
     for k in range(8):
-        rows = found[found["k"] == k]
-        level = Level(rows["node"].to_numpy(np.uint64), rows["zeros"].to_numpy(), rows["ones"].to_numpy(), None)
-        level.total = rows["total"].to_numpy()
+        part = found[found["k"] == k]
+        level = Level(part["node"].to_numpy(np.uint64), part["zeros"].to_numpy(), part["ones"].to_numpy(), None)
+        level.total = part["total"].to_numpy()
         upper.append([level := level.above(_context_mask(depth))[0] for depth in range(TOP - 1, -1, -1)])
-    shared = vocabulary.sparkSession.sparkContext.broadcast(upper)
+    shared = rows.sparkSession.sparkContext.broadcast(upper)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram, n = whole(batches)
@@ -162,21 +166,30 @@ def gram_probabilities(vocabulary: DataFrame) -> DataFrame:
             for depth, level in zip(range(TOP - 1, -1, -1), shared.value[k], strict=True):
                 p = level.predict(bit, np.searchsorted(level.keys, key & _context_mask(depth)), p)
             total += np.log10(p)
-        yield pd.DataFrame({"gram": gram.view(np.int64), "log10p": total})
+        yield pd.DataFrame({"gram": gram.view(np.int64), "n": n.astype(np.int64), "log10p": total})
 
-    return grams.mapInPandas(finish, "gram long, log10p double")
+    return grams.mapInPandas(finish, "gram long, n long, log10p double")
 
 
-def word_scores(vocabulary: DataFrame) -> DataFrame:
-    """`vocabulary(word, c)` with log10p, the log10 probability of each word and the space after it."""
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, gram = word_grams(batch["word"])
-            yield pa.RecordBatch.from_pydict({"h": batch["h"].take(pa.array(owner)), "gram": gram.astype(np.int64)})
+def _usual(scores: DataFrame) -> DataFrame:
+    """(gram, log10p) of the most frequent grams, about FREQUENT_GRAMS at most."""
+    step = F.floor(8 * F.log2(F.greatest("n", F.lit(1))))
+    sizes = scores.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    sums = np.cumsum([r["count"] for r in sizes])
+    lowest = sizes[max(int(np.searchsorted(sums, FREQUENT_GRAMS, side="right")) - 1, 0)]["step"] if sizes else 0
+    return scores.where(step >= lowest).select("gram", "log10p")
 
-    scores = stored(gram_probabilities(vocabulary), "gram-scores")
-    return (vocabulary.select("h", "word").mapInArrow(spread, "h long, gram long").join(scores, "gram")
-            .groupBy("h").agg(F.sum("log10p").alias("log10p")).join(vocabulary.select("h", "c"), "h"))
+
+def _looked_up(owner: np.ndarray, ids: np.ndarray, table: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """Places in the sorted `table` and owners of the ids that it has; the other distinct ids of each owner, and how often."""
+    spot = np.minimum(np.searchsorted(table, ids), len(table) - 1)
+    common = table[spot] == ids
+    names, codes = np.unique(ids[~common], return_inverse=True)
+    base = max(len(names), 1)
+    pairs, times = np.unique(owner[~common] * base + codes, return_counts=True)
+    cuts = pa.array(np.searchsorted(pairs, np.arange(n + 1) * base).astype(np.int32))
+    return (spot[common], owner[common], pa.ListArray.from_arrays(cuts, pa.array(names[pairs % base])),
+            pa.ListArray.from_arrays(cuts, pa.array(times, pa.int64())))
 
 
 def _hashes(vocabulary: pa.Array) -> np.ndarray:
@@ -190,7 +203,7 @@ def corpus_scores(docs: DataFrame, learn: Column) -> DataFrame:
     and bits_per_byte. Letters A to Z are lower-cased; tokens are the words and one end
     of text, whose count is the number of texts. base_score is the log10 probability by
     single tokens with additive smoothing; score is that of the context tree, which
-    codes the end of text as an empty word. A null text is empty.
+    codes each text in its word order and its end as an empty word. A null text is empty.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learned"), "text")
 
@@ -207,49 +220,49 @@ def corpus_scores(docs: DataFrame, learn: Column) -> DataFrame:
     # The end of text is the empty word, which no text can contain.
     end = docs.sparkSession.createDataFrame([(0, "", ends)], "h long, word string, c long")
     vocabulary = stored(words.unionByName(end), "vocabulary")
-    scored = stored(word_scores(vocabulary), "word-scores")
-    total, distinct = scored.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1))).first()
+    total, distinct = vocabulary.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1))).first()
     total, distinct = total or 0, distinct or 0
-    frequent = scored.orderBy(F.desc("c"), "h").limit(FREQUENT).toPandas().sort_values("h")
-    known = docs.sparkSession.sparkContext.broadcast({k: frequent[k].to_numpy() for k in ("h", "c", "log10p")})
+    scores = stored(gram_probabilities(rows), "gram-scores")
+    frequent = vocabulary.select("h", "c").orderBy(F.desc("c"), "h").limit(FREQUENT).toPandas().sort_values("h")
+    usual = _usual(scores).toPandas().sort_values("gram")
+    known = docs.sparkSession.sparkContext.broadcast(
+        {k: frame[k].to_numpy() for frame in (frequent, usual) for k in frame.columns})
     floor = total + BASE_SMOOTHING * (distinct + 1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One row per text with the sums over its frequent words, and its other words as lists.
+        # One row per text with the sums over its frequent words and grams, and its others as lists.
         table = known.value
         for batch in slices(batches):
             n = batch.num_rows
             offsets, codes, words = split_words(batch["text"])
-            owner = np.repeat(np.arange(n), np.diff(offsets))
-            h = np.append(_hashes(words), 0)
-            owner, codes = np.concatenate([owner, np.arange(n)]), np.concatenate([codes, np.full(n, len(words))])
-            spot = np.minimum(np.searchsorted(table["h"], h), len(table["h"]) - 1)
-            common = (table["h"][spot] == h)[codes]
-            at, who = spot[codes[common]], owner[common]
+            h = np.append(_hashes(words), 0)[np.concatenate([codes, np.full(n, len(words))])]
+            owner = np.concatenate([np.repeat(np.arange(n), np.diff(offsets)), np.arange(n)])
+            at, who, rare, times = _looked_up(owner, h, table["h"], n)
             seen = table["c"][at]
-            sums = [np.bincount(who, x, minlength=n) for x in
-                    (seen > 0, np.log10((seen + BASE_SMOOTHING) / floor), table["log10p"][at])]
-            pairs, times = np.unique(owner[~common] * len(h) + codes[~common], return_counts=True)
-            cuts = np.searchsorted(pairs, np.arange(n + 1) * len(h)).astype(np.int32)
-            size = np.append(pc.binary_length(words).to_numpy(zero_copy_only=False), 0)
+            owner, grams = text_grams(offsets, codes, words)
+            spot, whose, rare_grams, gram_times = _looked_up(owner, grams.view(np.int64), table["gram"], n)
             yield pa.RecordBatch.from_pydict({
                 "row": batch["row"], "doc_id": batch["doc_id"], "learned": batch["learned"],
                 "n_tokens": pa.array(np.diff(offsets) + 1, pa.int64()),
-                "bytes": pa.array(np.bincount(owner, size[codes] + 1, minlength=n).astype(np.int64)),
-                "known": pa.array(sums[0].astype(np.int64)), "base": sums[1], "model": sums[2],
-                "rare": pa.ListArray.from_arrays(pa.array(cuts), pa.array(h[pairs % len(h)])),
-                "times": pa.ListArray.from_arrays(pa.array(cuts), pa.array(times, pa.int64()))})
-
-    schema = ("row long, doc_id long, learned boolean, n_tokens long, bytes long, known long, "
-              "base double, model double, rare array<long>, times array<long>")
+                "bytes": pa.array(np.bincount(owner, minlength=n), pa.int64()),
+                "known": pa.array(np.bincount(who, seen > 0, minlength=n).astype(np.int64)),
+                "base": np.bincount(who, np.log10((seen + BASE_SMOOTHING) / floor), minlength=n),
+                "model": np.bincount(whose, table["log10p"][spot], minlength=n),
+                "rare": rare, "times": times, "rare_grams": rare_grams, "gram_times": gram_times})
+
+    schema = ("row long, doc_id long, learned boolean, n_tokens long, bytes long, known long, base double, model double, "
+              "rare array<long>, times array<long>, rare_grams array<long>, gram_times array<long>")
     texts = stored(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, schema), "text-sums")
     rare = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-            .select("row", F.col("w.rare").alias("h"), F.col("w.times").alias("m")).join(scored, "h")
+            .select("row", F.col("w.rare").alias("h"), F.col("w.times").alias("m")).join(vocabulary, "h")
             .groupBy("row").agg(
                 F.sum(F.when(F.col("c") > 0, F.col("m")).otherwise(0)).alias("rare_known"),
-                F.sum(F.col("m") * F.log10((F.col("c") + BASE_SMOOTHING) / floor)).alias("rare_base"),
-                F.sum(F.col("m") * F.col("log10p")).alias("rare_model")))
-    whole = texts.drop("rare", "times").join(rare, "row", "left").fillna(0, ["rare_known", "rare_base", "rare_model"])
+                F.sum(F.col("m") * F.log10((F.col("c") + BASE_SMOOTHING) / floor)).alias("rare_base")))
+    rare_grams = (texts.select("row", F.explode(F.arrays_zip("rare_grams", "gram_times")).alias("g"))
+                  .select("row", F.col("g.rare_grams").alias("gram"), F.col("g.gram_times").alias("m")).join(scores, "gram")
+                  .groupBy("row").agg(F.sum(F.col("m") * F.col("log10p")).alias("rare_model")))
+    whole = (texts.drop("rare", "times", "rare_grams", "gram_times").join(rare, "row", "left").join(rare_grams, "row", "left")
+             .fillna(0, ["rare_known", "rare_base", "rare_model"]))
     model = F.col("model") + F.col("rare_model")
     return whole.select(
         "doc_id", "learned", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"),

@@ -158,3 +158,12 @@ def test_near_copies_are_found_among_many_texts_of_one_form(spark):
     got = {r.doc_id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: (i % 1000, 2 if i % 20 == 0 else 1) for i, _ in rows}
+
+
+def test_word_order_tells_in_scores(spark):
+    phrase = WORDS[:12]
+    rows = [(n, " ".join(phrase * 5)) for n in range(20)] + [(100, " ".join(phrase * 3)), (101, " ".join(phrase[::-1] * 3))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in context_tree.corpus_scores(table, table["doc_id"] < 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > 0.5 * got[101].score and got[100].bytes == len(rows[-1][1]) + 2
