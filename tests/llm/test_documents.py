@@ -167,3 +167,20 @@ def test_word_order_tells_in_scores(spark):
     got = {r.doc_id: r for r in context_tree.corpus_scores(table, table["doc_id"] < 100).collect()}
     assert got[100].base_score == pytest.approx(got[101].base_score)
     assert got[100].score > 0.5 * got[101].score and got[100].bytes == len(rows[-1][1]) + 2
+
+
+def test_licenses_are_told_from_their_relatives(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "GPL-2.0": header.format("General", "2"), "GPL-3.0": header.format("General", "3"), "LGPL-3.0": header.format("Lesser General", "3"),
+        "LGPL-2.1": header.format("Lesser General", "2.1"), "AGPL-3.0": header.format("Affero General", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "EPL-2.0": "made available under the terms of the Eclipse Public License v2.0",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies."}
+    rows = [(i, f"{text(i)} {notice} {text(i + 50)}") for i, notice in enumerate(notices.values())]
+    rows.append((100, "licensed under the GNU General Public License, version 2"))
+    got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [*enumerate(notices), (100, "GPL-2.0")]
