@@ -123,8 +123,11 @@ def _keys(shingles: Column, length: int, band: int) -> Column:
 
 
 def _anchors(notices: list[list[str]]) -> list[str]:
-    """A few words of which each shingle of each notice has one."""
-    left = [set(words[i:i + SHINGLE_WORDS]) for words in notices for i in range(len(words) - SHINGLE_WORDS + 1)]
+    """A few words of which each text with a notice has one."""
+    # A notice of up to four shingles is only found whole, so any one of its words will do.
+    left = [set(part) for words in notices for part in (
+        [words] if len(words) < SHINGLE_WORDS + 4 else
+        [words[i:i + SHINGLE_WORDS] for i in range(len(words) - SHINGLE_WORDS + 1)])]
     chosen = []
     while left:
         words = sorted({w for shingle in left for w in shingle})
@@ -162,7 +165,7 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
         return docs.select(F.col("doc_id").cast("long"), F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
     longest = max(map(len, parts))
 
-    # A text with a shingle of a notice has one of these words, so no match is lost here.
+    # A text with a notice has one of these words, so no match is lost here.
     text, some = F.lower("text"), F.lit(False)
     for word in _anchors(parts):
         some = some | text.contains(word)
