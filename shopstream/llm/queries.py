@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm import bpe_automaton, collocations, lexical_search
 from shopstream.llm import exact_dedup as exact
 from shopstream.llm import token_files
 from shopstream.llm.context_tree import corpus_scores
@@ -20,6 +21,7 @@ from shopstream.session import work_dir
 
 END_OF_TEXT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +86,23 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses whose notices stand in each document."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents' byte-level token ids and of the texts decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE)
+    ids = bpe_automaton.encode_texts(_table(spark, folder, "documents"), tokenizer)
+    return bpe_automaton.decode_ids(ids, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
