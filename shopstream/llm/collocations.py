@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,10 @@ from pyspark.sql import functions as F
 from shopstream.llm.store import stored
 from shopstream.llm.words import mix, slices
 
-SHARD_BYTES = 24 << 20
+#: Text in a shard. A task needs about 20 times as much memory.
+SHARD_BYTES = 16 << 20
 #: Words in a shard of that size, about.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_700_000
 #: Bits of a phrase filter, as a power of two: 8 MB.
 FILTER_BITS = 26
 _COUNTED = "lang string, phrase string, key long, a long"
@@ -53,6 +55,8 @@ class Shard:
     lang: np.ndarray     # of each word, as a position in `langs`
     word: np.ndarray     # as a position in `vocabulary`
     left: np.ndarray     # how many words its piece has from this one on
+    lang_keys: np.ndarray
+    word_keys: np.ndarray
 
     @classmethod
     def of(cls, batches: list[pa.RecordBatch]) -> Shard:
@@ -74,31 +78,36 @@ class Shard:
         kept = np.append(np.flatnonzero(opens[letters]), np.count_nonzero(letters)).astype(np.int64)
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(kept), pa.py_buffer(raw[letters]))
         coded = words.dictionary_encode()
-        last = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1)
-        runs = np.diff(last, prepend=-1) if len(piece) else np.zeros(0, np.int64)
-        left = np.repeat(last[:len(runs)], runs) - np.arange(len(piece)) + 1
-        return cls(langs.dictionary, coded.dictionary, langs.indices.to_numpy()[doc],
-                   coded.indices.to_numpy(), left)
+        ends = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1)[:len(piece)] + 1
+        left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(piece))
+        return cls(langs.dictionary, coded.dictionary, langs.indices.to_numpy()[doc], coded.indices.to_numpy(),
+                   left.astype(np.int32), _hashes(langs.dictionary), _hashes(coded.dictionary))
 
     def keys(self, lang: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
         """64-bit keys of phrases, each given by its language and its words in turn."""
-        keys = _hashes(self.langs)[lang]
-        hashes = _hashes(self.vocabulary)
+        keys = self.lang_keys[lang]
         for word in words:
-            keys = mix(keys * np.uint64(3) ^ hashes[word])
+            keys = mix(keys * np.uint64(3) ^ self.word_keys[word])
         return keys
 
-    def counts(self, size: int, at: np.ndarray) -> pa.Table:
-        """lang, phrase, key and count `a` of the distinct phrases of `size` words that start at the words `at`."""
+    def counts(self, size: int, at: np.ndarray, least: float = 1) -> tuple[pa.Table, np.ndarray]:
+        """(lang, words, count `a`; keys) of the distinct phrases of `size` words that start at the words `at`.
+
+        Languages and words stay numbers; phrases with a count under `least` are left out.
+        """
         names = [f"w{k}" for k in range(size)]
         rows = pa.table([self.lang[at], *(self.word[at + k] for k in range(size))], names=["lang", *names])
         found = rows.group_by(["lang", *names], use_threads=False).aggregate([("lang", "count")])
-        words = [found[name].to_numpy() for name in names]
-        lang = found["lang"].to_numpy()
-        phrase = pc.binary_join_element_wise(*(self.vocabulary.take(pa.array(w)) for w in words),
-                                             pa.scalar(" ", pa.large_string()))
-        return pa.table({"lang": self.langs.take(pa.array(lang)), "phrase": phrase.cast(pa.string()),
-                         "key": self.keys(lang, words).view(np.int64), "a": found["lang_count"]})
+        found = found.filter(pc.greater_equal(found["lang_count"], least)).combine_chunks()
+        return found, self.keys(found["lang"].to_numpy(), (found[name].to_numpy() for name in names)).view(np.int64)
+
+    def phrases(self, size: int, at: np.ndarray) -> list[pa.RecordBatch]:
+        """lang, phrase, key and count `a` of the same phrases."""
+        found, keys = self.counts(size, at)
+        words = [self.vocabulary.take(found[f"w{k}"].combine_chunks()) for k in range(size)]
+        phrase = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
+        return pa.table({"lang": self.langs.take(found["lang"].combine_chunks()), "phrase": phrase, "key": keys,
+                         "a": found["lang_count"]}).to_batches(max_chunksize=100_000)
 
 
 def _hashes(names: pa.Array) -> np.ndarray:
@@ -106,7 +115,7 @@ def _hashes(names: pa.Array) -> np.ndarray:
 
 
 def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
-    """The shards of a partition of (lang, text) rows."""
+    """The shards of a partition of (lang, text) rows. Use them with map(), which keeps none while the next is made."""
     held, size = [], 0
     for batch in slices(batches):
         held.append(batch)
@@ -114,6 +123,7 @@ def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
         if size >= SHARD_BYTES:
             yield Shard.of(held)
             held, size = [], 0
+            pa.default_memory_pool().release_unused()
     if held:
         yield Shard.of(held)
 
@@ -141,8 +151,7 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            yield from shard.counts(1, np.arange(len(shard.word))).to_batches()
+        return chain.from_iterable(map(lambda shard: shard.phrases(1, np.arange(len(shard.word))), shards(batches)))
 
     return _added_up(docs.mapInArrow(run, _COUNTED))
 
@@ -158,16 +167,17 @@ def local_phrases(docs: DataFrame, size: int, shorter: np.ndarray, share: float)
     """
     shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
+    def mined(shard: Shard) -> pa.RecordBatch:
+        at = np.flatnonzero(shard.left >= size - 1)
+        frequent = np.zeros(len(shard.word) + 1, bool)
+        frequent[at] = passes(shared.value, shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size - 1))))
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (shard.left >= size))
+        # A little lower, so that rounding never drops a phrase.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shard.counts(size, at, share * len(shard.word) * (1 - 1e-9))[1])], ["key"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            at = np.flatnonzero(shard.left >= size - 1)
-            frequent = np.zeros(len(shard.word) + 1, bool)
-            frequent[at] = passes(shared.value, shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size - 1))))
-            at = np.flatnonzero(frequent[:-1] & frequent[1:] & (shard.left >= size))
-            found = shard.counts(size, at)
-            # A little lower, so that rounding never drops a phrase.
-            least = share * len(shard.word) * (1 - 1e-9)
-            yield from found.filter(pc.greater_equal(found["a"], least)).select(["key"]).to_batches()
+        return map(mined, shards(batches))
 
     return docs.mapInArrow(run, "key long")
 
@@ -176,11 +186,13 @@ def exact_counts(docs: DataFrame, size: int, candidates: np.ndarray) -> DataFram
     """How often each phrase of `size` words that passes the filter `candidates` occurs in all texts."""
     shared = docs.sparkSession.sparkContext.broadcast(candidates)
 
+    def counted(shard: Shard) -> list[pa.RecordBatch]:
+        at = np.flatnonzero(shard.left >= size)
+        keys = shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size)))
+        return shard.phrases(size, at[passes(shared.value, keys)])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            at = np.flatnonzero(shard.left >= size)
-            keys = shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size)))
-            yield from shard.counts(size, at[passes(shared.value, keys)]).to_batches()
+        return chain.from_iterable(map(counted, shards(batches)))
 
     return _added_up(docs.mapInArrow(run, _COUNTED))
 
