@@ -1,15 +1,16 @@
 """Collocations by partitioned phrase mining.
 
 If a phrase is frequent in the whole corpus, it is also frequent in at least one
-shard of it, measured against the shard's share of all words. So each shard, a
-few megabytes of text in one task, is mined completely at its lowered support;
-the phrases that any shard reports are the candidates, and a second pass counts
-just these exactly over all shards.
+shard of it, measured against the shard's share of all words. So each shard, up
+to SHARD_WORDS words in one task, is mined completely at its lowered support; the
+phrases that any shard reports are the candidates, and a second pass counts just
+these exactly over all texts.
 
 Both passes run once for each phrase length, as a frequent phrase consists of
-frequent shorter ones. Sets of phrases travel to the tasks as bit filters of a
-fixed size. A filter also lets a few other phrases through; they are counted
-exactly like the rest, so this costs time but changes no result.
+frequent shorter ones. Shards mine 64-bit keys of phrases, and sets of phrases
+travel to the tasks as bit filters of a fixed size. Equal keys and filters only
+ever add candidates; these are counted exactly like the rest, so that this costs
+time but changes no result.
 
 Shards stay the same size however large the corpus is. When there are more of
 them than the support, a single occurrence passes, and only the frequent shorter
@@ -18,6 +19,7 @@ phrases keep the candidates few; choose a support that grows with the corpus.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 from shopstream.llm.store import stored
 from shopstream.llm.words import mix, slices
 
-#: Text in a shard. A task needs about 20 times as much memory.
-SHARD_BYTES = 16 << 20
-#: Words in a shard of that size, about.
-SHARD_WORDS = 2_700_000
+#: Words that a task mines together, at about 30 bytes each.
+SHARD_WORDS = 12_000_000
+#: Text that a task counts together. It needs about 20 times as much memory.
+COUNTED_BYTES = 16 << 20
+_BLOCK = 1 << 20
 #: Bits of a phrase filter, as a power of two: 8 MB.
 FILTER_BITS = 26
 _COUNTED = "lang string, phrase string, key long, a long"
@@ -48,7 +51,7 @@ for _mark in b".,;:!?\n\v\f\r":
 
 
 @dataclass
-class Shard:
+class Words:
     """The words of many texts in order; no phrase crosses the end of a piece."""
     langs: pa.Array
     vocabulary: pa.Array
@@ -59,7 +62,7 @@ class Shard:
     word_keys: np.ndarray
 
     @classmethod
-    def of(cls, batches: list[pa.RecordBatch]) -> Shard:
+    def of(cls, batches: list[pa.RecordBatch]) -> Words:
         table = pa.Table.from_batches(batches).combine_chunks()
         texts = pa.concat_arrays(table["text"].cast(pa.large_string()).fill_null("").chunks)
         langs = pa.concat_arrays(table["lang"].cast(pa.string()).fill_null("und").chunks).dictionary_encode()
@@ -83,49 +86,60 @@ class Shard:
         return cls(langs.dictionary, coded.dictionary, langs.indices.to_numpy()[doc], coded.indices.to_numpy(),
                    left.astype(np.int32), _hashes(langs.dictionary), _hashes(coded.dictionary))
 
-    def keys(self, lang: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
-        """64-bit keys of phrases, each given by its language and its words in turn."""
-        keys = self.lang_keys[lang]
-        for word in words:
-            keys = mix(keys * np.uint64(3) ^ self.word_keys[word])
-        return keys
+    def marks(self, lang: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """64-bit values that stand for words of a language."""
+        return mix(self.lang_keys[lang] ^ self.word_keys[word])
 
-    def counts(self, size: int, at: np.ndarray, least: float = 1) -> tuple[pa.Table, np.ndarray]:
-        """(lang, words, count `a`; keys) of the distinct phrases of `size` words that start at the words `at`.
-
-        Languages and words stay numbers; phrases with a count under `least` are left out.
-        """
+    def phrases(self, size: int, at: np.ndarray) -> list[pa.RecordBatch]:
+        """lang, phrase, key and count `a` of the distinct phrases of `size` words that start at the words `at`."""
         names = [f"w{k}" for k in range(size)]
         rows = pa.table([self.lang[at], *(self.word[at + k] for k in range(size))], names=["lang", *names])
         found = rows.group_by(["lang", *names], use_threads=False).aggregate([("lang", "count")])
-        found = found.filter(pc.greater_equal(found["lang_count"], least)).combine_chunks()
-        return found, self.keys(found["lang"].to_numpy(), (found[name].to_numpy() for name in names)).view(np.int64)
-
-    def phrases(self, size: int, at: np.ndarray) -> list[pa.RecordBatch]:
-        """lang, phrase, key and count `a` of the same phrases."""
-        found, keys = self.counts(size, at)
+        found = found.combine_chunks()
+        lang = found["lang"].to_numpy()
+        keys = phrase_keys(self.marks(lang, found[name].to_numpy()) for name in names).view(np.int64)
         words = [self.vocabulary.take(found[f"w{k}"].combine_chunks()) for k in range(size)]
         phrase = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
         return pa.table({"lang": self.langs.take(found["lang"].combine_chunks()), "phrase": phrase, "key": keys,
                          "a": found["lang_count"]}).to_batches(max_chunksize=100_000)
 
 
+def phrase_keys(marks: Iterable[np.ndarray]) -> np.ndarray:
+    """64-bit keys of phrases, given by the marks of their first words, of their second words, and so on."""
+    return functools.reduce(lambda keys, mark: mix(keys * np.uint64(3) ^ mark), marks)
+
+
 def _hashes(names: pa.Array) -> np.ndarray:
     return pd.util.hash_array(names.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
 
-def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
-    """The shards of a partition of (lang, text) rows. Use them with map(), which keeps none while the next is made."""
+def counted_together(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of a partition of (lang, text) rows. Used with map(), which keeps none while the next are read."""
     held, size = [], 0
     for batch in slices(batches):
         held.append(batch)
         size += batch["text"].nbytes
-        if size >= SHARD_BYTES:
-            yield Shard.of(held)
+        if size >= COUNTED_BYTES:
+            yield Words.of(held)
             held, size = [], 0
             pa.default_memory_pool().release_unused()
     if held:
-        yield Shard.of(held)
+        yield Words.of(held)
+
+
+def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(marks, left) of the words of each shard of a partition; `left` stops at 255."""
+    marks, left, size = [], [], 0
+    for batch in slices(batches):
+        words = Words.of([batch])
+        if size and size + len(words.word) > SHARD_WORDS:
+            yield np.concatenate(marks), np.concatenate(left)
+            marks, left, size = [], [], 0
+        marks.append(words.marks(words.lang, words.word))
+        left.append(np.minimum(words.left, 255).astype(np.uint8))
+        size += len(words.word)
+    if size:
+        yield np.concatenate(marks), np.concatenate(left)
 
 
 def phrase_filter(keys: DataFrame) -> np.ndarray:
@@ -151,7 +165,8 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(lambda shard: shard.phrases(1, np.arange(len(shard.word))), shards(batches)))
+        return chain.from_iterable(map(lambda words: words.phrases(1, np.arange(len(words.word))),
+                                       counted_together(batches)))
 
     return _added_up(docs.mapInArrow(run, _COUNTED))
 
@@ -160,39 +175,50 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("a").alias("a"))
 
 
-def local_phrases(docs: DataFrame, size: int, shorter: np.ndarray, share: float) -> DataFrame:
-    """Keys of the phrases that are frequent in a shard: at least `share` times as often as it has words.
+def local_phrases(marks: np.ndarray, left: np.ndarray, size: int, shorter: np.ndarray, least: float) -> np.ndarray:
+    """Keys of the phrases of `size` words that occur `least` times in a shard.
 
-    Both phrases that a phrase of `size` words leaves without its first or last word must pass the filter `shorter`.
+    Both phrases that such a phrase leaves without its first or last word must pass the filter `shorter`.
     """
+    frequent = np.zeros(len(marks) + 1, bool)
+    blocks = [np.arange(first, min(first + _BLOCK, len(marks))) for first in range(0, len(marks), _BLOCK)]
+    for at in blocks:
+        at = at[left[at] >= size - 1]
+        frequent[at] = passes(shorter, phrase_keys(marks[at + k] for k in range(size - 1)))
+    found = [np.zeros(0, np.uint64)]
+    for at in blocks:
+        at = at[frequent[at] & frequent[at + 1] & (left[at] >= size)]
+        found.append(phrase_keys(marks[at + k] for k in range(size)))
+    keys = np.concatenate(found)
+    keys.sort()
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[starts[np.diff(starts, append=len(keys)) >= least]]
+
+
+def candidates(docs: DataFrame, size: int, shorter: np.ndarray, share: float) -> DataFrame:
+    """Keys of the phrases that occur in some shard at least `share` times as often as it has words."""
     shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
-    def mined(shard: Shard) -> pa.RecordBatch:
-        at = np.flatnonzero(shard.left >= size - 1)
-        frequent = np.zeros(len(shard.word) + 1, bool)
-        frequent[at] = passes(shared.value, shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size - 1))))
-        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (shard.left >= size))
-        # A little lower, so that rounding never drops a phrase.
-        return pa.RecordBatch.from_arrays(
-            [pa.array(shard.counts(size, at, share * len(shard.word) * (1 - 1e-9))[1])], ["key"])
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(mined, shards(batches))
+        for marks, left in shards(batches):
+            # A little lower, so that rounding never drops a phrase.
+            keys = local_phrases(marks, left, size, shared.value, share * len(marks) * (1 - 1e-9))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     return docs.mapInArrow(run, "key long")
 
 
-def exact_counts(docs: DataFrame, size: int, candidates: np.ndarray) -> DataFrame:
-    """How often each phrase of `size` words that passes the filter `candidates` occurs in all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(candidates)
+def exact_counts(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """How often each phrase of `size` words that passes the filter `wanted` occurs in all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    def counted(shard: Shard) -> list[pa.RecordBatch]:
-        at = np.flatnonzero(shard.left >= size)
-        keys = shard.keys(shard.lang[at], (shard.word[at + k] for k in range(size)))
-        return shard.phrases(size, at[passes(shared.value, keys)])
+    def counted(words: Words) -> list[pa.RecordBatch]:
+        at = np.flatnonzero(words.left >= size)
+        marks = words.marks(words.lang, words.word)
+        return words.phrases(size, at[passes(shared.value, phrase_keys(marks[at + k] for k in range(size)))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(counted, shards(batches)))
+        return chain.from_iterable(map(counted, counted_together(batches)))
 
     return _added_up(docs.mapInArrow(run, _COUNTED))
 
@@ -207,12 +233,12 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     words = stored(_word_counts(docs), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     n = words.agg(F.sum("a")).first()[0] or 1
-    # Many small input partitions would make small shards.
-    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-n // SHARD_WORDS)))
+    # Small input partitions would make small shards.
+    joined = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-n // SHARD_WORDS)))
     levels = [words.where(F.col("a") >= support)]
     for size in range(2, longest + 1):
-        candidates = local_phrases(docs, size, phrase_filter(levels[-1]), support / n)
-        counts = exact_counts(docs, size, phrase_filter(candidates))
+        local = candidates(joined, size, phrase_filter(levels[-1]), support / n)
+        counts = exact_counts(docs, size, phrase_filter(local))
         levels.append(stored(counts.where(F.col("a") >= support), f"phrases-{size}"))
     phrases = [level.select("lang", "phrase", F.lit(size).alias("size"), "a") for size, level in enumerate(levels, 1)]
     found = phrases[0]

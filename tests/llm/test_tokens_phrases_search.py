@@ -96,10 +96,10 @@ def plain_collocations(rows, support, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_bytes", [2_000, 1 << 20])
-def test_collocations_equal_plain_counts(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_words", [200, 1 << 20])
+def test_collocations_equal_plain_counts(spark, monkeypatch, shard_words):
     # Tiny shards have a local support of one, large ones drop most phrases at once.
-    monkeypatch.setattr(mining, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(mining, "SHARD_WORDS", shard_words)
     rng = random.Random(3)
     words = ["New", "york", "new", "é", "x", "the", "The", "of", "a\tb", "中文", "end.", "so,", "and\nso", "zz"]
     rows = [(k, " ".join(rng.choices(words, k=rng.randint(0, 60))), rng.choice(["en", "en", "en", "de", None]), "", 0)
