@@ -59,12 +59,13 @@ PAYMENT_WIDE_COLUMNS = (
 
 def payment_wide(payment_info: DataFrame, wide: DataFrame,
                  before_ms: int = 15 * 60 * 1000, after_ms: int = 5 * 1000,
-                 offset: str = LOCAL_OFFSET, with_arrival: bool = False) -> DataFrame:
+                 offset: str = LOCAL_OFFSET, with_arrival: bool = False, keep: tuple = ()) -> DataFrame:
     """Payments matched to the lines of their order placed between
     `before_ms` before and `after_ms` after the payment, bounds inclusive.
 
     With `with_arrival`, both inputs carry `recv_time` and each match gets
-    the later of the two: when a streaming join can emit it."""
+    the later of the two: when a streaming join can emit it. Columns of `wide`
+    named in `keep` are carried along."""
     p_arr = [F.col("recv_time").alias("p_recv")] if with_arrival else []
     w_arr = [F.col("recv_time").alias("w_recv")] if with_arrival else []
     pays = payment_info.select(*p_arr,
@@ -74,14 +75,14 @@ def payment_wide(payment_info: DataFrame, wide: DataFrame,
         epoch_ms(parse_local_time("create_time", offset)).alias("p_ms"),
     ).where(F.col("p_ms").isNotNull())
     lines = wide.select(
-        *w_arr, "detail_id", "order_id", "sku_id", "split_total_amount",
+        *w_arr, *keep, "detail_id", "order_id", "sku_id", "split_total_amount",
         F.col("create_time").alias("order_create_time"), "province_id",
         epoch_ms(parse_local_time("create_time", offset)).alias("w_ms"),
     ).where(F.col("w_ms").isNotNull())
     joined = interval_join(pays, lines, ("p_order_id", "order_id"), "p_ms", "w_ms",
                            -before_ms, after_ms)
     arrival = [F.greatest("p_recv", "w_recv").alias("recv_time")] if with_arrival else []
-    return joined.select(*PAYMENT_WIDE_COLUMNS, *arrival)
+    return joined.select(*PAYMENT_WIDE_COLUMNS, *arrival, *keep)
 
 
 def payment_wide_json(pw: DataFrame) -> DataFrame:

@@ -61,6 +61,15 @@ def page_events(pages: DataFrame, keep: tuple = ()) -> DataFrame:
                   display_ct="IF(is_click, 0, 1)", click_ct="IF(is_click, 1, 0)")
 
 
+def order_events(wide: DataFrame, pay_wide: DataFrame, offset: str = LOCAL_OFFSET, keep: tuple = ()) -> DataFrame:
+    """The order and payment events of `product_events`."""
+    events = _event(wide, "'order'", "sku_id", local_ms_sql("create_time", offset), keep,
+                    order_sku_num="sku_num", order_amount="split_total_amount", order_id="order_id").union(
+        _event(pay_wide, "'payment'", "sku_id", local_ms_sql("payment_create_time", offset), keep,
+               payment_amount="split_total_amount", paid_order_id="order_id"))
+    return events.where(F.col("event_ms").isNotNull() & F.col("sku_id").isNotNull())
+
+
 def product_events(pages: DataFrame, favor_info: DataFrame, cart_info: DataFrame,
                    wide: DataFrame, pay_wide: DataFrame, refund_info: DataFrame,
                    comment_info: DataFrame, offset: str = LOCAL_OFFSET,
@@ -75,10 +84,7 @@ def product_events(pages: DataFrame, favor_info: DataFrame, cart_info: DataFrame
         page_events(pages, keep),
         _event(favor_info, "'favor'", "sku_id", ms("create_time"), keep, favor_ct="1"),
         _event(cart_info, "'cart'", "sku_id", ms("create_time"), keep, cart_ct="1"),
-        _event(wide, "'order'", "sku_id", ms("create_time"), keep,
-               order_sku_num="sku_num", order_amount="split_total_amount", order_id="order_id"),
-        _event(pay_wide, "'payment'", "sku_id", ms("payment_create_time"), keep,
-               payment_amount="split_total_amount", paid_order_id="order_id"),
+        order_events(wide, pay_wide, offset, keep),
         _event(refund_info, "'refund'", "sku_id", ms("create_time"), keep,
                refund_amount="COALESCE(refund_amount, 0)", refund_order_id="order_id"),
         _event(comment_info, "'comment'", "sku_id", ms("create_time"), keep, comment_ct="1",

@@ -22,7 +22,10 @@ from shopstream.plans.keywords import (
     search_keyword_stats as _search_keyword_stats,
     search_words,
 )
+from shopstream.session import work_dir
+from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import FACT_TABLES
+from shopstream.streaming.order_chain import OrderChain
 from shopstream.warehouse import Warehouse
 
 BUSINESS_TABLES = ("order_detail", "payment_info", "cart_info", "favor_info", "refund_info",
@@ -91,6 +94,16 @@ def order_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).orders_current
 
 
+def order_chain_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts per day in each layer that order, line and payment changes pass as live streams:
+    order-wide and payment-wide topics, product and province statistics."""
+    w = Warehouse(spark, root)
+    folder = work_dir(spark, "order-chain")
+    chain = OrderChain(spark, folder, w.t.base_province, offset=w.offset)
+    chain.drain(*[table_stream(w.t, name) for name in ("order_info", "order_detail", "payment_info")])
+    return chain.reconciled(*chain.write_stats(f"{folder}/stats", w.t.sku_info, w.dims))
+
+
 def province_stats(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders and whole-unit line amounts per province and 10-second window."""
     return Warehouse(spark, root).province_stats

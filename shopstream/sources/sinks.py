@@ -48,6 +48,18 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return rows.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows with the columns of `schema` that the batches before `batch_id`
+    wrote, of each batch's latest attempt. A batch that is replayed sees the
+    same rows again."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    names = [field.split()[0] for field in schema.split(", ")]
+    rows = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(root).where(F.col("batch") < batch_id)
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch", "attempt"], "left_semi").select(*names)
+
+
 def as_csv_value(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows as CSV text in a `value` column, for a topic or a text sink."""
     return df.select(F.to_csv(F.struct(*columns)).alias("value"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.sources.tables import Tables
+
 
 def file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
@@ -16,6 +18,12 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     return reader.parquet(folder)
 
 
+def table_stream(tables: Tables, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table as a stream of its files. The pattern at the end of the
+    path lets the table be a single file as well as a folder."""
+    return file_stream(tables.spark, f"{tables.path(name)}*", tables.schema(name), max_files_per_trigger)
+
+
 def topic_stream(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as (kafka_offset, recv_time, line) rows. Needs the

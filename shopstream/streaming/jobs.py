@@ -247,32 +247,6 @@ def merged_province_stats(spark: SparkSession, partials: str,
         "province_id", *orders.PROVINCE_COLUMNS, "order_count", "order_amount", "dt")
 
 
-def payment_wide_stream(payments: DataFrame, wide: DataFrame, out: str, checkpoint: str,
-                        trigger: Trigger = Trigger(), offset: str = LOCAL_OFFSET) -> StreamingQuery:
-    """Stream-stream interval join of payments with order-wide lines; each
-    match is written as one JSON value to the payment-wide topic folder.
-    Both sides are watermarked at their source with a 1 ms delay, which
-    accepts equal timestamps arriving in later batches."""
-    from shopstream.functions.time import parse_local_time
-    p = payments.withColumn("p_t", parse_local_time("create_time", offset)).withWatermark(
-        "p_t", "1 millisecond")
-    w = wide.withColumn("w_t", parse_local_time("create_time", offset)).withWatermark(
-        "w_t", "1 millisecond")
-    cond = ((p["order_id"] == w["order_id"])
-            & (w["w_t"] >= p["p_t"] - F.expr("INTERVAL 15 MINUTES"))
-            & (w["w_t"] <= p["p_t"] + F.expr("INTERVAL 5 SECONDS")))
-    joined = p.alias("p").join(w.alias("w"), cond, "inner").select(
-        F.col("p.id").alias("payment_id"), F.col("p.payment_type").alias("payment_type"),
-        F.col("p.create_time").alias("payment_create_time"), F.col("w.detail_id").alias("detail_id"),
-        F.col("w.order_id").alias("order_id"), F.col("w.sku_id").alias("sku_id"),
-        F.col("w.split_total_amount").alias("split_total_amount"),
-        F.col("w.create_time").alias("order_create_time"), F.col("w.province_id").alias("province_id"))
-    values = orders.payment_wide_json(joined)
-    sink = (values.writeStream.format("text").option("path", out)
-            .option("checkpointLocation", checkpoint))
-    return trigger.apply(sink).start()
-
-
 def _snapshot_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(batch, out, batch_id)

@@ -6,7 +6,6 @@ import time
 
 from pyspark.sql import functions as F
 
-from shopstream.plans import orders
 from shopstream.sources.sinks import read_batches
 from shopstream.sources.streams import file_stream
 from shopstream.streaming import jobs
@@ -92,11 +91,10 @@ def test_product_stats_stream_matches_batch(spark, scratch):
     assert read_batches(spark, out).count() == before
 
 
-def test_province_and_payment_streams_match_batch(spark, scratch):
+def test_province_stream_matches_batch(spark, scratch):
     w = Warehouse(spark, data_dir(SMALL))
-    wide_dir, pay_dir = os.path.join(scratch, "wide"), os.path.join(scratch, "pay")
+    wide_dir = os.path.join(scratch, "wide")
     stage(_with_flush(w.order_wide), wide_dir, order="detail_id")
-    stage(w.t.payment_info, pay_dir, order="id")
     wide_schema = w.order_wide.schema
     out, ckpt = os.path.join(scratch, "province"), os.path.join(scratch, "ckpt1")
     run(jobs.province_stats_stream(file_stream(spark, wide_dir, wide_schema), out, ckpt))
@@ -104,13 +102,6 @@ def test_province_and_payment_streams_match_batch(spark, scratch):
     expected = w.province_stats
     assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
 
-    topic, ckpt2 = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt2")
-    run(jobs.payment_wide_stream(file_stream(spark, pay_dir, w.t.payment_info.schema),
-                                 file_stream(spark, wide_dir, wide_schema), topic, ckpt2))
-    decoded = spark.read.text(topic).select(
-        F.from_json("value", w.payment_wide.schema).alias("r")).select("r.*")
-    assert spark_rows(decoded) == spark_rows(orders.payment_wide(w.t.payment_info, w.order_wide))
-
 
 def test_word_count_stream_matches_batch(spark, scratch):
     from shopstream.plans import words
