@@ -66,11 +66,12 @@ def bounce_visits(pages: DataFrame, timeout_ms: int = 10_000) -> DataFrame:
 VISITOR_MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 
 
-def visitor_stats(pages: DataFrame, window_ms: int = 10_000, timeout_ms: int = 10_000,
-                  offset: str = LOCAL_OFFSET) -> DataFrame:
+def visitor_totals(pages: DataFrame, visits: DataFrame, bounces: DataFrame, window_ms: int = 10_000,
+                   offset: str = LOCAL_OFFSET) -> DataFrame:
     """Visitors, page views, visits, bounces and dwell time per window and
     (vc, ch, ar, is_new). Each contribution is placed by its own time and
-    attributes; the sparse rows are unioned and summed in one aggregation."""
+    attributes; the sparse rows are unioned and summed in one aggregation.
+    Unique visits and bounces count as their `change` says."""
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
 
@@ -79,11 +80,11 @@ def visitor_stats(pages: DataFrame, window_ms: int = 10_000, timeout_ms: int = 1
                          *[m.get(k, zero).cast("bigint").alias(k) for k in VISITOR_MEASURES])
 
     parts = [
-        sparse(unique_visits(pages, offset), "first_time", uv_ct=one),
+        sparse(visits, "first_time", uv_ct=F.col("change")),
         sparse(pages.where(F.col("event_time").isNotNull()), "event_time", pv_ct=one,
                sv_ct=F.when(F.col("last_page_id").isNull(), one).otherwise(zero),
                dur_sum=F.coalesce(F.col("duration_ms"), zero)),
-        sparse(bounce_rows(pages, timeout_ms), "event_time", uj_ct=one),
+        sparse(bounces, "event_time", uj_ct=F.col("change")),
     ]
     rows = reduce(DataFrame.unionByName, parts)
     stats = rows.groupBy(
@@ -92,6 +93,14 @@ def visitor_stats(pages: DataFrame, window_ms: int = 10_000, timeout_ms: int = 1
     return stats.withColumn("dt", local_date("stt", offset))
 
 
+def visitor_stats(pages: DataFrame, window_ms: int = 10_000, timeout_ms: int = 10_000,
+                  offset: str = LOCAL_OFFSET) -> DataFrame:
+    """The visitor statistics table of all page logs; see `visitor_totals`."""
+    one = F.lit(1)
+    return visitor_totals(pages, unique_visits(pages, offset).withColumn("change", one),
+                          bounce_rows(pages, timeout_ms).withColumn("change", one), window_ms, offset)
+
+
 def visitor_sessions(pages: DataFrame, block_ms: int = 60_000) -> DataFrame:
     """One row per visit: an entry page log and the device's following page
     logs up to its next entry. Visits are numbered by a running count of

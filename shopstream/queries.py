@@ -26,6 +26,7 @@ from shopstream.session import work_dir
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import FACT_TABLES
 from shopstream.streaming.order_chain import OrderChain
+from shopstream.streaming.traffic_chain import TrafficChain
 from shopstream.warehouse import Warehouse
 
 BUSINESS_TABLES = ("order_detail", "payment_info", "cart_info", "favor_info", "refund_info",
@@ -54,6 +55,16 @@ def error_log_summary(spark: SparkSession, root: str) -> DataFrame:
     return traffic.error_log_summary(logs.error_logs(Warehouse(spark, root).app_log))
 
 
+def traffic_chain_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Six traffic measures per day, in the detail layers that raw logs pass as live streams and in the
+    statistics tables made from them."""
+    w = Warehouse(spark, root)
+    folder = work_dir(spark, "traffic-chain")
+    chain = TrafficChain(spark, folder, offset=w.offset)
+    chain.drain(table_stream(w.t, "app_log"))
+    return chain.reconciled(*chain.write_stats(f"{folder}/stats"))
+
+
 def change_routing(spark: SparkSession, root: str) -> DataFrame:
     """Every captured change with the topic or dimension table that its rule names."""
     t = Warehouse(spark, root).t

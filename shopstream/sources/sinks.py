@@ -1,5 +1,4 @@
-"""Sinks: idempotent batch writes for `foreachBatch`, CSV and text exports,
-and the Kafka encoding of rows."""
+"""Sinks: idempotent batch writes for `foreachBatch`, and CSV and text exports."""
 
 from __future__ import annotations
 
@@ -22,12 +21,14 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_parquet(df: DataFrame, root: str, batch_id: int,
-                        partition_by: list[str] | None = None) -> None:
-    """Write one attempt of a micro-batch as Parquet."""
+                        partition_by: list[str] | None = None) -> str:
+    """Write one attempt of a micro-batch as Parquet; returns its folder."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(batch_folder(root, batch_id))
+    folder = batch_folder(root, batch_id)
+    w.parquet(folder)
+    return folder
 
 
 def write_batch_text(df: DataFrame, column: str, root: str, batch_id: int,
@@ -40,40 +41,26 @@ def write_batch_text(df: DataFrame, column: str, root: str, batch_id: int,
     w.text(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
     """Rows written by `write_batch_*`, keeping the latest attempt of every
-    batch; the `batch` column stays, `attempt` is dropped."""
-    rows = spark.read.format(fmt).load(root)
+    batch; the `batch` column stays, `attempt` is dropped. With `schema`, the
+    batches may also all be empty."""
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(f"{schema}, batch BIGINT, attempt STRING")
+    rows = reader.load(root)
     latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return rows.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
     """Rows with the columns of `schema` that the batches before `batch_id`
-    wrote, of each batch's latest attempt. A batch that is replayed sees the
-    same rows again."""
+    wrote. A batch that is replayed sees the same rows again."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    names = [field.split()[0] for field in schema.split(", ")]
-    rows = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(root).where(F.col("batch") < batch_id)
-    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch", "attempt"], "left_semi").select(*names)
+    return read_batches(spark, root, schema=schema).where(F.col("batch") < batch_id).drop("batch")
 
 
 def as_csv_value(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows as CSV text in a `value` column, for a topic or a text sink."""
     return df.select(F.to_csv(F.struct(*columns)).alias("value"))
-
-
-def as_json_value(df: DataFrame) -> DataFrame:
-    """Rows as JSON objects in a `value` column, null fields left out."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
-
-
-def to_topic(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Start writing a `value` column to a Kafka topic (connector needed)."""
-    return (df.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
-            .option("checkpointLocation", checkpoint)
-            .start())

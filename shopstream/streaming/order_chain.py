@@ -41,6 +41,12 @@ PAYMENT_WIDE_REQUIRED = ("payment_id", "order_id", "split_total_amount", "paymen
 _HEADS = "order_id BIGINT, user_id BIGINT, province_id BIGINT"
 _LINES = ("id BIGINT, order_id BIGINT, sku_id BIGINT, sku_num BIGINT, split_total_amount DECIMAL(16,2), "
           "create_time STRING")
+_AMOUNT = "DECIMAL(28,2)"
+_PRODUCT_TOTALS = (f"w_ms BIGINT, sku_id BIGINT, order_id BIGINT, paid_order_id BIGINT, n BIGINT, ts BIGINT, "
+                   f"order_sku_num {_AMOUNT}, order_amount {_AMOUNT}, payment_amount {_AMOUNT}, dt DATE")
+_PROVINCE_TOTALS = (f"w_ms BIGINT, province_id BIGINT, province_name STRING, province_area_code STRING, "
+                    f"province_iso_code STRING, province_3166_2_code STRING, order_id BIGINT, n BIGINT, "
+                    f"order_amount {_AMOUNT}, dt DATE")
 _PAYMENTS = "id BIGINT, order_id BIGINT, payment_type STRING, create_time STRING"
 
 
@@ -179,7 +185,7 @@ def order_stats_stream(spark: SparkSession, wide_topic: Topic, payment_topic: To
 
 
 def _changed(column: str):
-    return F.sum(F.col(column) * F.col("change").cast("decimal(1,0)"))
+    return F.sum(F.col(column) * F.col("change").cast("decimal(1,0)")).cast(_AMOUNT)
 
 
 def _window(window_ms: int) -> list:
@@ -189,7 +195,7 @@ def _window(window_ms: int) -> list:
 def product_stats(spark: SparkSession, state: str, sku_info: DataFrame, current_dims: DataFrame,
                   window_ms: int = 10_000) -> DataFrame:
     """The product statistics table of all partial totals so far, in its usual form; only orders and payments count."""
-    by_order = read_batches(spark, os.path.join(state, "product_totals")).groupBy(
+    by_order = read_batches(spark, os.path.join(state, "product_totals"), schema=_PRODUCT_TOTALS).groupBy(
         "w_ms", "dt", "sku_id", "order_id", "paid_order_id").agg(F.sum("n").alias("n"), F.min("ts").alias("ts"), *[
             F.sum(name).alias(name) for name in ("order_sku_num", "order_amount", "payment_amount")])
     totals = by_order.where("n > 0").groupBy("w_ms", "dt", "sku_id").agg(
@@ -204,8 +210,8 @@ def product_stats(spark: SparkSession, state: str, sku_info: DataFrame, current_
 def province_stats(spark: SparkSession, state: str, window_ms: int = 10_000) -> DataFrame:
     """The province statistics table of all partial totals so far, in its usual form."""
     place = ["province_id", *orders.PROVINCE_COLUMNS]
-    by_order = read_batches(spark, os.path.join(state, "province_totals")).groupBy("w_ms", "dt", *place, "order_id").agg(
-        F.sum("n").alias("n"), F.sum("order_amount").alias("order_amount"))
+    by_order = read_batches(spark, os.path.join(state, "province_totals"), schema=_PROVINCE_TOTALS).groupBy(
+        "w_ms", "dt", *place, "order_id").agg(F.sum("n").alias("n"), F.sum("order_amount").alias("order_amount"))
     stats = by_order.where("n > 0").groupBy("w_ms", "dt", *place).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("order_amount").cast("decimal(20,0)").alias("order_amount"))
     return stats.select(*_window(window_ms), *place, "order_count", "order_amount", "dt")
