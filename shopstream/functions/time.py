@@ -98,10 +98,11 @@ def with_fallback(primary: Column, fallback: Column) -> Column:
     return F.coalesce(primary, fallback)
 
 
-#: The last millisecond of the year 9999.
+#: The first millisecond of the year 1 and the last of the year 9999.
+FIRST_MS = -62_135_596_800_000
 LAST_MS = 253_402_300_799_999
 
 
 def instant(ms: str) -> Column:
-    """The time so many milliseconds after the epoch; null before 1970 or after 9999, as broken clocks send."""
-    return F.when(F.col(ms).between(0, LAST_MS), F.timestamp_millis(F.col(ms)))
+    """The time so many milliseconds after the epoch; null outside the years 1 to 9999, as broken clocks send."""
+    return F.when(F.col(ms).between(FIRST_MS, LAST_MS), F.timestamp_millis(F.col(ms)))

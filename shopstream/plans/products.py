@@ -52,9 +52,8 @@ def page_events(pages: DataFrame, keep: tuple = ()) -> DataFrame:
     ).otherwise(F.array().cast(hit_type))
     shown = F.transform(
         F.filter(F.coalesce(F.col("displays"), F.array()),
-                 lambda d: (d["item_type"] == "sku_id") & d["item"].rlike(r"^-?[0-9]+$")),
-        lambda d: F.struct(F.lit(False).alias("is_click"),
-                           d["item"].try_cast("bigint").alias("sku_id")))
+                 lambda d: (d["item_type"] == "sku_id") & integer_or_null(d["item"]).isNotNull()),
+        lambda d: F.struct(F.lit(False).alias("is_click"), integer_or_null(d["item"]).alias("sku_id")))
     rows = pages.select(epoch_ms("event_time").alias("event_ms"), *keep,
                         F.inline(F.concat(clicks, shown.cast(hit_type))))
     return _event(rows, "IF(is_click, 'click', 'display')", "sku_id", "event_ms", keep,

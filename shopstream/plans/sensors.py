@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import LAST_MS
-from shopstream.functions.text import scaled_hash, split_dropping_trailing, utf16_length
+from shopstream.functions.time import FIRST_MS, LAST_MS
+from shopstream.functions.text import integer_or_null, scaled_hash, split_dropping_trailing, utf16_length
 from shopstream.operators.running import moving_window, running_aggregates
 
-_INT = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _WS = " \t\r\n\f\u000b"
 
 # Offsets per block when running aggregates are split: a sensor's readings
@@ -32,7 +31,7 @@ def _fields(sensor_log: DataFrame) -> DataFrame:
 
 def _valid(df: DataFrame):
     return (F.col("line").isNotNull() & (F.col("_n") == 3) & (F.length("_id") > 0)
-            & F.col("_ts").rlike(_INT) & F.col("_ts").try_cast("bigint").isNotNull()
+            & integer_or_null("_ts").isNotNull()
             & F.col("_temp").rlike(_DECIMAL))
 
 
@@ -43,7 +42,7 @@ def sensor_parse(sensor_log: DataFrame) -> DataFrame:
     ok = f.where(F.coalesce(_valid(f), F.lit(False)))
     ts = F.col("_ts").cast("bigint")
     return ok.select("kafka_offset", F.col("_id").alias("id"), ts.alias("ts"),
-                     F.when(ts.between(0, LAST_MS // 1000), F.timestamp_seconds(ts)).alias("event_time"),
+                     F.when(ts.between(FIRST_MS // 1000, LAST_MS // 1000), F.timestamp_seconds(ts)).alias("event_time"),
                      F.col("_temp").cast("double").alias("temperature"))
 
 
@@ -125,6 +124,19 @@ def window_stats(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
     return g.select("id", F.col("w.end").alias("window_end"), "cnt", "avg_temp")
 
 
+def window_totals(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Count and summed temperature per sensor and window; totals of parts of the readings add up."""
+    g = readings.groupBy("id", F.window("event_time", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("temperature").alias("total"))
+    return g.select("id", F.col("w.end").alias("window_end"), "cnt", "total")
+
+
+def window_means(totals: DataFrame) -> DataFrame:
+    """Count and mean temperature per sensor and window from any number of totals."""
+    return totals.groupBy("id", "window_end").agg(
+        F.sum("cnt").alias("cnt"), (F.sum("total") / F.sum("cnt")).alias("avg_temp"))
+
+
 def moving_avg(readings: DataFrame, rows_back: int = 2,
                block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
     """Count and mean over each reading and up to two before it, per sensor

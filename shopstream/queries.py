@@ -7,6 +7,8 @@ the layer functions of `shopstream.plans` over the tables in that folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from shopstream.plans.keywords import (
 from shopstream.session import work_dir
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import FACT_TABLES
+from shopstream.sources.topics import FolderTopic
+from shopstream.streaming import mirror
 from shopstream.streaming.order_chain import OrderChain
 from shopstream.streaming.traffic_chain import TrafficChain
 from shopstream.warehouse import Warehouse
@@ -71,6 +75,16 @@ def change_routing(spark: SparkSession, root: str) -> DataFrame:
     return routing.route_changes(t.dim_changes, {n: t.get(n) for n in routing.FACTS}, routing.default_rules(spark))
 
 
+def source_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows of the shop database's tables, mirrored from a stream of JSON change messages."""
+    t = Warehouse(spark, root).t
+    folder = work_dir(spark, "mirror")
+    topic = FolderTopic(f"{folder}/messages")
+    topic.publish(mirror.change_messages(t.dim_changes, {n: t.get(n) for n in routing.FACTS}), 0)
+    mirror.mirror_stream(topic.stream(spark), f"{folder}/tables", f"{folder}/checkpoint").awaitTermination()
+    return reduce(DataFrame.unionByName, [mirror.current_rows(spark, f"{folder}/tables", n) for n in mirror.TABLES])
+
+
 def daily_business_report(spark: SparkSession, root: str, last_day: str | int = "20240310") -> DataFrame:
     """One row per day of sales, payments, refunds and traffic, with the change against the day before."""
     w = Warehouse(spark, root, reuse_pages=True)

@@ -274,15 +274,23 @@ def sensor_stats_stream(sensor_log: DataFrame, out: str, checkpoint: str,
 
 
 def sensor_window_stream(sensor_log: DataFrame, out: str, checkpoint: str,
-                         delay: str = "2 seconds", trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Per-sensor window counts and means on a stream with `delay` allowed disorder."""
-    readings = sensors.sensor_parse(sensor_log).withWatermark("event_time", delay)
-    stats = sensors.window_stats(readings)
-    w = (stats.writeStream.outputMode("append").format("parquet").option("path", out)
+                         trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Per-sensor window counts and sums of each micro-batch, for
+    `merged_sensor_windows` to add up. Late readings count in their window."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_parquet(sensors.window_totals(batch), out, batch_id)
+
+    w = (sensors.sensor_parse(sensor_log).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
 
 
+def merged_sensor_windows(spark: SparkSession, partials: str) -> DataFrame:
+    """Per-sensor window counts and means over all readings so far."""
+    return sensors.window_means(read_batches(
+        spark, partials, schema="id STRING, window_end TIMESTAMP, cnt BIGINT, total DOUBLE"))
+
+
 def sensor_export_stream(sensor_log: DataFrame, out: str, checkpoint: str,
                          sensor_id: str = "sensor_1", trigger: Trigger = Trigger()) -> StreamingQuery:
     """One sensor's readings appended as `id,temperature` CSV lines."""

@@ -198,3 +198,20 @@ def test_api_and_sql_forms_agree(spark):
     ]
     for api, sql in pairs:
         assert spark_rows(api) == spark_rows(spark.sql(sql))
+
+
+def test_odd_line_ends_and_early_times(spark):
+    lines = ["a,1,2.5\u2028", "a,1,2.5\x85x", "a,1\u2028,2.5", "a,-3,2.5", "a,-99999999999999,2.5", "a,1,1e5", "a,2,.5 "]
+    log = spark.createDataFrame(list(enumerate(lines)), "kafka_offset bigint, line string")
+    got = sensors.sensor_parse(log).select("kafka_offset", "temperature", F.unix_seconds("event_time").alias("s"))
+    assert sorted(map(tuple, got.collect())) == [(3, 2.5, -3), (4, 2.5, None), (6, 0.5, 2)]
+    assert sensors.sensor_rejects(log).count() == 4
+
+
+def test_displayed_items_are_whole_integers(spark):
+    from shopstream.plans import logs, products
+    shown = ",".join(f'{{"item":"{i}","item_type":"sku_id"}}' for i in ("12", "12\\n", "x", "-7"))
+    line = f'{{"common":{{"mid":"m"}},"page":{{"page_id":"home"}},"displays":[{shown}],"ts":-5000}}'
+    log = spark.createDataFrame([(1, line)], "kafka_offset bigint, line string").withColumn("recv_time", F.current_timestamp())
+    got = products.page_events(logs.page_rows(log)).select("sku_id", "event_ms").collect()
+    assert sorted(map(tuple, got)) == [(-7, -5000), (12, -5000)]

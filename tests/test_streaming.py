@@ -200,13 +200,12 @@ def test_partials_stream_counts_late_rows(spark, scratch):
 def test_sensor_streams_match_batch(spark, scratch):
     from shopstream.plans import sensors
     lines = [f"sensor_{i % 3},{1547718000 + i},{(i * 7) % 13 + 0.5}" for i in range(60)]
-    lines += ["sensor_0,1547719999,1.0"]  # far-future reading that closes every window
+    lines += ["sensor_0,1547719999,1.0", "sensor_0,1547718001,9.0"]  # the last one is half an hour late
     stream, batch = _sensor_source(spark, scratch, lines, chunks=3)
     out, ckpt = os.path.join(scratch, "win"), os.path.join(scratch, "win_ckpt")
     run(jobs.sensor_window_stream(stream, out, ckpt))
-    expected = sensors.window_stats(sensors.sensor_parse(batch)).where("cnt > 0").where(
-        "window_end < timestamp_seconds(1547719990)")
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+    expected = sensors.window_stats(sensors.sensor_parse(batch))
+    assert spark_rows(jobs.merged_sensor_windows(spark, out)) == spark_rows(expected)
     export, ckpt2 = os.path.join(scratch, "export"), os.path.join(scratch, "export_ckpt")
     run(jobs.sensor_export_stream(stream, export, ckpt2, "sensor_1"))
     got = sorted(r.value for r in spark.read.text(export).collect())
