@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopstream.functions.text import integer_or_null
 from shopstream.functions.time import (
     LOCAL_OFFSET, day_number, epoch_ms, local_date, local_hour_start, local_time_text,
     parse_local_time, tumble_end, tumble_start,
 )
+from shopstream.operators.asof import asof_join
 from shopstream.operators.running import moving_window, running_aggregates
 from shopstream.plans.dimensions import current_names
 from shopstream.plans.orders import distinct_payments, latest_by_id
@@ -166,6 +168,43 @@ def unpaid_orders(wide: DataFrame, pay_wide: DataFrame) -> DataFrame:
     return g.join(paid, "order_id", "left_anti")
 
 
+def payment_reconciliation(orders_current: DataFrame, payment_info: DataFrame) -> DataFrame:
+    """Orders whose payments disagree with them, each with the first issue that
+    applies: payments without an order, a paid order without payments, payments
+    for an order in another status, or too much or too little paid. Repeated
+    deliveries of a payment count once."""
+    payments = latest_by_id(payment_info, ["recv_time", "order_id", "total_amount"]).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("total_amount").cast("decimal(26,2)").alias("paid"))
+    due = orders_current.select(F.col("id").alias("order_id"), "order_status", F.col("total_amount").alias("due"))
+    both = due.join(payments, "order_id", "full")
+    is_paid = F.col("order_status").eqNullSafe("paid")
+    issue = (F.when(F.col("order_status").isNull(), "unknown_order")
+             .when(F.col("payments").isNull(), F.when(is_paid, "missing_payment"))
+             .when(~is_paid, "status_behind")
+             .when(F.col("paid") > F.col("due"), "overpaid")
+             .when(F.col("paid") < F.col("due"), "underpaid"))
+    return both.select("order_id", issue.alias("issue"), "order_status", "due",
+                       F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+                       F.coalesce("paid", F.lit(0)).cast("decimal(26,2)").alias("paid")).where("issue IS NOT NULL")
+
+
+def order_attribution(wide: DataFrame, pages: DataFrame, within_ms: int = 24 * 3600 * 1000,
+                      offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Order lines, orders and amount by the page that led to the buyer's last
+    click on the product within `within_ms` before the order. Lines without such
+    a click form one row that isn't credited."""
+    lines = wide.select(
+        "sku_id", F.col("user_id").cast("string").alias("uid"), "order_id", "split_total_amount",
+        epoch_ms(parse_local_time("create_time", offset)).alias("ms")).where("ms IS NOT NULL")
+    clicks = pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")).select(
+        integer_or_null("item").alias("sku_id"), "uid", epoch_ms("event_time").alias("ms"), "last_page_id", "kafka_offset")
+    credited = asof_join(lines, clicks, ["sku_id", "uid"], "ms", within_ms, "kafka_offset")
+    return credited.groupBy(F.col("match").isNotNull().alias("credited"), F.col("match.last_page_id").alias("source")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.sum("split_total_amount").cast("decimal(26,2)").alias("amount"),
+        F.avg((F.col("ms") - F.col("match.ms")) / 1000).alias("avg_delay_s"))
+
+
 def payment_join_misses(payment_info: DataFrame, wide: DataFrame,
                         before_ms: int = 15 * 60 * 1000, after_ms: int = 5 * 1000,
                         offset: str = LOCAL_OFFSET) -> DataFrame:

@@ -140,6 +140,18 @@ def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.unpaid_orders(w.order_wide, w.payment_wide)
 
 
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders paid twice, paid too little, or in a status that doesn't fit the money received."""
+    w = Warehouse(spark, root)
+    return reports.payment_reconciliation(w.orders_current, w.t.payment_info)
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines by the page from which their buyer last clicked on the product."""
+    w = Warehouse(spark, root)
+    return reports.order_attribution(w.order_wide, w.pages)
+
+
 def payment_join_misses(spark: SparkSession, root: str) -> DataFrame:
     """Payments that match no order line in range, with the gap to the nearest line."""
     w = Warehouse(spark, root)

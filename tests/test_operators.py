@@ -92,3 +92,18 @@ def test_times_out_of_range_are_null(spark):
     assert [tuple(r) for r in got] == [(True, None), (False, 12)]
     lines = spark.createDataFrame([(1, "sensor_1,1547718199000000000,35.8")], "kafka_offset long, line string")
     assert [r.event_time for r in sensor_parse(lines).collect()] == [None]
+
+
+def test_asof_join_finds_the_latest_earlier_row(spark):
+    import random
+
+    from shopstream.operators.asof import asof_join
+    rng = random.Random(1)
+    left = [(rng.choice(["a", "b", None]), rng.randint(-40, 90), n) for n in range(200)]
+    right = [(rng.choice(["a", "a", "b", None]), rng.randint(-40, 90), n) for n in range(60)] * 2
+    got = asof_join(spark.createDataFrame(left, "k string, t int, n int"),
+                    spark.createDataFrame(right, "k string, t int, id int"), ["k"], "t", 7, "id")
+    for row in got.collect():
+        near = [(t, i) for k, t, i in right if k == row.k and k and row.t - 7 <= t <= row.t]
+        assert (row.match and (row.match.t, row.match.id)) == max(near, default=None)
+    assert got.count() == len(left)
