@@ -141,17 +141,17 @@ def product_stats(events: DataFrame, sku_info: DataFrame, current_dims: DataFram
     """The product stats table: window totals enriched after aggregation, so
     the lookups touch one row per SKU and window rather than per event.
 
-    Clicks and displays, most of the events, only pass a hash aggregate; the sets
-    of order ids are built from the order, payment and refund events alone.
+    Events are first added up per order id, then per SKU and window, where each
+    order id has one row left, so that counting rows counts distinct orders.
+    Clicks and displays, most of the events, have no order id and shrink to one
+    row per SKU and window in each task.
     """
     w_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(window_ms))
-    sums = events.groupBy(w_start.alias("w_ms"), "sku_id").agg(
+    by_order = events.groupBy(w_start.alias("w_ms"), "sku_id", *ORDER_IDS).agg(
         *[F.sum(c).alias(c) for c in STAT_SUMS], F.min("event_ms").alias("ts"))
-    with_order = events.where(F.coalesce(*ORDER_IDS).isNotNull())
-    counts = with_order.groupBy(w_start.alias("w_ms"), "sku_id").agg(*[
-        F.size(F.collect_set(c)).cast("bigint").alias(n)
-        for c, n in zip(ORDER_IDS, ORDER_COUNTS, strict=True)])
-    totals = sums.join(counts, ["w_ms", "sku_id"], "left").fillna(0, list(ORDER_COUNTS))
+    totals = by_order.groupBy("w_ms", "sku_id").agg(
+        *[F.sum(c).alias(c) for c in STAT_SUMS], F.min("ts").alias("ts"),
+        *[F.count(c).alias(n) for c, n in zip(ORDER_IDS, ORDER_COUNTS, strict=True)])
     totals = totals.withColumns({
         "stt": F.timestamp_millis("w_ms"), "edt": F.timestamp_millis(F.col("w_ms") + F.lit(window_ms)),
         "dt": local_date(F.timestamp_millis("w_ms"), offset)}).drop("w_ms")

@@ -24,7 +24,7 @@ from shopstream.plans.keywords import (
     search_keyword_stats as _search_keyword_stats,
     search_words,
 )
-from shopstream.session import work_dir
+from shopstream.session import work_dir, written
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import FACT_TABLES
 from shopstream.sources.topics import FolderTopic
@@ -317,8 +317,11 @@ def visitor_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """One row per app visit: device, start, end, pages, dwell, entry and exit page."""
-    return traffic.visitor_sessions(Warehouse(spark, root).pages)
+    """Each app visit: device, start, pages, dwell time, entry and exit page."""
+    # Visits are numbered in two passes over the page logs, which are parsed and written once.
+    pages = Warehouse(spark, root).pages.select(
+        "mid", "kafka_offset", "event_time", "page_id", "last_page_id", "duration_ms")
+    return traffic.visitor_sessions(written(pages, "visit-pages"))
 
 
 def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -509,8 +512,9 @@ def duplicate_fact_audit(spark: SparkSession, root: str) -> DataFrame:
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Per input, rows arriving later than the allowed disorder."""
     w = Warehouse(spark, root)
-    inputs = {"page_log": w.page_rows.select(epoch_ms("event_time").alias("time_ms"),
-                                              "recv_time")}
+    # The report reads its inputs twice, so the log's times are parsed and written once.
+    times = w.page_rows.select(epoch_ms("event_time").alias("time_ms"), "recv_time")
+    inputs = {"page_log": written(times, "page-times")}
     for name in BUSINESS_TABLES:
         inputs[name] = audits.fact_times(w.t.get(name), w.offset)
     return audits.late_row_report(inputs)

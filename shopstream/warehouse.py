@@ -19,6 +19,9 @@ from shopstream.plans.keywords import product_keyword_stats, search_keyword_stat
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.tables import Tables
 
+#: Number of partitions over which raw log lines are dealt before they are parsed.
+LOG_PARTITIONS = "spark.shopstream.log.partitions"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, offset: str = LOCAL_OFFSET,
@@ -31,8 +34,11 @@ class Warehouse:
 
     @cached_property
     def app_log(self) -> DataFrame:
-        """The raw log table."""
-        return self.t.app_log
+        """The raw log table. Its lines cost much to parse, so a log of few large
+        splits can be dealt over more tasks with the session setting
+        `LOG_PARTITIONS`; leave it unset where the log has splits for all cores."""
+        partitions = self.spark.conf.get(LOG_PARTITIONS, None)
+        return self.t.app_log.repartition(int(partitions)) if partitions else self.t.app_log
 
     @cached_property
     def page_rows(self) -> DataFrame:
