@@ -27,7 +27,7 @@ def fact_changes(name: str, rows: DataFrame) -> DataFrame:
         op = F.when(F.col("operate_time").isNotNull(), "update").otherwise(op)
     values = F.struct(*[c for c in rows.columns if c != "recv_time"])
     return rows.select(F.lit(name).alias("source_table"), op.alias("op"), F.to_json(values).alias("payload"),
-                       F.unix_micros("recv_time").alias("arrived"), F.lit(None).cast("bigint").alias("seq"))
+                       F.unix_micros(F.col("recv_time").try_cast("timestamp")).alias("arrived"), F.lit(None).cast("bigint").alias("seq"))
 
 
 def dimension_changes(changes: DataFrame) -> DataFrame:
