@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACTS = ("order_info", "order_detail", "payment_info", "cart_info", "favor_info", "refund_info", "comment_info")
@@ -20,33 +20,27 @@ def default_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "source_table string, sink string, target string")
 
 
-def fact_changes(name: str, rows: DataFrame) -> DataFrame:
-    """Rows of a fact table as changes: inserts, or updates once operated on. `arrived` is their arrival in microseconds."""
+def fact_changes(name: str, rows: DataFrame, *keep: Column) -> DataFrame:
+    """Rows of a fact table as changes (source_table, op, payload): inserts, or updates once operated on."""
     op = F.lit("insert")
     if name == "order_info":
         op = F.when(F.col("operate_time").isNotNull(), "update").otherwise(op)
     values = F.struct(*[c for c in rows.columns if c != "recv_time"])
-    return rows.select(F.lit(name).alias("source_table"), op.alias("op"), F.to_json(values).alias("payload"),
-                       F.unix_micros(F.col("recv_time").try_cast("timestamp")).alias("arrived"), F.lit(None).cast("bigint").alias("seq"))
+    return rows.select(F.lit(name).alias("source_table"), op.alias("op"), F.to_json(values).alias("payload"), *keep)
 
 
-def dimension_changes(changes: DataFrame) -> DataFrame:
+def dimension_changes(changes: DataFrame, *keep: Column) -> DataFrame:
     """Captured dimension changes; the payload is the new row, or the old one of a deletion."""
     image = F.when(F.col("op") == "delete", F.col("before")).otherwise(F.col("after"))
     return changes.select(F.col("table_name").alias("source_table"), "op",
-                          F.to_json(F.map_filter(image, lambda _, v: v.isNotNull())).alias("payload"),
-                          F.lit(None).cast("bigint").alias("arrived"), "seq")
-
-
-def all_changes(dim_changes: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """Every change as (source_table, op, payload, arrived, seq); facts have an arrival, dimensions a commit order."""
-    return reduce(DataFrame.unionByName, [fact_changes(n, df) for n, df in facts.items()],
-                  dimension_changes(dim_changes))
+                          F.to_json(F.map_filter(image, lambda _, v: v.isNotNull())).alias("payload"), *keep)
 
 
 def route_changes(dim_changes: DataFrame, facts: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
     """Every change with the sink and target of its table's rule; both null without a rule."""
-    return all_changes(dim_changes, facts).join(rules, "source_table", "left").select("source_table", "op", "sink", "target", "payload")
+    changes = reduce(DataFrame.unionByName, [fact_changes(n, df) for n, df in facts.items()],
+                     dimension_changes(dim_changes))
+    return changes.join(rules, "source_table", "left").select("source_table", "op", "sink", "target", "payload")
 
 
 def write_routed(routed: DataFrame, out: str) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.text import integer_or_null
 from shopstream.functions.time import LOCAL_OFFSET, epoch_ms, parse_local_time
 from shopstream.plans.dimensions import CHANGE_OPS
-from shopstream.plans.routing import DIMENSIONS, FACTS, all_changes
+from shopstream.plans.routing import DIMENSIONS, FACTS, dimension_changes, fact_changes
 from shopstream.sources.sinks import read_batches, write_batch_parquet
 from shopstream.sources.tables import SCHEMAS
 from shopstream.streaming.jobs import Trigger
@@ -29,8 +29,15 @@ TABLES = (*FACTS, *DIMENSIONS)
 
 
 def change_messages(dim_changes: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """Captured changes of the mirrored tables as JSON messages in `value`."""
-    changes = all_changes(dim_changes, facts).where(F.col("source_table").isin(*TABLES))
+    """Captured changes of the mirrored tables as JSON messages in `value`.
+
+    Changes of facts carry their arrival in microseconds, those of dimensions their commit order.
+    """
+    none = F.lit(None).cast("bigint")
+    arrived = F.unix_micros("recv_time").alias("arrived")
+    changes = reduce(DataFrame.unionByName, [fact_changes(n, df, arrived, none.alias("seq")) for n, df in facts.items()],
+                     dimension_changes(dim_changes, none.alias("arrived"), F.col("seq")))
+    changes = changes.where(F.col("source_table").isin(*TABLES))
     return changes.select(F.to_json(F.struct("source_table", "op", "payload", "arrived", "seq")).alias("value"))
 
 
