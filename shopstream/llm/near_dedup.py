@@ -17,7 +17,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.store import stored
@@ -30,10 +31,10 @@ SIMILARITY = 0.8
 ESTIMATE = 0.65
 #: Different texts in a group up to which all its pairs are compared.
 WHOLE = 32
-#: Further bands by each of which a larger group is split.
-SPLITS = 8
 #: Texts picked at random in each larger group that its others are compared with, besides the most central one.
 RANDOM_HUBS = 1
+#: Bytes of text sketched at once; each takes some fifty bytes of arrays.
+SKETCHED_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,7 +95,7 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices([whole]):
+        for batch in slices([whole], size=SKETCHED_BYTES):
             n = batch.num_rows
             owner, hashes, weights = bags(batch["text"])
             signature = signatures(owner, hashes, weights, n)
@@ -115,11 +116,11 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bag": pa.array(sets, pa.binary())})
 
 
-def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(batches: Iterable[pa.RecordBatch], estimate: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.array([np.frombuffer(x.as_buffer(), np.uint8) for x in batch[c]]) for c in ("signature", "other"))
         if len(a):
-            yield batch.select(["u", "v"]).filter(pa.array((a == b).mean(axis=1) >= ESTIMATE))
+            yield batch.select(["u", "v"]).filter(pa.array((a == b).mean(axis=1) >= estimate))
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
 
 
 def _group_members(keys: DataFrame) -> DataFrame:
-    """(text, met, key, band, n): the texts of `keys(text, key, band)` in groups with several labels.
+    """(text, met, key, n): the texts of `keys(text, key)` in groups with several labels.
 
     n is the size of the group, and met the sum of these over a text's groups.
     """
@@ -153,17 +154,17 @@ def _group_members(keys: DataFrame) -> DataFrame:
     shared = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
               .where("low < high").select("key", "n"))
     return (keys.join(shared, "key").groupBy("text")
-            .agg(F.sum("n").alias("met"), F.collect_list(F.struct("key", "band", "n")).alias("groups"))
+            .agg(F.sum("n").alias("met"), F.collect_list(F.struct("key", "n")).alias("groups"))
             .select("text", "met", F.inline("groups")))
 
 
-def _candidates(members: DataFrame, whole: int | None) -> DataFrame:
-    """(u, v), u < v: the pairs of texts to compare, without those whose labels or sizes make that needless.
+def _candidates(members: DataFrame) -> DataFrame:
+    """(u, v), u < v: the pairs of texts to compare first, without those whose labels or sizes make that needless.
 
-    In a group of up to `whole` texts (None: in any) these are all its pairs. In a larger one, each text meets a few hubs:
-    the text that meets most others over all groups, which is the likely origin of many copies, and some picked at random.
+    In a group of up to WHOLE texts these are all its pairs. In a larger one, each text meets a few hubs: the text that
+    meets most others over all groups, which is the likely origin of many copies, and some picked at random.
     """
-    fits = F.lit(True) if whole is None else F.col("n") <= whole
+    fits = F.col("n") <= WHOLE
     small = (members.where(fits).groupBy("key").agg(F.array_sort(F.collect_list("text")).alias("texts"))
              .select("texts", F.posexplode("texts").alias("at", "a"))
              .select("a", F.explode(F.expr("slice(texts, at + 2, size(texts))")).alias("b")))
@@ -172,45 +173,86 @@ def _candidates(members: DataFrame, whole: int | None) -> DataFrame:
     central = F.max(F.struct("met", F.xxhash64("text"), "text"))["text"]
     hubs = large.groupBy("key").agg(F.array_distinct(F.array(central, *picks)).alias("hubs"))
     met = large.join(hubs, "key").select(F.col("text").alias("a"), F.explode("hubs").alias("b"))
-    return (small.unionByName(met).where("a.label != b.label")
+    return _comparable(small.unionByName(met))
+
+
+def _comparable(pairs: DataFrame) -> DataFrame:
+    """(u, v) of the `pairs(a, b)` that could add a link between two labels."""
+    return (pairs.where("a.label != b.label")
             .where(F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size"))
             .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct())
 
 
-def _split(large: DataFrame, labels: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    """(text, key, band): the groups that still have several labels, each split by its next SPLITS bands in turn."""
-    placed = (large.select("text.node", "text.size", "key", "band").join(labels, "node", "left")
-              .withColumn("label", F.coalesce("label", "node")))
-    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    ahead = F.array(*[(F.col("band") + depth * SPLITS + k + 1) % BANDS for k in range(SPLITS)])
-    return (placed.join(mixed.select("key"), "key", "left_semi").join(nodes.select("node", "keys"), "node")
-            .select(F.struct("node", "size", "label").alias("text"), "key", "band", "keys", F.explode(ahead).alias("next"))
-            .select("text", F.xxhash64("key", F.col("keys")[F.col("next")]).alias("key"), "band"))
+def _mixed_groups(placed: DataFrame) -> DataFrame:
+    """The rows of `placed(text, key)` in groups with several labels, with `main`, the label of most texts of the group."""
+    mixed = (placed.groupBy("key", F.col("text.label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n")).where("n > top.n"))
+    return placed.join(mixed.select("key", F.col("top.label").alias("main")), "key")
+
+
+def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # One row per element of each bag.
+    for batch in slices(batches, "bag", SKETCHED_BYTES):
+        owner = pa.array(np.repeat(np.arange(batch.num_rows), pc.binary_length(batch["bag"]).to_numpy() // 4))
+        elements = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in batch["bag"]])
+        yield pa.RecordBatch.from_arrays([*(batch[c].take(owner) for c in ("node", "size", "label")), pa.array(elements)],
+                                         ["node", "size", "label", "element"])
+
+
+def _rare_elements(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(text, key, rest): the rarest fifth, and one more, of the bag of each of `texts(node, size, label)`.
+
+    Two bags with a similarity of four fifths share four fifths of the larger one, so they have one of these in common.
+    rest is the number of elements of the bag that are at least as common.
+    """
+    elements = (texts.join(nodes.select("node", "bag"), "node").select("node", "size", "label", "bag")
+                .mapInArrow(_elements, "node long, size long, label long, element int"))
+    counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "element"))
+    # The small addend keeps rounding from leaving one out.
+    return (elements.join(counts, "element").withColumn("rank", rank)
+            .where(F.col("rank") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1).where("low < high")
+            .select(F.struct("node", "size", "label").alias("text"), F.col("element").alias("key"),
+                    (F.col("size") - F.col("rank") + 1).alias("rest")))
+
+
+def _rivals(groups: DataFrame) -> DataFrame:
+    """(a, b): each text outside its group's main class with every text of the group that can be similar to it.
+
+    Where two texts first meet, in order of rarity, all that they share is still to come.
+    """
+    outside = groups.where("text.label != main").select("key", F.col("text").alias("b"), F.col("rest").alias("rest_b"))
+    needed = (F.col("a.size") + F.col("b.size")) * SIMILARITY / (1 + SIMILARITY) - 1e-6
+    return (groups.select("key", F.col("text").alias("a"), "rest").join(outside, "key")
+            .where(F.least("rest", "rest_b") >= needed).select("a", "b"))
 
 
-def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
     """(u, v): links between the texts `texts(node)` that join all of each class, from their signatures and bags in `nodes`."""
-    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
-            .select(F.struct("node", "size", F.col("node").alias("label")).alias("text"), F.posexplode("keys").alias("band", "key")))
-    links, depth = None, 0
-    while True:
-        members = stored(_group_members(keys), "group-members")
-        # Groups that no band is left to split are compared in full, whatever their size.
-        last = (depth + 1) * SPLITS >= BANDS
-        pairs = stored(_candidates(members, None if last else WHOLE), "pairs")
-        likely = stored(_beside(pairs, nodes, "signature").mapInArrow(_likely, "u long, v long"), "likely-pairs")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        likely = stored(_beside(pairs, nodes, "signature").mapInArrow(lambda it: _likely(it, estimate), "u long, v long"), "likely-pairs")
         paired = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
         compared = stored(nodes.select("node", "bag").join(paired, "node", "left_semi"), "compared-bags")
-        found = stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
-        links = found if links is None else links.unionByName(found)
-        large = members.where(F.col("n") > WHOLE)
-        if last or large.isEmpty():
-            return links
-        labels = connected_components(links).select("node", F.col("component").alias("label"))
-        keys, depth = _split(large, labels, nodes, depth), depth + 1
+        return stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
 
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
+    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
+            .select(F.struct("node", "size", F.col("node").alias("label")).alias("text"), F.explode("keys").alias("key")))
+    members = stored(_group_members(keys), "group-members")
+    links = confirmed(_candidates(members))
+    large = members.where(F.col("n") > WHOLE)
+    if large.isEmpty():
+        return links
+    labels = connected_components(links).select("node", F.col("component").alias("label"))
+    placed = stored(large.select("text.node", "text.size", "key").join(labels, "node", "left")
+                    .select(F.struct("node", "size", F.coalesce("label", "node").alias("label")).alias("text"), "key"), "labelled-members")
+    undecided = stored(_mixed_groups(placed).select("text.*").distinct(), "undecided-texts")
+    groups = stored(_mixed_groups(stored(_rare_elements(undecided, nodes), "rare-elements")), "mixed-groups")
+    return links.unionByName(confirmed(_comparable(_rivals(groups))))
+
+
+def near_duplicates(docs: DataFrame, estimate: float = ESTIMATE) -> DataFrame:
     """One row per row of `docs(doc_id, text)`: doc_id, class_id, class_size, kept.
 
     Two texts are linked when their bags of five-word shingles have a similarity
@@ -222,9 +264,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts with equal bags are handled as one. Groups of up to WHOLE different texts
     with a band in common are compared in full. In larger groups every text is first
-    compared with hubs, which joins most copies of one origin. Groups that still hold
-    several classes are then split by further bands, each in several ways, until they
-    are small enough to compare in full.
+    compared with hubs, which joins most copies of one origin. The texts of groups that
+    still hold several classes are grouped anew by the rarest parts of their bags, and
+    there each is compared with all texts of other classes. Pairs with a smaller share of equal
+    signature components than `estimate` are not compared exactly; 0 compares all.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
     sketches = stored(rows.mapInArrow(_sketch, "doc_id long, row long, size long, digest binary, keys array<long>, signature binary, bag binary"), "bags")
@@ -232,7 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(sketches.groupBy("digest").agg(first.alias("f"), F.count(F.lit(1)).alias("n"))
                    .select("digest", F.col("f.row").alias("node"), F.col("f.doc_id").alias("doc_id"), "n"), "texts")
     nodes = sketches.where("size > 0").withColumnRenamed("row", "node")
-    labels = connected_components(_links(texts, nodes)).select("node", F.col("component").alias("label"))
+    labels = connected_components(_links(texts, nodes, estimate)).select("node", F.col("component").alias("label"))
     placed = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = stored(placed.groupBy("label").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node")).alias("f"), F.sum("n").alias("class_size"))
