@@ -60,23 +60,24 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row per row of `docs(doc_id, text)`: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when they are identical after lower-casing A to Z; a null
-    text counts as empty. The row with the largest doc_id of its group stays. If
-    several rows share that id, each is marked as kept. A null doc_id is
-    smaller than any other. Other columns are ignored.
+    text counts as empty. The row with the largest doc_id of its group stays; of
+    several rows with that id, one does. A null doc_id is smaller than any
+    other. Other columns are ignored.
     """
     plain = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    digests = stored(docs.select("doc_id", F.unhex(F.sha2(plain, 256)).alias("digest")), "digests")
+    digests = stored(docs.select("doc_id", F.unhex(F.sha2(plain, 256)).alias("digest"), F.monotonically_increasing_id().alias("row")),
+                     "digests")
     heavy = stored(heavy_digests(digests, counters), "heavy-digests")
-    winners = (digests.join(F.broadcast(heavy), "digest")
-               .groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    # At most `counters` rows of 48 bytes by construction, whatever the input's size.
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
+    winners = (digests.join(F.broadcast(heavy), "digest").groupBy("digest")
+               .agg(F.max("doc_id").alias("keep_id"), F.max_by("row", order).alias("keeper"), F.count(F.lit(1)).alias("group_size")))
+    # At most `counters` rows of 56 bytes by construction, whatever the input's size.
     winners = stored(winners, "heavy-groups")
     split = digests.join(F.broadcast(winners), "digest", "left")
     frequent = split.where("group_size IS NOT NULL")
     group = Window.partitionBy("digest")
     rare = split.where("group_size IS NULL").select(
-        "digest", "doc_id", F.max("doc_id").over(group).alias("keep_id"),
+        "digest", "doc_id", "row", F.max("doc_id").over(group).alias("keep_id"), F.max_by("row", order).over(group).alias("keeper"),
         F.count(F.lit(1)).over(group).alias("group_size"))
     return frequent.unionByName(rare).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keeper")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
