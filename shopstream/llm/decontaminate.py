@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.store import stored
-from shopstream.llm.words import mix, shingles, slices
+from shopstream.llm.words import SHINGLE_WORDS, mix, shingles, slices, split_words
 
 CONTAINMENT = 0.8
 #: Window lengths in shingles; an item of n shingles uses the longest one up to a quarter of n, or the first.
@@ -89,14 +89,55 @@ def _key_filter(windows: DataFrame) -> np.ndarray:
     return total
 
 
+def _short_items(items: DataFrame) -> DataFrame:
+    """(item_id, words, keys) of the items with fewer words than a shingle; the one key stands for all its words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            counts = np.diff(split_words(batch["text"])[0])
+            for n in range(1, SHINGLE_WORDS):
+                found = np.flatnonzero(counts == n)
+                offsets, hashes = shingles(batch["text"].take(pa.array(found)), n)
+                yield pa.RecordBatch.from_pydict({
+                    "item_id": batch["item_id"].take(pa.array(found)), "words": pa.array(np.full(len(found), n), pa.int32()),
+                    "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))})
+
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, words int, keys array<long>")
+
+
+def _short_contaminations(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id, containment) of short items, found as runs of their own length; None if there are no such items."""
+    short = stored(_short_items(items), "short-items")
+    lengths = [r["words"] for r in short.select("words").distinct().collect()]
+    if not lengths:
+        return None
+    known = docs.sparkSession.sparkContext.broadcast(_key_filter(short))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = known.value
+        for batch in slices(batches):
+            for n in lengths:
+                offsets, hashes = shingles(batch["text"], n)
+                hit = np.ones(len(hashes), bool)
+                for bits in _bits(hashes):
+                    hit &= bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+                owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[hit]
+                found = np.unique(np.rec.fromarrays([owner, hashes[hit].view(np.int64)], names="owner,key"))
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(found.owner)), "key": pa.array(found.key)})
+
+    runs = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, key long")
+    return (runs.join(short.select("item_id", F.col("keys")[0].alias("key")), "key")
+            .select("doc_id", "item_id", F.lit(1.0).alias("containment")))
+
+
 def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for each item that a document contains to four fifths or more.
 
     Containment is the share of the item's distinct five-word shingles that occur
     close together in the document: within the item's own length, or a little more.
     Words are lower-cased and separated by ASCII white space. An item of one
-    to four words has one shingle, of all of them, and is only found in a document
-    of just these words; items and documents without words match nothing. Rows
+    to four words is found wherever these stand in a row; items and documents
+    without words match nothing. Rows
     that repeat a doc_id or item_id count as one, with the largest containment.
     """
     windows = stored(item_windows(items), "item-windows")
@@ -143,7 +184,9 @@ def contaminations(docs: DataFrame, items: DataFrame) -> DataFrame:
                   .join(windows.select("item_id", F.explode("keys").alias("key")), "key")
                   .select("stretch", "item_id").distinct())
     shared = F.size(F.array_intersect("shingles", "near")) / F.size("shingles")
-    return (candidates.join(stretches.select("stretch", "doc_id", "near"), "stretch")
-            .join(windows.select("item_id", "shingles"), "item_id")
-            .select("doc_id", "item_id", shared.alias("containment")).where(F.col("containment") >= CONTAINMENT)
+    found = (candidates.join(stretches.select("stretch", "doc_id", "near"), "stretch")
+             .join(windows.select("item_id", "shingles"), "item_id")
+             .select("doc_id", "item_id", shared.alias("containment")).where(F.col("containment") >= CONTAINMENT))
+    short = _short_contaminations(docs, items)
+    return ((found if short is None else found.unionByName(short))
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
