@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ COMMON_WORDS = (
     "el los las y del por con para una no su al lo como más").split()
 FEATURES = 400
 RIDGE = 1.0
-#: Labelled rows that the fit may use; with more, an even share by doc_id is taken.
+#: Labelled documents that the fit may use; with more, an even share by doc_id is taken.
 MOST_ROWS = 200_000
 FOLDS = 4  # one of them calibrates
 
@@ -120,15 +119,24 @@ def isotonic(values: np.ndarray, means: np.ndarray, counts: np.ndarray) -> tuple
     return total[:, 0] / total[:, 2], total[:, 1] / total[:, 2]
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, features) of each row of `docs(doc_id, text)`."""
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, quality, features) of the documents that `labels(doc_id, quality)` names, MOST_ROWS labels at most.
+
+    Labels that repeat a doc_id count as one, with their mean; null labels are left out.
+    """
+    labels = stored(labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
+                    .groupBy("doc_id").agg(F.avg("quality").alias("quality")), "labels")
+    share = int(1_000_000 * min(1, MOST_ROWS / max(1, labels.count())))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = statistics(batch["text"])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "features": _lists(found)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "quality": batch["quality"],
+                                              "features": _lists(statistics(batch["text"]))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, features array<double>")
+    # About MOST_ROWS labels of 16 bytes each are broadcast, so that texts stay where they are read.
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(picked), "doc_id")
+            .select("doc_id", "quality", "text").mapInArrow(run, "doc_id long, quality double, features array<double>"))
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -140,16 +148,13 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def fit(labelled: DataFrame) -> QualityModel:
-    """Fit `labelled(doc_id, features, quality)`; rows with a null label are left out."""
-    rows = labelled.where("quality IS NOT NULL")
-    total = rows.count()
-    if not total:
-        raise ValueError("no labelled rows to learn from")
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, MOST_ROWS / total))
-    # At most MOST_ROWS rows of a few numbers each, in as many tasks as the bound allows for.
-    rows = stored(rows.where(share).withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)))
-                  .repartition(16), "labelled-statistics")
-    width = len(rows.select("features").first()["features"])
+    """Fit `labelled(doc_id, quality, features)`. Without rows to learn from, every score is 0.5."""
+    # A few numbers for each of a bounded number of rows.
+    rows = stored(labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS))).repartition(16),
+                  "labelled-statistics")
+    width = statistics(pa.array([""])).shape[1]
+    if rows.isEmpty():
+        return QualityModel(np.zeros(width), np.ones(width), np.append(np.zeros(FEATURES + width), 0.5), np.zeros(1), np.full(1, 0.5))
     moments = rows.select(*[f(F.col("features")[i]) for i in range(width) for f in (F.avg, F.stddev_pop)]).first()
     mean = np.array(moments[0::2])
     scale = np.maximum(np.array(moments[1::2]), 1e-6)
@@ -185,26 +190,25 @@ def fit(labelled: DataFrame) -> QualityModel:
     return QualityModel(mean, scale, weights, raw, calibrated)
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, QualityModel]:
-    """Statistics of all documents, and a model of `labels(doc_id, quality)`."""
-    features = stored(text_statistics(docs), "text-statistics")
-    return features, fit(features.join(labels.select("doc_id", "quality"), "doc_id"))
+def _scores(model: QualityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in slices(batches):
+        yield batch, model.score(statistics(batch["text"]))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of each row of `docs(doc_id, text)`; the score is the probability of quality 1.
 
     A null text counts as empty, and empty texts get a score like others. Scores
-    depend on texts alone. Labels without a document, and null labels, are not used.
+    depend on texts alone, so rows that repeat get the same one. Labels without a
+    document, and null labels, are not used. Other columns are ignored.
     """
-    features, model = learn(docs, labels)
+    model = fit(labelled_statistics(docs, labels))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch["doc_id"], "score": model.score(_matrix(batch["features"]))})
+        for batch, scores in _scores(model, batches):
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": scores})
 
-    return features.mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
@@ -212,11 +216,11 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
 
     Texts are scored where they are read and are never shuffled.
     """
-    _, model = learn(docs, labels)
+    model = fit(labelled_statistics(docs, labels))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string(), from_pandas=True)})
-        return pd.Series(np.concatenate([model.score(statistics(part["text"])) for part in slices([batch])]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(scores for _, scores in _scores(model, [batch]))]))
 
     return docs.where(score("text") >= least)
