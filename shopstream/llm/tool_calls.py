@@ -84,21 +84,31 @@ def _serialised(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 without references, else one more than the highest level referred to.
 
-    Calls in or behind a circle get no row. There is one round per level.
+    Calls in or behind a circle get no row. A call that waits for one other only is replaced, wherever it is referred to, by
+    what it waits for. Each round so doubles the length of the chains that are followed.
     """
     ids = ["conv_id", "call_id"]
-    needs = stored(
-        calls.select(*ids, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE)))).alias("other"))
-        .join(calls.select("conv_id", F.col("call_id").alias("other")), ["conv_id", "other"]), "references")
-    done = newest = stored(calls.select(*ids).join(needs, ids, "left_anti").withColumn("level", F.lit(0)), "levels")
-    while not newest.isEmpty():
-        known = done.select("conv_id", F.col("call_id").alias("other"), "level")
-        open_ones = needs.join(done, ids, "left_anti").join(known, ["conv_id", "other"], "left")
-        newest = stored(open_ones.groupBy(*ids).agg(
-            F.count(F.when(F.col("level").isNull(), 1)).alias("waiting"), (F.max("level") + 1).alias("level"))
-            .where("waiting = 0").select(*ids, "level"), "levels")
-        done = done.unionByName(newest)
-    return done
+    longest = calls.count()
+    references = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE))))
+    needs = (calls.select(*ids, references.alias("other"))
+             .join(calls.select("conv_id", F.col("call_id").alias("other")), ["conv_id", "other"]))
+    # A step leads to another call, or to none: then its length is a level.
+    steps = stored(calls.select(*ids).join(needs, ids, "left").select(
+        *ids, "other", F.when(F.col("other").isNull(), 0).otherwise(1).cast("long").alias("length"), F.lit(True).alias("moved")), "steps")
+    while True:
+        single = (steps.groupBy(*ids).agg(F.count(F.lit(1)).alias("n"), F.max("other").alias("next"), F.max("length").alias("further"))
+                  .where("n = 1").select("conv_id", F.col("call_id").alias("other"), "next", "further"))
+        waiting, moved = steps.agg(F.max(F.col("other").isNotNull()), F.max("moved")).first()
+        if not (waiting and moved):
+            return single.where(F.col("next").isNull() & (F.col("further") < longest)).select(
+                "conv_id", F.col("other").alias("call_id"), F.col("further").cast("int").alias("level"))
+        # No way without a circle has as many steps as there are calls.
+        length = F.least(F.col("length") + F.coalesce("further", F.lit(0)), F.lit(longest))
+        moved = steps.where("other IS NOT NULL").join(single, ["conv_id", "other"], "left").select(
+            *ids, F.when(F.col("further").isNull(), F.col("other")).when(length < longest, F.col("next")).alias("other"),
+            length.alias("length"), F.col("further").isNotNull().alias("moved"))
+        steps = stored(steps.where("other IS NULL").withColumn("moved", F.lit(False)).unionByName(moved)
+                       .groupBy(*ids, "other").agg(F.max("length").alias("length"), F.max("moved").alias("moved")), "steps")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
