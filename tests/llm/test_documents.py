@@ -37,6 +37,16 @@ def test_equal_texts_keep_the_largest_id(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # The first text is frequent enough to be handled apart; ids repeat and are null.
+    rows = [(n % 7 or None, "Frequent") for n in range(300)] + [(n // 3, f"text {n // 3}") for n in range(90)] + [(None, "x"), (None, "X")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), counters=8).toPandas()
+    groups = got.groupby("text_sha256")
+    assert len(got) == len(rows) and (groups["kept"].sum() == 1).all() and (groups["group_size"].first() == groups.size()).all()
+    kept = got[got["kept"]].set_index("text_sha256").sort_index()
+    assert (kept["doc_id"].fillna(-1) == groups["doc_id"].max().fillna(-1)).all()
+
+
 def test_near_copies_share_a_class(docs):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect() if r.doc_id != 11}
     assert {got[i].class_id for i in (1, 2, 3)} == {1} and {got[i].class_id for i in (5, 6, 7)} == {5}
@@ -60,6 +70,10 @@ def test_contained_items_are_found(spark, docs):
                                   "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.contaminations(docs, items).collect()}
     assert got == {(10, 1), (8, 4), (9, 4)}
+    rows = [(n, f"{text(n)} {end} {text(n + 50)}") for n, end in enumerate(["Blue  moon rising", "blue rising moon", "blue moon", "moon"])]
+    short = spark.createDataFrame([(1, "blue moon"), (2, "BLUE moon rising"), (3, "moon"), (3, "moon"), (4, "sun")], items.schema)
+    found = decontaminate.contaminations(spark.createDataFrame(rows, "doc_id long, text string"), short).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 2), (0, 3), (1, 3), (2, 1), (2, 3), (3, 3)]
     assert decontaminate.contaminations(docs, items.limit(0)).count() == 0
 
 
@@ -110,6 +124,10 @@ def test_quality_separates_unseen_texts(spark):
     got = {r.doc_id: r.score for r in scores.collect()}
     assert len(got) == 402 and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= 0.5) == i % 2 for i in range(300, 400)]) > 0.95
+    assert quality.quality_scores(table.limit(0), table).count() == 0
+    # Without labels nothing is known, and nothing is rejected.
+    assert {r.score for r in quality.quality_scores(odd, table.limit(0)).collect()} == {0.5}
+    assert quality.good_documents(odd, table.limit(0)).count() == 2
 
 
 def test_scores_count_tokens_and_form_a_distribution(spark, docs):

@@ -50,3 +50,15 @@ def test_calls_follow_what_they_refer_to(spark):
         (1, "c"): "arguments.x is not of type integer", (1, "d"): "unknown tool", (1, "e"): "arguments are not JSON",
         (1, "f"): "circular references", (2, "a"): "no result"}
     assert mismatch([1, True], {"type": "array", "items": {"type": "integer"}}) == "arguments[1] is not of type integer"
+
+
+def test_levels_of_long_chains_and_circles(spark):
+    refs = {n: [n - 1] for n in range(1, 200)} | {0: [], 300: [199, 5], 301: [300, 0], 400: [401], 401: [402], 402: [400], 403: [402, 1],
+                                                 500: [501, 502], 501: [500, 502], 502: [500, 501], 503: [500]}
+    rows = [(1, f"c{n}", n, "t", str([{"$result": f"c{k}"} for k in to]).replace("'", '"')) for n, to in refs.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, turn long, name string, arguments string")
+    results = calls.selectExpr("conv_id", "call_id", "turn", "'r' AS content")
+    tools = spark.createDataFrame([("t", "{}")], "name string, schema string")
+    got = {int(r.call_id[1:]): r.level for r in link_tool_calls(calls, results, tools).collect()}
+    assert got == {n: n if n < 200 else {300: 200, 301: 201}.get(n) for n in refs}
+    assert link_tool_calls(calls.limit(0), results, tools).count() == 0
