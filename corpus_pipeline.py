@@ -25,34 +25,38 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc): the rows of `docs` as one column each, beside a key of their own.
 
-    Of rows that share a doc_id, those with equal texts are reduced to one. Rows
-    without a doc_id stay.
+    A doc_id may be null or repeat. `docs` is read from files, so that a row gets the same key each time.
     """
-    ids = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("any"), F.min("kept").alias("all"))
-    ids = stored(ids.where(~F.col("all")), "near-duplicate-ids")
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
-    repeated = ids.where("any").select("doc_id")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept.select(docs.columns)
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return _keyed(docs).join(rows, "row", "left_anti").select("doc.*")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return _keyed(docs).select(F.col("row").alias("doc_id"), "doc.text")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each class of near-duplicates."""
+    return _without(docs, stored(near_duplicates(_texts(docs)).where("NOT kept").select(F.col("doc_id").alias("row")), "near-duplicates"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contaminations(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    ids = stored(leaks.select("doc_id").distinct(), "leaking-ids")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    leaks = contaminations(_texts(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, stored(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them; those it leaves out go."""
-    copies = stored(mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-                    .withColumnRenamed("doc_id", "id"), "copies")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id"))).where("copies > 0")
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns))
+    """Documents as often as the mix takes them; those it leaves out go. Rows that share a doc_id are taken equally often."""
+    copies = stored(mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")), "copies")
+    return (_keyed(docs).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).where("copies > 0")
+            .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*"))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
