@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopstream.session import written
+
 
 def with_watermark_max(df: DataFrame, time_ms: str, arrival: str, keys: list[str] | None = None,
                        bucket_ms: int = 1000) -> DataFrame:
@@ -20,10 +22,11 @@ def with_watermark_max(df: DataFrame, time_ms: str, arrival: str, keys: list[str
     Arrivals are cut into buckets of `bucket_ms`. The maxima of whole earlier
     buckets come from a per-bucket table (one row per key and bucket, small
     next to the rows) with a running maximum; the rest comes from a window
-    inside each bucket. No task ever sorts a whole stream.
+    inside each bucket. No task ever sorts a whole stream. Both read the rows,
+    which are therefore computed once and written to the work folder.
     """
     keys = keys or []
-    rows = df.withColumn("_arr_us", F.unix_micros(F.col(arrival))).withColumn(
+    rows = written(df, "arrived-rows").withColumn("_arr_us", F.unix_micros(F.col(arrival))).withColumn(
         "_bkt", F.floor(F.col("_arr_us") / F.lit(bucket_ms * 1000)))
     per_bucket = rows.groupBy(*keys, "_bkt").agg(F.max(time_ms).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

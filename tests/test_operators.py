@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators.components import connected_components
 from shopstream.operators.frequent import frequent_items
@@ -35,6 +36,18 @@ def test_late_flags_match_brute_force(spark, bucket_ms):
     assert got == brute_late(rows, 2000)
 
 
+def test_late_flags_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(t):
+        computed.add(1)
+        return t
+
+    rows = spark.range(50).select(F.udf(counted, "long")("id").alias("t"), F.timestamp_seconds("id").alias("arr"))
+    assert late_flags(rows, "t", "arr", 2000).where("is_late").count() == 0
+    assert computed.value == 50
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(3)
     edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(70)] + [(7, 7), (100, 101)]
