@@ -161,16 +161,19 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
                      "notice-windows")
     literals = [r["key"] for r in windows.select("key").distinct().collect()]
     parts = [r["words"] for r in known.select("words").collect()]
+    shingles = [r["s"] for r in known.select(F.explode("all").alias("s")).distinct().collect()]
     if not literals:
         return docs.select(F.col("doc_id").cast("long"), F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
     longest = max(map(len, parts))
 
-    # A text with a notice has one of these words, so no match is lost here.
+    # A text with a notice has one of these words, and a window that meets one of a notice's windows has their least shingle
+    # in common with it, so no match is lost here. Few texts are left whose windows need keys.
     text, some = F.lower("text"), F.lit(False)
     for word in _anchors(parts):
         some = some | text.contains(word)
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").where(some)
-                   .select("doc_id", _shingles(F.col("text")).alias("found")), "text-shingles")
+                   .select("doc_id", _shingles(F.col("text")).alias("found"))
+                   .where(F.arrays_overlap("found", F.lit(shingles))), "text-shingles")
 
     def hits(length: int, band: int) -> Column:
         places = _starts(F.col("found"), length, max(1, length // 2))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopstream.llm import context_tree, decontaminate, exact_dedup, licenses, mixing, near_dedup, quality, token_files
+from shopstream.llm import context_tree, decontaminate, exact_dedup, licenses, mixing, near_dedup, quality, store, token_files
 
 WORDS = [f"{a}{b}" for a in ("ba", "co", "du", "fe", "gi", "ho", "ju") for b in ("lan", "mer", "nis", "por", "ques", "tra")]
 
@@ -187,6 +187,20 @@ def test_word_order_tells_in_scores(spark):
     assert got[100].score > 0.5 * got[101].score and got[100].bytes == len(rows[-1][1]) + 2
 
 
+def test_only_texts_that_share_words_with_a_notice_are_searched_for_licenses(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = store.stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(licenses, "stored", kept)
+    rows = [(1, "This tool was released under the MIT License in spring"), (2, "a license of another kind, released by mozilla and apache")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(1, "MIT")]
+    assert [r.doc_id for r in tables["text-shingles"].collect()] == [1]
+
+
 def test_licenses_are_told_from_their_relatives(spark):
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
               "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
