@@ -77,11 +77,11 @@ def item_windows(items: DataFrame) -> DataFrame:
 def _key_filter(windows: DataFrame) -> np.ndarray:
     # One filter of FILTER_BITS per task, from a fixed number of tasks.
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(FILTER_BITS, bool)
+        found = np.zeros(FILTER_BITS // 8, np.uint8)
         for batch in batches:
             for bits in _bits(batch["keys"].flatten().to_numpy().view(np.uint64)):
-                found[bits] = True
-        yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
+                np.bitwise_or.at(found, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
+        yield pa.RecordBatch.from_pydict({"bits": pa.array([found.tobytes()], pa.binary())})
 
     total = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in windows.select("keys").coalesce(4).mapInArrow(run, "bits binary").toLocalIterator():

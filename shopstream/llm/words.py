@@ -23,7 +23,10 @@ _LOWER[65:91] += 32
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about `size` bytes of text (one row at least)."""
+    """Cut record batches so that each piece holds about `size` bytes of text (one row at least).
+
+    After each batch, Arrow's free memory goes back to the system: a Python worker runs tasks of many steps in turn.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -33,6 +36,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
 
 
 def plain_bytes(texts: pa.Array, lower: bool = True) -> pa.Array:

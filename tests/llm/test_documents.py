@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopstream.llm import context_tree, decontaminate, exact_dedup, licenses, mixing, near_dedup, quality, store, token_files
+from shopstream.llm import context_tree, decontaminate, exact_dedup, licenses, mixing, near_dedup, quality, store, token_files, words
 
 WORDS = [f"{a}{b}" for a in ("ba", "co", "du", "fe", "gi", "ho", "ju") for b in ("lan", "mer", "nis", "por", "ques", "tra")]
 
@@ -201,6 +202,20 @@ def test_only_texts_that_share_words_with_a_notice_are_searched_for_licenses(spa
     assert [r.doc_id for r in tables["text-shingles"].collect()] == [1]
 
 
+def test_sliced_batches_give_free_memory_back(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    pool = Pool()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"text": ["one", "two", None]})
+    assert [b.num_rows for b in words.slices([batch, batch], size=3)] == [1, 2, 1, 2]
+    assert pool.released == 2
+
+
 def test_licenses_are_told_from_their_relatives(spark):
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
               "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
