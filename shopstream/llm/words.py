@@ -1,6 +1,6 @@
 """Vectorised word handling shared by the text operators.
 
-A word is a run of characters other than ASCII white space. Texts are handled in slices of a few megabytes, so a task's
+A word is a run of characters other than ASCII white space. Texts are handled in slices of about a megabyte, so a task's
 memory does not depend on how long its texts are or how many it has.
 """
 
@@ -13,7 +13,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: Text handled at once; its words take some fifty times as much memory in arrays.
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACED = np.arange(256, dtype=np.uint8)
