@@ -30,6 +30,8 @@ TOP = 2  # contexts shorter than this are weighted on the driver
 #: Words, and grams, whose counts or scores travel with the tasks; rarer ones are joined.
 FREQUENT = 1 << 16
 FREQUENT_GRAMS = 1 << 19
+#: Grams that a task counts before it passes them on, at about 50 bytes each.
+COUNTED_GRAMS = 1 << 21
 BASE_SMOOTHING = 0.1
 _LN2 = np.log(2)
 
@@ -43,10 +45,21 @@ def _log_factorials(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
+_COUNTS = np.arange(1 << 16, dtype=float)
+_SMALL = {shift: _log_factorials(_COUNTS + shift) for shift in (0.5, 1.0)}
+
+
+def _log_gamma(counts: np.ndarray, shift: float) -> np.ndarray:
+    # Nearly all counts are small, and looked up.
+    small = counts < len(_COUNTS)
+    out = _SMALL[shift][np.where(small, counts, 0).astype(np.int64)]
+    out[~small] = _log_factorials(counts[~small] + shift)
+    return out
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that a Krichevsky-Trofimov estimator gives to a sequence with these counts."""
-    return (_log_factorials(zeros + 0.5) + _log_factorials(ones + 0.5)
-            - _log_factorials(zeros + ones + 1.0) - np.log(np.pi))
+    return _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - _log_gamma(zeros + ones, 1.0) - np.log(np.pi)
 
 
 class Level:
@@ -118,13 +131,29 @@ def text_grams(offsets: np.ndarray, codes: np.ndarray, words: pa.Array) -> tuple
     return owner, gram
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of the counts of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
+
+
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_batch(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        return pa.RecordBatch.from_pydict({"gram": keys.view(np.int64), "n": n})
+
+    held, size = [], 0
     for batch in slices(batches):
         owner, gram = text_grams(*split_words(batch["text"]))
-        keys, where = np.unique(gram, return_inverse=True)
-        learned = batch["learned"].to_numpy(zero_copy_only=False)
-        n = np.bincount(where, learned[owner], minlength=len(keys))
-        yield pa.RecordBatch.from_pydict({"gram": keys.view(np.int64), "n": n.astype(np.int64)})
+        held.append(_summed(gram, batch["learned"].to_numpy(zero_copy_only=False)[owner]))
+        size += len(held[-1][0])
+        if size >= COUNTED_GRAMS:
+            yield row_batch(held)
+            held, size = [], 0
+    if held:
+        yield row_batch(held)
 
 
 def gram_probabilities(rows: DataFrame) -> DataFrame:
@@ -212,13 +241,13 @@ def corpus_scores(docs: DataFrame, learn: Column) -> DataFrame:
             offsets, codes, words = split_words(batch["text"])
             learned = np.repeat(batch["learned"].to_numpy(zero_copy_only=False), np.diff(offsets))
             yield pa.RecordBatch.from_pydict({
-                "h": _hashes(words), "word": words.cast(pa.string()),
+                "h": _hashes(words),
                 "c": pa.array(np.bincount(codes, learned, minlength=len(words)).astype(np.int64))})
 
-    words = rows.mapInArrow(count, "h long, word string, c long").groupBy("h").agg(F.min("word").alias("word"), F.sum("c").alias("c"))
+    words = rows.mapInArrow(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
     ends = rows.where("learned").count()
-    # The end of text is the empty word, which no text can contain.
-    end = docs.sparkSession.createDataFrame([(0, "", ends)], "h long, word string, c long")
+    # The end of text has the key 0.
+    end = docs.sparkSession.createDataFrame([(0, ends)], "h long, c long")
     vocabulary = stored(words.unionByName(end), "vocabulary")
     total, distinct = vocabulary.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1))).first()
     total, distinct = total or 0, distinct or 0

@@ -231,3 +231,9 @@ def test_licenses_are_told_from_their_relatives(spark):
     rows.append((100, "licensed under the GNU General Public License, version 2"))
     got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [*enumerate(notices), (100, "GPL-2.0")]
+
+
+def test_grams_are_counted_over_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["same text"] * 5, "learned": [True] * 4 + [False]})
+    counts = pa.Table.from_batches(context_tree._gram_counts(batch.slice(k, 1) for k in range(5))).to_pydict()
+    assert len(counts["gram"]) == len(set(counts["gram"])) == 11 and set(counts["n"]) == {4}
