@@ -1,20 +1,15 @@
 """Collocations by partitioned phrase mining.
 
-If a phrase is frequent in the whole corpus, it is also frequent in at least one
-shard of it, measured against the shard's share of all words. So each shard, up
-to SHARD_WORDS words in one task, is mined completely at its lowered support; the
-phrases that any shard reports are the candidates, and a second pass counts just
-these exactly over all texts.
-
-Both passes run once for each phrase length, as a frequent phrase consists of
-frequent shorter ones. Shards mine 64-bit keys of phrases, and sets of phrases
-travel to the tasks as bit filters of a fixed size. Equal keys and filters only
-ever add candidates; these are counted exactly like the rest, so that this costs
-time but changes no result.
-
-Shards stay the same size however large the corpus is. When there are more of
-them than the support, a single occurrence passes, and only the frequent shorter
-phrases keep the candidates few; choose a support that grows with the corpus.
+Phrases are mined length by length, as a frequent phrase consists of frequent
+shorter ones. For each length a first pass finds the candidates. Every task counts
+64-bit keys of the phrases whose shorter parts are frequent, in shards of
+SHARD_WORDS words; a shard sends its counts on as one packed row for each range of
+keys, and the tasks that own a range add them up. A second pass counts just the
+phrases whose keys reach the support exactly, over all texts.
+
+Sets of phrases travel to the tasks as bit filters of a fixed size. Equal keys and
+filters only ever add candidates; these are counted exactly like the rest, so that
+this costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -31,16 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.filters import KEY_BYTES, key_filter, passes
 from shopstream.llm.store import stored
 from shopstream.llm.words import mix, slices
 
-#: Words that a task mines together, at about 30 bytes each.
-SHARD_WORDS = 12_000_000
+#: Words whose phrases a task counts before it sends them on, at about 30 bytes each.
+SHARD_WORDS = 4_000_000
+#: Ranges of phrase keys that are added up apart from each other.
+RANGES = 1024
 #: Text that a task counts together. It needs about 20 times as much memory.
-COUNTED_BYTES = 16 << 20
-_BLOCK = 1 << 20
-#: Bits of a phrase filter, as a power of two: 8 MB.
-FILTER_BITS = 26
+COUNTED_BYTES = 8 << 20
 _COUNTED = "lang string, phrase string, key long, a long"
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -127,42 +122,6 @@ def counted_together(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
         yield Words.of(held)
 
 
-def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(marks, left) of the words of each shard of a partition; `left` stops at 255."""
-    marks, left, size = [], [], 0
-    for batch in slices(batches):
-        words = Words.of([batch])
-        if size and size + len(words.word) > SHARD_WORDS:
-            yield np.concatenate(marks), np.concatenate(left)
-            marks, left, size = [], [], 0
-        marks.append(words.marks(words.lang, words.word))
-        left.append(np.minimum(words.left, 255).astype(np.uint8))
-        size += len(words.word)
-    if size:
-        yield np.concatenate(marks), np.concatenate(left)
-
-
-def phrase_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for every `key`, two for each; a few other keys have theirs set too."""
-    low = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    high = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = keys.select(F.explode(F.array(low, high)).alias("bit"))
-    # 2 ** FILTER_BITS / 64 rows at most.
-    words = bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS int))")).alias("word")).toArrow()
-    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    out[words["place"].to_numpy()] = words["word"].to_numpy()
-    return out.view(np.uint64)
-
-
-def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys a filter lets through."""
-    through = np.ones(len(keys), bool)
-    for bit in (keys & np.uint64((1 << FILTER_BITS) - 1), keys >> np.uint64(64 - FILTER_BITS)):
-        through &= (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return through
-
-
 def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(map(lambda words: words.phrases(1, np.arange(len(words.word))),
@@ -175,37 +134,74 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("a").alias("a"))
 
 
-def local_phrases(marks: np.ndarray, left: np.ndarray, size: int, shorter: np.ndarray, least: float) -> np.ndarray:
-    """Keys of the phrases of `size` words that occur `least` times in a shard.
+def _packed(values: np.ndarray, lowest: int = 0) -> bytes:
+    """The bytes of ascending or small integers by their place from `lowest` on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T[lowest:].tobytes()
 
-    Both phrases that such a phrase leaves without its first or last word must pass the filter `shorter`.
-    """
-    frequent = np.zeros(len(marks) + 1, bool)
-    blocks = [np.arange(first, min(first + _BLOCK, len(marks))) for first in range(0, len(marks), _BLOCK)]
-    for at in blocks:
-        at = at[left[at] >= size - 1]
-        frequent[at] = passes(shorter, phrase_keys(marks[at + k] for k in range(size - 1)))
-    found = [np.zeros(0, np.uint64)]
-    for at in blocks:
-        at = at[frequent[at] & frequent[at + 1] & (left[at] >= size)]
-        found.append(phrase_keys(marks[at + k] for k in range(size)))
-    keys = np.concatenate(found)
-    keys.sort()
+
+def _unpacked(packed: pa.Scalar, kind: type, size: int) -> np.ndarray:
+    """The integers of which `packed` has the highest `size` bytes; the others are 0."""
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(size, -1)
+    whole = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    whole[:, whole.shape[1] - size:] = planes.T
+    return whole.view(kind).ravel()
+
+
+def _shard_counts(keys: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of keys with those of a shard, and how often it has them."""
+    keys = np.sort(keys >> np.uint64(64 - 8 * KEY_BYTES) << np.uint64(64 - 8 * KEY_BYTES))
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[starts[np.diff(starts, append=len(keys)) >= least]]
+    counts, keys = np.diff(starts, append=len(keys)).astype(np.uint32), keys[starts]
+    cuts = np.searchsorted(keys, np.arange(1, RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES))
+    parts = [(k, _packed(x, 8 - KEY_BYTES), _packed(n))
+             for k, (x, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts), strict=True)) if len(x)]
+    part, packed, times = zip(*parts, strict=True) if parts else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(packed, pa.binary()), pa.array(times, pa.binary())],
+                                      ["part", "keys", "counts"])
 
 
-def candidates(docs: DataFrame, size: int, shorter: np.ndarray, share: float) -> DataFrame:
-    """Keys of the phrases that occur in some shard at least `share` times as often as it has words."""
-    shared = docs.sparkSession.sparkContext.broadcast(shorter)
+def candidates(docs: DataFrame, size: int, shorter: np.ndarray, support: int) -> DataFrame:
+    """Keys of the phrases of `size` words that occur `support` times or more.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for marks, left in shards(batches):
-            # A little lower, so that rounding never drops a phrase.
-            keys = local_phrases(marks, left, size, shared.value, share * len(marks) * (1 - 1e-9))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+    Both phrases that such a phrase leaves without its first or last word must pass the filter `shorter`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
-    return docs.mapInArrow(run, "key long")
+    def phrases(words: Words) -> np.ndarray:
+        marks = words.marks(words.lang, words.word)
+        frequent = np.zeros(len(marks) + 1, bool)
+        at = np.flatnonzero(words.left >= size - 1)
+        frequent[at] = passes(shared.value, phrase_keys(marks[at + k] for k in range(size - 1)))
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (words.left >= size))
+        return phrase_keys(marks[at + k] for k in range(size))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for batch in slices(batches):
+            held.append(phrases(Words.of([batch])))
+            total += len(held[-1])
+            if total >= SHARD_WORDS:
+                yield _shard_counts(np.concatenate(held))
+                held, total = [], 0
+        if total:
+            yield _shard_counts(np.concatenate(held))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+        for batch in batches:
+            keys += [_unpacked(x, np.uint64, KEY_BYTES) for x in batch["keys"]]
+            counts += [_unpacked(x, np.uint32, 4) for x in batch["counts"]]
+        found = np.concatenate(keys)
+        order = np.argsort(found)
+        found = found[order]
+        starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+        if len(starts):
+            total = np.add.reduceat(np.concatenate(counts)[order], starts, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found[starts[total >= support]].view(np.int64))], ["key"])
+
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (docs.mapInArrow(count, "part int, keys binary, counts binary").repartition(parts, "part")
+            .select("keys", "counts").mapInArrow(add, "key long"))
 
 
 def exact_counts(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
@@ -232,13 +228,9 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     docs = docs.select("lang", "text")
     words = stored(_word_counts(docs), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    n = words.agg(F.sum("a")).first()[0] or 1
-    # Small input partitions would make small shards.
-    joined = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-n // SHARD_WORDS)))
     levels = [words.where(F.col("a") >= support)]
     for size in range(2, longest + 1):
-        local = candidates(joined, size, phrase_filter(levels[-1]), support / n)
-        counts = exact_counts(docs, size, phrase_filter(local))
+        counts = exact_counts(docs, size, key_filter(candidates(docs, size, key_filter(levels[-1]), support)))
         levels.append(stored(counts.where(F.col("a") >= support), f"phrases-{size}"))
     phrases = [level.select("lang", "phrase", F.lit(size).alias("size"), "a") for size, level in enumerate(levels, 1)]
     found = phrases[0]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from shopstream.llm import collocations as mining
 from shopstream.llm.bpe_automaton import Labels, TextEncoder, TokenAutomaton, decode_ids, encode_texts
+from shopstream.llm.filters import FILTER_BITS
 from shopstream.llm.lexical_search import search
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -110,6 +111,15 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, shard_words):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 12, 60)
 
 
+def test_candidates_are_the_frequent_phrases_however_many_shards_there_are(spark, monkeypatch):
+    monkeypatch.setattr(mining, "SHARD_WORDS", 20)
+    rows = [("en", f"often seen a{k} b{k} c{k}") for k in range(60)] + [("en", "rarely seen")] * 9
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(6)
+    every = np.full(1 << FILTER_BITS - 6, ~np.uint64(0))
+    assert mining.candidates(docs, 2, every, 10).count() == 1
+    assert mining.candidates(docs, 2, every, 9).count() == 2
+
+
 def test_collocations_of_no_texts(spark):
     assert mining.collocations(spark.createDataFrame([], DOCS)).collect() == []
 
