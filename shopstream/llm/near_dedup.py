@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.filters import likely_among
 from shopstream.llm.store import stored
 from shopstream.llm.words import mix, shingles, slices
 from shopstream.operators.components import connected_components
@@ -230,18 +231,27 @@ def _rivals(groups: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
     """(u, v): links between the texts `texts(node)` that join all of each class, from their signatures and bags in `nodes`."""
 
+    def members(pairs: DataFrame, column: str) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).select(F.xxhash64("node").alias("key"))
+        return likely_among(nodes.select("node", column), F.xxhash64("node"), wanted)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
-        likely = stored(_beside(pairs, nodes, "signature").mapInArrow(lambda it: _likely(it, estimate), "u long, v long"), "likely-pairs")
-        paired = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        compared = stored(nodes.select("node", "bag").join(paired, "node", "left_semi"), "compared-bags")
+        signed = stored(members(pairs, "signature"), "compared-signatures")
+        likely = stored(_beside(pairs, signed, "signature").mapInArrow(lambda it: _likely(it, estimate), "u long, v long"), "likely-pairs")
+        compared = stored(members(likely, "bag"), "compared-bags")
         return stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
 
-    keys = (nodes.select("node", "size", "keys").join(texts.select("node"), "node", "left_semi")
-            .select(F.struct("node", "size", F.col("node").alias("label")).alias("text"), F.explode("keys").alias("key")))
-    members = stored(_group_members(keys), "group-members")
-    links = confirmed(_candidates(members))
-    large = members.where(F.col("n") > WHOLE)
+    # Most keys belong to one bag alone; these are left out before the joins.
+    bag = F.xxhash64("digest")
+    shared = stored(nodes.select(bag.alias("bag"), F.explode("keys").alias("key")).groupBy("key")
+                    .agg(F.min("bag").alias("low"), F.max("bag").alias("high")).where("low < high").select("key"), "shared-keys")
+    keys = stored(likely_among(nodes.select("node", "size", F.explode("keys").alias("key")), F.col("key"), shared)
+                  .join(texts.select("node"), "node", "left_semi")
+                  .select(F.struct("node", "size", F.col("node").alias("label")).alias("text"), "key"), "band-keys")
+    grouped = stored(_group_members(keys), "group-members")
+    links = confirmed(_candidates(grouped))
+    large = grouped.where(F.col("n") > WHOLE)
     if large.isEmpty():
         return links
     labels = connected_components(links).select("node", F.col("component").alias("label"))

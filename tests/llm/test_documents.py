@@ -233,6 +233,22 @@ def test_licenses_are_told_from_their_relatives(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [*enumerate(notices), (100, "GPL-2.0")]
 
 
+def test_only_keys_and_bags_of_possible_copies_are_joined(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = store.stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_dedup, "stored", kept)
+    changed = text(50, 300).split()
+    changed[150] = "other"
+    rows = [(n, text(n, 300)) for n in range(51)] + [(51, " ".join(changed))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("class_size > 1").collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(50, 50), (51, 50)}
+    assert tables["band-keys"].select("text.node").distinct().count() == 2
+
+
 def test_grams_are_counted_over_slices():
     batch = pa.RecordBatch.from_pydict({"text": ["same text"] * 5, "learned": [True] * 4 + [False]})
     counts = pa.Table.from_batches(context_tree._gram_counts(batch.slice(k, 1) for k in range(5))).to_pydict()
