@@ -20,6 +20,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -110,24 +111,33 @@ class WordEncoder:
     ids are its words' ids in turn, and each distinct word is encoded once.
     """
 
-    #: Distinct words kept between batches; the memory is emptied when full.
-    REMEMBERED = 1_500_000
+    #: Distinct words kept between batches, at about 250 bytes each.
+    REMEMBERED = 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self._forget()
-
-    def _forget(self) -> None:
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        #: Whether the tokenizer itself lower-cases, so that one entry serves all spellings of a word.
+        self.caseless = normal(ascii_uppercase) == ascii_lowercase
         self.known: dict[str, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        #: The ids of each known word as 32-bit integers, and in how many batches it was.
+        self.ids, self.uses = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+
+    def _make_room(self) -> None:
+        # Most words of a corpus are rare; those that came again are worth their place.
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > self.REMEMBERED // 2:
+            kept = kept[:0]
+        words = list(self.known)
+        self.known = {words[i]: k for k, i in enumerate(kept.tolist())}
+        self.ids, self.uses = self.ids.take(pa.array(kept)), np.ones(len(kept), np.int64)
 
     def _learn(self, words: list[str]) -> None:
         odd = [w for w in words if _MARK in w]
         plain = [w for w in words if _MARK not in w] if odd else words
-        ids = [self.ids]
-        lengths = [self.lengths]
+        ids, lengths = [], []
         groups = [f" {_MARK} ".join(plain[i:i + 2000]) for i in range(0, len(plain), 2000)]
         for found in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
             got = np.array(found.ids, np.uint32)
@@ -139,25 +149,33 @@ class WordEncoder:
             got = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
             ids.append(got)
             lengths.append(np.array([len(got)]))
-        base = len(self.lengths)
+        base = len(self.known)
         self.known.update(zip(plain + odd, range(base, base + len(words)), strict=True))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        cuts = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+        self.ids = pa.concat_arrays([self.ids, _binary(np.concatenate(ids), cuts)])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of all texts; null is empty."""
-        offsets, codes, vocabulary = split_words(texts, lower=False)
-        words = vocabulary.to_pylist()
+        offsets, codes, vocabulary = split_words(texts, self.caseless)
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(words) > self.REMEMBERED:
-            self._forget()
+            self._make_room()
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
-        entry = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[codes]
-        lengths = self.lengths[entry]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.starts[entry] - (ends - lengths), lengths)]
-        return np.concatenate([[0], ends])[offsets], ids
+        entry = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.uses[entry] += 1
+        if not len(codes):
+            return offsets, np.zeros(0, np.uint32)
+        _, ends, data = self.ids.take(pa.array(entry)).take(pa.array(codes)).buffers()
+        ends = np.frombuffer(ends, np.int64, len(codes) + 1) // 4
+        return ends[offsets], np.frombuffer(data, np.uint32, ends[-1])
+
+
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of values[cuts[i]:cuts[i + 1]] for each i."""
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int64)), pa.py_buffer(values)])
 
 
 @functools.cache
@@ -166,12 +184,6 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _binary(words: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    data = pa.py_buffer(words.astype("<u8"))
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 8).astype(np.int64)), data]).cast(pa.binary())
-
-
 def encoded(docs: DataFrame, tokenizer: str, end_id: int, edges: list[float]) -> DataFrame:
     """Packed ids of each document, with the shard that its doc_id falls into."""
 
@@ -187,7 +199,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, edges: list[float]) ->
                 "doc_id": batch["doc_id"],
                 "shard": pa.array(np.searchsorted(edges, keys, side="right"), pa.int32()),
                 "n_tokens": pa.array(np.diff(offsets), pa.int64()),
-                "words": _binary(words, cuts),
+                "words": _binary(words.astype("<u8"), cuts).cast(pa.binary()),
                 "blocks": pa.array(blocks, pa.list_(pa.int32()))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PACKED)

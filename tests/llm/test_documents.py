@@ -1,6 +1,7 @@
 """Document operators on small tables with odd rows: nulls, empty texts, repeats, clashing columns."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
 
@@ -92,8 +93,6 @@ def test_targets_stop_at_the_limit():
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):
-    import os
-
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "ids"), tokenizer, 2, shards=3)
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
@@ -107,6 +106,19 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [r.doc_id or 0 for r in got] == sorted(r.doc_id or 0 for r in got)
 
 
+def test_frequent_words_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files.WordEncoder, "REMEMBERED", 60)
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learned, learn = Counter(), encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.update(new), learn(new)))
+    for n in range(12):
+        texts = [f"Often, \x01 don't {' '.join(f'rare{n}x{k}' for k in range(20))}", None, "OFTEN\u00c9 often,"]
+        offsets, ids = encoder.encode(pa.array(texts))
+        want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == want
+    assert learned["often,"] == learned["don't"] == 1 and len(encoder.known) <= 60
+
+
 def test_packed_values_round_trip():
     rng = np.random.default_rng(0)
     values = rng.integers(0, 2**63, 20_000, dtype=np.uint64) * 2 >> rng.integers(0, 64, 20_000, dtype=np.uint64)
