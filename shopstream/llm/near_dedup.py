@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.filters import likely_among
@@ -34,6 +34,8 @@ ESTIMATE = 0.65
 WHOLE = 32
 #: Texts picked at random in each larger group that its others are compared with, besides the most central one.
 RANDOM_HUBS = 1
+#: Counters that tell rare elements of bags from common ones.
+COUNTERS = 1 << 20
 #: Bytes of text sketched at once; each takes some fifty bytes of arrays.
 SKETCHED_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -141,9 +143,10 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _beside(pairs: DataFrame, payload: DataFrame, column: str) -> DataFrame:
     """(u, v, column, other): the pairs with a column of both their texts."""
-    return (pairs.join(payload.select(F.col("node").alias("u"), column), "u")
+    # Both joins select alike, so that Spark shuffles the payload once.
+    return (pairs.join(payload.select(F.col("node").alias("u"), F.col(column).alias("one")), "u")
             .join(payload.select(F.col("node").alias("v"), F.col(column).alias("other")), "v")
-            .select("u", "v", column, "other"))
+            .select("u", "v", F.col("one").alias(column), "other"))
 
 
 def _group_members(keys: DataFrame) -> DataFrame:
@@ -191,30 +194,50 @@ def _mixed_groups(placed: DataFrame) -> DataFrame:
     return placed.join(mixed.select("key", F.col("top.label").alias("main")), "key")
 
 
-def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # One row per element of each bag.
+def _flat(bag: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(sizes, elements) of a column of bags."""
+    return pc.binary_length(bag).to_numpy() // 4, np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in bag])
+
+
+def _place_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
     for batch in slices(batches, "bag", SKETCHED_BYTES):
-        owner = pa.array(np.repeat(np.arange(batch.num_rows), pc.binary_length(batch["bag"]).to_numpy() // 4))
-        elements = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in batch["bag"]])
-        yield pa.RecordBatch.from_arrays([*(batch[c].take(owner) for c in ("node", "size", "label")), pa.array(elements)],
-                                         ["node", "size", "label", "element"])
+        total += np.bincount(_flat(batch["bag"])[1] % COUNTERS, minlength=COUNTERS)
+    places = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"place": places, "n": total[places]})
+
+
+def rarest(sizes: np.ndarray, elements: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owner, element, rest): the rarest fifth of each bag, and one more; rest counts the elements from there on."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    elements = elements[np.lexsort((elements, counts[elements % COUNTERS], owner))]
+    size = sizes[owner]
+    rest = size - np.arange(len(owner)) + np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # The small addend keeps rounding from leaving one out.
+    kept = size - rest <= np.floor(size * (1 - SIMILARITY) + 1e-6)
+    return owner[kept], elements[kept], rest[kept]
 
 
-def _rare_elements(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(text, key, rest): the rarest fifth, and one more, of the bag of each of `texts(node, size, label)`.
+def _rare_elements(bags: DataFrame) -> DataFrame:
+    """(text, key, rest): the rarest elements of each of `bags(node, size, label, bag)`.
 
     Two bags with a similarity of four fifths share four fifths of the larger one, so they have one of these in common.
-    rest is the number of elements of the bag that are at least as common.
+    That holds for any order that all bags share. This one goes by counters, each of which some elements share.
     """
-    elements = (texts.join(nodes.select("node", "bag"), "node").select("node", "size", "label", "bag")
-                .mapInArrow(_elements, "node long, size long, label long, element int"))
-    counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "element"))
-    # The small addend keeps rounding from leaving one out.
-    return (elements.join(counts, "element").withColumn("rank", rank)
-            .where(F.col("rank") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1).where("low < high")
-            .select(F.struct("node", "size", "label").alias("text"), F.col("element").alias("key"),
-                    (F.col("size") - F.col("rank") + 1).alias("rest")))
+    found = bags.select("bag").mapInArrow(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    shared = bags.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bag", SKETCHED_BYTES):
+            owner, elements, rest = rarest(*_flat(batch["bag"]), shared.value)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(owner)) for c in ("node", "size", "label")), pa.array(elements.view(np.int32)), pa.array(rest)],
+                ["node", "size", "label", "key", "rest"])
+
+    return (bags.mapInArrow(run, "node long, size long, label long, key int, rest long")
+            .select(F.struct("node", "size", "label").alias("text"), "key", "rest"))
 
 
 def _rivals(groups: DataFrame) -> DataFrame:
@@ -231,9 +254,11 @@ def _rivals(groups: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
     """(u, v): links between the texts `texts(node)` that join all of each class, from their signatures and bags in `nodes`."""
 
+    def among(wanted: DataFrame, column: str) -> DataFrame:
+        return likely_among(nodes.select("node", column), F.xxhash64("node"), wanted.select(F.xxhash64("node").alias("key")))
+
     def members(pairs: DataFrame, column: str) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).select(F.xxhash64("node").alias("key"))
-        return likely_among(nodes.select("node", column), F.xxhash64("node"), wanted)
+        return among(pairs.select(F.explode(F.array("u", "v")).alias("node")), column)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
@@ -242,8 +267,9 @@ def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
         compared = stored(members(likely, "bag"), "compared-bags")
         return stored(_beside(likely, compared, "bag").mapInArrow(_confirmed, "u long, v long"), "links")
 
-    # Most keys belong to one bag alone; these are left out before the joins.
-    bag = F.xxhash64("digest")
+    # Most keys belong to one bag alone; these are left out before the joins. Four bytes tell bags apart here: two that
+    # differ look equal once in four billion pairs.
+    bag = F.hash("digest")
     shared = stored(nodes.select(bag.alias("bag"), F.explode("keys").alias("key")).groupBy("key")
                     .agg(F.min("bag").alias("low"), F.max("bag").alias("high")).where("low < high").select("key"), "shared-keys")
     keys = stored(likely_among(nodes.select("node", "size", F.explode("keys").alias("key")), F.col("key"), shared)
@@ -258,7 +284,8 @@ def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
     placed = stored(large.select("text.node", "text.size", "key").join(labels, "node", "left")
                     .select(F.struct("node", "size", F.coalesce("label", "node").alias("label")).alias("text"), "key"), "labelled-members")
     undecided = stored(_mixed_groups(placed).select("text.*").distinct(), "undecided-texts")
-    groups = stored(_mixed_groups(stored(_rare_elements(undecided, nodes), "rare-elements")), "mixed-groups")
+    unclear = stored(undecided.join(among(undecided, "bag"), "node"), "undecided-bags")
+    groups = stored(_mixed_groups(stored(_rare_elements(unclear), "rare-elements")), "mixed-groups")
     return links.unionByName(confirmed(_comparable(_rivals(groups))))
 
 

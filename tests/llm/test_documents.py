@@ -119,6 +119,20 @@ def test_frequent_words_stay_known(monkeypatch):
     assert learned["often,"] == learned["don't"] == 1 and len(encoder.known) <= 60
 
 
+def test_similar_bags_share_a_rare_element():
+    rng = np.random.default_rng(0)
+    counts = rng.integers(0, 5, near_dedup.COUNTERS)
+    for size in (1, 4, 5, 9, 50):
+        base = rng.choice(2**32, 2 * size, replace=False).astype(np.uint32)
+        shared = size - size // 9
+        a, b = base[:size], np.concatenate([base[:shared], base[size:2 * size - shared]])
+        owner, elements, rest = near_dedup.rarest(np.array([size, size]), np.concatenate([a, b]), counts)
+        mine, other = ({e: r for e, r in zip(elements[owner == k], rest[owner == k], strict=True)} for k in (0, 1))
+        assert len(mine) == size // 5 + 1
+        # All that two bags share still lies ahead where they first meet.
+        assert max(min(mine[e], other[e]) for e in mine.keys() & other.keys()) >= shared
+
+
 def test_packed_values_round_trip():
     rng = np.random.default_rng(0)
     values = rng.integers(0, 2**63, 20_000, dtype=np.uint64) * 2 >> rng.integers(0, 64, 20_000, dtype=np.uint64)
