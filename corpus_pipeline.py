@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import queries
 from shopstream.llm.decontaminate import contaminations
+from shopstream.llm.filters import likely_among, split_by_filter
 from shopstream.llm.mixing import mix_sources
 from shopstream.llm.near_dedup import near_duplicates
 from shopstream.llm.quality import good_documents
@@ -55,8 +56,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them; those it leaves out go. Rows that share a doc_id are taken equally often."""
     copies = stored(mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")), "copies")
-    return (_keyed(docs).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).where("copies > 0")
-            .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*"))
+    # Most documents are taken once or not at all. Filters tell nearly all of these, so that few texts are shuffled.
+    key = F.xxhash64("doc_id")
+    used = likely_among(docs, key, copies.where("copies > 0").select(key.alias("key")))
+    once, others = split_by_filter(used, key, copies.where("copies != 1").select(key.alias("key")))
+    repeated = (others.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+                .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*"))
+    return once.unionByName(repeated)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,12 +37,17 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return through
 
 
-def likely_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The `rows` whose `key` is one of `wanted(key)`, and a few others. Nothing is shuffled but the bits of the filter."""
+def split_by_filter(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` is surely none of `wanted(key)`, and all others. Nothing is shuffled but the bits of the filter."""
     shared = rows.sparkSession.sparkContext.broadcast(key_filter(wanted))
 
     @F.arrow_udf("boolean")
     def passing(keys: pa.Array) -> pa.Array:
         return pa.array(passes(shared.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return rows.where(passing(key))
+    return rows.where(~passing(key)), rows.where(passing(key))
+
+
+def likely_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The `rows` whose `key` is one of `wanted(key)`, and a few others."""
+    return split_by_filter(rows, key, wanted)[1]
