@@ -32,8 +32,8 @@ SIMILARITY = 0.8
 ESTIMATE = 0.65
 #: Different texts in a group up to which all its pairs are compared.
 WHOLE = 32
-#: Texts picked at random in each larger group that its others are compared with, besides the most central one.
-RANDOM_HUBS = 1
+#: Texts of larger groups that each of their others is compared with first.
+HUBS = 2
 #: Counters that tell rare elements of bags from common ones.
 COUNTERS = 1 << 20
 #: Bytes of text sketched at once; each takes some fifty bytes of arrays.
@@ -165,19 +165,22 @@ def _group_members(keys: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame) -> DataFrame:
     """(u, v), u < v: the pairs of texts to compare first, without those whose labels or sizes make that needless.
 
-    In a group of up to WHOLE texts these are all its pairs. In a larger one, each text meets a few hubs: the text that
-    meets most others over all groups, which is the likely origin of many copies, and some picked at random.
+    In a group of up to WHOLE texts these are all its pairs. A larger one has two hubs: the text that meets most others
+    over all groups, which is the likely origin of many copies, and one picked at random. A text meets the HUBS of them
+    that it shares most groups with, so that the pairs grow no faster than the texts.
     """
     fits = F.col("n") <= WHOLE
     small = (members.where(fits).groupBy("key").agg(F.array_sort(F.collect_list("text")).alias("texts"))
              .select("texts", F.posexplode("texts").alias("at", "a"))
              .select("a", F.explode(F.expr("slice(texts, at + 2, size(texts))")).alias("b")))
     large = members.where(~fits)
-    picks = [F.min(F.struct(F.xxhash64("text", "key", F.lit(k)), "text"))["text"] for k in range(RANDOM_HUBS)]
     central = F.max(F.struct("met", F.xxhash64("text"), "text"))["text"]
-    hubs = large.groupBy("key").agg(F.array_distinct(F.array(central, *picks)).alias("hubs"))
-    met = large.join(hubs, "key").select(F.col("text").alias("a"), F.explode("hubs").alias("b"))
-    return _comparable(small.unionByName(met))
+    picked = F.min(F.struct(F.xxhash64("text"), "text"))["text"]
+    hubs = large.groupBy("key").agg(F.array(central, picked).alias("hubs"))
+    met = large.join(hubs, "key").groupBy("text").agg(F.flatten(F.collect_list("hubs")).alias("hubs"))
+    often = F.transform(F.array_distinct("hubs"), lambda hub: F.struct(F.size(F.filter("hubs", lambda x: x == hub)), hub.alias("hub")))
+    nearest = F.slice(F.sort_array(F.filter(often, lambda x: x["hub"] != F.col("text")), asc=False), 1, HUBS)
+    return _comparable(small.unionByName(met.select(F.col("text").alias("a"), F.explode(nearest).alias("b")).select("a", F.col("b.hub").alias("b"))))
 
 
 def _comparable(pairs: DataFrame) -> DataFrame:
@@ -301,7 +304,7 @@ def near_duplicates(docs: DataFrame, estimate: float = ESTIMATE) -> DataFrame:
 
     Texts with equal bags are handled as one. Groups of up to WHOLE different texts
     with a band in common are compared in full. In larger groups every text is first
-    compared with hubs, which joins most copies of one origin. The texts of groups that
+    compared with a few hubs, which joins most copies of one origin. The texts of groups that
     still hold several classes are grouped anew by the rarest parts of their bags, and
     there each is compared with all texts of other classes. Pairs with a smaller share of equal
     signature components than `estimate` are not compared exactly; 0 compares all.

@@ -205,6 +205,14 @@ def test_near_copies_are_found_among_many_texts_of_one_form(spark):
     assert got == {i: (i % 1000, 2 if i % 20 == 0 else 1) for i, _ in rows}
 
 
+def test_texts_of_large_groups_are_compared_with_two_hubs_each(spark):
+    # 300 texts, each in 16 of 32 groups of 150.
+    rows = [((n, 100, n), 16 * 150, key, 150) for n in range(300) for key in range(32) if (n * 7 + key * 13) % 32 < 16]
+    members = spark.createDataFrame(rows, "text struct<node long, size long, label long>, met long, key long, n long")
+    pairs = near_dedup._candidates(members).collect()
+    assert {n for pair in pairs for n in pair} == set(range(300)) and len(pairs) <= 2 * 300
+
+
 def test_word_order_tells_in_scores(spark):
     phrase = WORDS[:12]
     rows = [(n, " ".join(phrase * 5)) for n in range(20)] + [(100, " ".join(phrase * 3)), (101, " ".join(phrase[::-1] * 3))]
