@@ -35,7 +35,9 @@ WHOLE = 32
 #: Texts of larger groups that each of their others is compared with first.
 HUBS = 2
 #: Counters that tell rare elements of bags from common ones.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
+#: Neighbouring counters that travel in one row.
+COUNTERS_PER_ROW = 1 << 14
 #: Bytes of text sketched at once; each takes some fifty bytes of arrays.
 SKETCHED_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -203,11 +205,29 @@ def _flat(bag: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _place_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
+    """The counters of a task that are not 0, packed: those of all bags, and those of the bags outside a main class."""
+    totals = np.zeros((2, COUNTERS), np.int32)
     for batch in slices(batches, "bag", SKETCHED_BYTES):
-        total += np.bincount(_flat(batch["bag"])[1] % COUNTERS, minlength=COUNTERS)
-    places = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"place": places, "n": total[places]})
+        for total, part in zip(totals, (batch, batch.filter(batch["outside"])), strict=True):
+            if part.num_rows:
+                places, n = np.unique(_flat(part["bag"])[1] % COUNTERS, return_counts=True)
+                total[places] += n.astype(np.int32)
+    places = np.flatnonzero(totals[0])
+    starts = np.flatnonzero(np.diff(places // COUNTERS_PER_ROW, prepend=-1))
+    found = np.stack([places, *totals[:, places]]).astype(np.int32)
+    yield pa.RecordBatch.from_pydict({
+        "part": pa.array(places[starts] // COUNTERS_PER_ROW, pa.int32()),
+        "counts": pa.array([x.tobytes() for x in np.split(found, starts[1:], axis=1)] if len(starts) else [], pa.binary())})
+
+
+def _added_counts(rows: pa.Table) -> pa.Table:
+    part = rows["part"][0].as_py()
+    totals = np.zeros((2, COUNTERS_PER_ROW), np.int64)
+    for row in rows["counts"]:
+        places, *counts = np.frombuffer(row.as_buffer(), np.int32).reshape(3, -1)
+        totals[:, places - part * COUNTERS_PER_ROW] += counts
+    # Only the order of small counts matters.
+    return pa.table({"part": pa.array([part], pa.int32()), "counts": pa.array([np.minimum(totals, 2**31 - 1).astype(np.int32).tobytes()], pa.binary())})
 
 
 def rarest(sizes: np.ndarray, elements: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,19 +242,25 @@ def rarest(sizes: np.ndarray, elements: np.ndarray, counts: np.ndarray) -> tuple
 
 
 def _rare_elements(bags: DataFrame) -> DataFrame:
-    """(text, key, rest): the rarest elements of each of `bags(node, size, label, bag)`.
+    """(text, key, rest): the rarest elements of each of `bags(node, size, label, outside, bag)` that another bag may share.
 
     Two bags with a similarity of four fifths share four fifths of the larger one, so they have one of these in common.
-    That holds for any order that all bags share. This one goes by counters, each of which some elements share.
+    That holds for any order that all bags share. This one goes by counters, each of which some elements share. A link
+    that is still missing has an end that is `outside`, so elements that no such bag holds, or only one bag at all, are left out.
     """
-    found = bags.select("bag").mapInArrow(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["place"].to_numpy()] = found["n"].to_numpy()
-    shared = bags.sparkSession.sparkContext.broadcast(counts)
+    found = (bags.select("bag", "outside").mapInArrow(_place_counts, "part int, counts binary")
+             .groupBy("part").applyInArrow(_added_counts, "part int, counts binary").toArrow())
+    counts = np.zeros((2, COUNTERS), np.int32)
+    for part, row in zip(found["part"].to_pylist(), found["counts"], strict=True):
+        counts[:, part * COUNTERS_PER_ROW:(part + 1) * COUNTERS_PER_ROW] = np.frombuffer(row.as_buffer(), np.int32).reshape(2, -1)
+    shared = bags.sparkSession.sparkContext.broadcast((counts[0], (counts[0] > 1) & (counts[1] > 0)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, useful = shared.value
         for batch in slices(batches, "bag", SKETCHED_BYTES):
-            owner, elements, rest = rarest(*_flat(batch["bag"]), shared.value)
+            owner, elements, rest = rarest(*_flat(batch["bag"]), totals)
+            met = useful[elements % COUNTERS]
+            owner, elements, rest = owner[met], elements[met], rest[met]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c].take(pa.array(owner)) for c in ("node", "size", "label")), pa.array(elements.view(np.int32)), pa.array(rest)],
                 ["node", "size", "label", "key", "rest"])
@@ -286,7 +312,8 @@ def _links(texts: DataFrame, nodes: DataFrame, estimate: float) -> DataFrame:
     labels = connected_components(links).select("node", F.col("component").alias("label"))
     placed = stored(large.select("text.node", "text.size", "key").join(labels, "node", "left")
                     .select(F.struct("node", "size", F.coalesce("label", "node").alias("label")).alias("text"), "key"), "labelled-members")
-    undecided = stored(_mixed_groups(placed).select("text.*").distinct(), "undecided-texts")
+    undecided = stored(_mixed_groups(placed).groupBy("text").agg(F.max(F.col("text.label") != F.col("main")).alias("outside"))
+                       .select("text.*", "outside"), "undecided-texts")
     unclear = stored(undecided.join(among(undecided, "bag"), "node"), "undecided-bags")
     groups = stored(_mixed_groups(stored(_rare_elements(unclear), "rare-elements")), "mixed-groups")
     return links.unionByName(confirmed(_comparable(_rivals(groups))))

@@ -213,6 +213,14 @@ def test_texts_of_large_groups_are_compared_with_two_hubs_each(spark):
     assert {n for pair in pairs for n in pair} == set(range(300)) and len(pairs) <= 2 * 300
 
 
+def test_rare_elements_that_no_other_text_shares_are_left_out(spark):
+    bags = {1: [100, *range(9)], 2: [200, *range(9)], 3: [300, *range(10, 19)], 4: [400, *range(10, 19)]}
+    rows = [(n, 10, n, n < 3, np.array(bag, np.uint32).tobytes()) for n, bag in bags.items()]
+    table = spark.createDataFrame(rows, "node long, size long, label long, outside boolean, bag binary")
+    # The third and the fourth belong to main classes, so only what they share with the others would count.
+    assert sorted((r.text.node, r.key) for r in near_dedup._rare_elements(table).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+
+
 def test_word_order_tells_in_scores(spark):
     phrase = WORDS[:12]
     rows = [(n, " ".join(phrase * 5)) for n in range(20)] + [(100, " ".join(phrase * 3)), (101, " ".join(phrase[::-1] * 3))]
